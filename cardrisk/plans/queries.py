@@ -342,3 +342,20 @@ def append_feed_and_refresh(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_dir(spark, "append_refresh")
     layers = jobs.append_feed_and_refresh(table(spark, folder, "card_txn_raw"), _feed(spark, folder), target)
     return layers.daily
+
+
+def incremental_scored_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the stored fact to a partitioned table, then upsert the feed's new transactions.
+
+    New rows are scored against the mean and deviation of the stored amounts.
+    """
+    from cardrisk.operators.upsert import upsert_scored
+
+    path = scratch_dir(spark, "scored_upsert")
+    stored = _stored_fact(spark, folder)
+    partitioned_sink(stored, path)
+    stats = stored.agg(
+        F.avg("transaction_amount").alias("m"), F.stddev_samp("transaction_amount").alias("s")
+    ).collect()[0]
+    upsert_scored(path, feed_ops.first_arrivals(_feed(spark, folder)), stats["m"], stats["s"])
+    return spark.read.parquet(path).select(*FACT_COLUMNS)
