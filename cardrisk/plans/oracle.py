@@ -1,19 +1,39 @@
 """DuckDB reference SQL for the queries whose result plain SQL can state.
 
-Each ``.sql`` file in this folder computes one query over the stored tables
-(registered as views under their table names).  Queries whose output holds
-the transaction key are not listed: its text is Spark's own.
+Each ``<query>.sql`` file in this folder computes one query over the stored
+tables (registered as views under their table names).  Two shared parts are
+substituted into them: ``{scored_fact}`` is the CTE chain of
+``scored_fact.cte.sql`` (raw rows to the scored fact, ending in a relation
+named ``fact``), and ``{summary:KEYS:SOURCE}`` is the metric list of
+``summary_metrics.part.sql`` grouped by KEYS over SOURCE.  Queries whose
+output holds the transaction key text are not listed: that text is Spark's
+own.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
+_SUMMARY = re.compile(r"\{summary:([^:}]+):([^}]+)\}")
+
+
+def _part(name: str) -> str:
+    return resources.files("cardrisk.plans").joinpath(name).read_text()
+
+
+def expand(sql: str) -> str:
+    """Substitute the shared parts into a query's SQL text."""
+    sql = sql.replace("{scored_fact}", _part("scored_fact.cte.sql").strip())
+    summary = _part("summary_metrics.part.sql")
+    return _SUMMARY.sub(lambda m: summary.replace("{keys}", m.group(1)).replace("{source}", m.group(2)), sql)
+
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL, read from the ``.sql`` files beside this module."""
     out = {}
     for entry in resources.files("cardrisk.plans").iterdir():
-        if entry.name.endswith(".sql"):
-            out[entry.name[: -len(".sql")]] = entry.read_text()
+        name = entry.name
+        if name.endswith(".sql") and not name.endswith((".cte.sql", ".part.sql")):
+            out[name[: -len(".sql")]] = expand(entry.read_text())
     return dict(sorted(out.items()))
