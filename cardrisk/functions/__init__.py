@@ -9,8 +9,8 @@ from cardrisk.functions.columns import (
     cyclical_hour,
     flag,
     off_peak_flags,
+    record_key_sql,
     risk_category,
-    surrogate_key,
     z_score,
 )
 from cardrisk.functions.rounding import exact_decimal, round_money, round_ratio
@@ -25,9 +25,9 @@ __all__ = [
     "exact_decimal",
     "flag",
     "off_peak_flags",
+    "record_key_sql",
     "risk_category",
     "round_money",
     "round_ratio",
-    "surrogate_key",
     "z_score",
 ]

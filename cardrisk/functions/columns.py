@@ -11,11 +11,6 @@ from pyspark.sql import functions as F
 
 from cardrisk.settings import DEFAULT_SETTINGS, RiskSettings
 
-# Text that stands for a NULL field inside the key, so that NULL and a value
-# give different keys and rows that differ only in which field is NULL differ.
-NULL_MARKER = "_null_"
-KEY_SEPARATOR = "-"
-
 # Elapsed seconds beyond this magnitude (about 3,000 years) give no timestamp.
 _MAX_ABS_SECONDS = 1e11
 
@@ -41,22 +36,16 @@ def flag(predicate: Column) -> Column:
     return F.coalesce(predicate, F.lit(False))
 
 
-def surrogate_key_sql(field_sql: list[str]) -> str:
-    """SQL text of :func:`surrogate_key` over field expressions given as SQL text."""
-    parts = ", ".join(f"coalesce(CAST({f} AS STRING), '{NULL_MARKER}')" for f in field_sql)
-    return f"md5(concat_ws('{KEY_SEPARATOR}', {parts}))"
-
-
-def surrogate_key(*cols: Column | str) -> Column:
-    """Hex MD5 of the fields as text, joined by '-', NULL written as a marker.
+def record_key_sql(fields: dict[str, str]) -> str:
+    """Hex MD5 of a JSON record of named fields (name -> SQL expression).
 
-    Equal field values (NULL matching NULL) give equal keys; rows that differ
-    in any field, or only in which field is NULL, give different keys.
-    Doubles should be cleaned with :func:`clean_double` first, so that NaN
-    and NULL, or -0.0 and 0.0, are one value.
+    A NULL field is left out of the record, so the record names which
+    fields are NULL: equal values give equal keys, and rows that differ in a
+    value or only in which field is NULL give different keys.  One JSON
+    writer formats all fields, which is cheaper than one text cast per field.
     """
-    parts = [F.coalesce(_col(c).cast("string"), F.lit(NULL_MARKER)) for c in cols]
-    return F.md5(F.concat_ws(KEY_SEPARATOR, *parts))
+    members = ", ".join(f"{expr} AS `{name}`" for name, expr in fields.items())
+    return f"md5(to_json(struct({members})))"
 
 
 def anchor_timestamp(seconds: Column | str, anchor: str = DEFAULT_SETTINGS.anchor) -> Column:

@@ -14,12 +14,15 @@ no step sends all rows to one task:
 
 from __future__ import annotations
 
+import datetime
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.functions.columns import amount_log, calendar_columns, cyclical_hour, z_score
 from cardrisk.schema import FEATURE_COLUMNS
-from cardrisk.session import bounded_lookup
+from cardrisk.session import materialize
 from cardrisk.settings import DEFAULT_SETTINGS, RiskSettings
 
 
@@ -59,15 +62,17 @@ def deduplicate(staged: DataFrame, key: str = "transaction_id") -> DataFrame:
     return staged.dropDuplicates([key])
 
 
-def busy_seconds(staged: DataFrame) -> DataFrame:
-    """One row per non-NULL event second: distinct transactions and the least key."""
+def busy_seconds(staged: DataFrame, distinct_keys: bool = False) -> DataFrame:
+    """One row per non-NULL event second: distinct transactions and the least key.
+
+    With ``distinct_keys`` the input already holds one row per key and rows
+    are simply counted.
+    """
+    n = F.count(F.lit(1)) if distinct_keys else F.count_distinct("transaction_id")
     return (
         staged.where(F.col("transaction_timestamp").isNotNull())
         .groupBy("transaction_timestamp")
-        .agg(
-            F.count_distinct("transaction_id").alias("transactions"),
-            F.min("transaction_id").alias("first_id"),
-        )
+        .agg(n.alias("transactions"), F.min("transaction_id").alias("first_id"))
     )
 
 
@@ -100,11 +105,49 @@ def second_gaps(seconds: DataFrame) -> DataFrame:
     )
 
 
-def gap_lookup(staged: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The per-second gap table, materialized and broadcast when its size allows."""
-    table = second_gaps(busy_seconds(staged)).select("transaction_timestamp", "first_id", "gap_seconds")
-    lookup, _ = bounded_lookup(table, "second_gaps", settings.broadcast_max_rows)
-    return lookup
+@dataclass(frozen=True)
+class Bounds:
+    """Amount statistics and the event-time span of the staged rows (one small row).
+
+    The span proves an upper bound on the size of the per-second and per-day
+    lookup tables, which decides whether they may be broadcast.
+    """
+
+    mean: float | None
+    stddev: float | None
+    first: datetime.datetime | None
+    last: datetime.datetime | None
+
+    def seconds(self) -> int:
+        """At most this many distinct event seconds (0 when no timestamp)."""
+        if self.first is None or self.last is None:
+            return 0
+        return int((self.last - self.first).total_seconds()) + 1
+
+    def days(self) -> int:
+        """At most this many distinct dates, the NULL date included."""
+        if self.first is None or self.last is None:
+            return 1
+        return (self.last.date() - self.first.date()).days + 2
+
+
+def collect_bounds(staged: DataFrame) -> Bounds:
+    """Mean and sample deviation of all amounts (repeats included) and the event-time span."""
+    row = staged.agg(
+        F.avg("amount").alias("m"),
+        F.stddev_samp("amount").alias("s"),
+        F.min("transaction_timestamp").alias("lo"),
+        F.max("transaction_timestamp").alias("hi"),
+    ).collect()[0]
+    return Bounds(row["m"], row["s"], row["lo"], row["hi"])
+
+
+def gap_lookup(
+    rows: DataFrame, bounds: Bounds, settings: RiskSettings = DEFAULT_SETTINGS, distinct_keys: bool = True
+) -> DataFrame:
+    """The per-second gap table; broadcast when the time span bounds it below the limit."""
+    table = second_gaps(busy_seconds(rows, distinct_keys)).select("transaction_timestamp", "first_id", "gap_seconds")
+    return F.broadcast(table) if bounds.seconds() <= settings.broadcast_max_rows else table
 
 
 def with_gap(rows: DataFrame, gaps: DataFrame) -> DataFrame:
@@ -132,17 +175,32 @@ def with_calendar(rows: DataFrame, ts: str = "transaction_timestamp") -> DataFra
     return rows.withColumns(cyclical_hour("hour_of_day"))
 
 
-def transaction_features(staged: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """One row per transaction key with calendar, gap, log and global z features.
+def with_frozen_z(rows: DataFrame, mean: float | None, stddev: float | None, amount: str = "amount") -> DataFrame:
+    """Add ``amount_z_score`` against fixed statistics."""
+    return rows.withColumn(
+        "amount_z_score", z_score(amount, F.lit(mean).cast("double"), F.lit(stddev).cast("double"))
+    )
+
+
+def feature_rows(staged: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS) -> tuple[DataFrame, Bounds]:
+    """Features and the bounds they were computed with.
 
     The mean and deviation are taken over every staged row, repeats
-    included, before the repeats are removed.
+    included, before the repeats are removed.  The deduplicated rows are
+    written once under the checkpoint folder: the key over 31 fields is
+    computed and shuffled once, and the gap table, the day ranks and the rows
+    themselves all read that stored copy.
     """
-    stats = amount_statistics(staged)
-    gaps = gap_lookup(staged, settings)
-    rows = deduplicate(staged)
+    bounds = collect_bounds(staged)
+    rows = materialize(deduplicate(staged), "transactions")
+    gaps = gap_lookup(rows, bounds, settings)
     rows = with_calendar(rows)
     rows = with_gap(rows, gaps)
     rows = rows.withColumn("amount_log", amount_log("amount"))
-    rows = with_amount_z(rows, stats)
-    return rows.select(*FEATURE_COLUMNS)
+    rows = with_frozen_z(rows, bounds.mean, bounds.stddev)
+    return rows.select(*FEATURE_COLUMNS), bounds
+
+
+def transaction_features(staged: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """One row per transaction key with calendar, gap, log and global z features."""
+    return feature_rows(staged, settings)[0]

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.functions.columns import anchor_timestamp, clean_double, clean_double_sql, surrogate_key_sql
+from cardrisk.functions.columns import anchor_timestamp, clean_double, clean_double_sql, record_key_sql
 from cardrisk.operators.staging import transaction_key
 from cardrisk.schema import FEED_META_COLUMNS, RAW_COLUMNS, STAGED_COLUMNS, V_COLUMNS
 from cardrisk.settings import DEFAULT_SETTINGS, RiskSettings
@@ -131,8 +131,8 @@ def first_arrivals(feed: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS) -
 
 def body_key(prefix: str = "") -> Column:
     """Key over Time, Amount and V1..V28 only: equal for a record and its relabel."""
-    fields = [clean_double_sql(prefix + c) for c in ["Time", "Amount", *V_COLUMNS]]
-    return F.expr(surrogate_key_sql(fields))
+    fields = {c: clean_double_sql(prefix + c) for c in ["Time", "Amount", *V_COLUMNS]}
+    return F.expr(record_key_sql(fields))
 
 
 def relabels(raw: DataFrame, feed: DataFrame) -> DataFrame:

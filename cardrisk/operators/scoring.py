@@ -70,14 +70,18 @@ def high_value_cutoffs(
     )
 
 
-def cutoff_lookup(features: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The per-day cut-off table, materialized; broadcast when its size is proven small."""
-    lookup, _ = bounded_lookup(
-        high_value_cutoffs(features, settings).select("transaction_date", "cutoff_amount"),
-        "high_value_cutoffs",
-        settings.broadcast_max_rows,
-    )
-    return lookup
+def cutoff_lookup(
+    features: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS, max_days: int | None = None
+) -> DataFrame:
+    """The per-day cut-off table; broadcast when the number of days is bounded below the limit.
+
+    ``max_days`` is a proven bound on the distinct dates (from the event-time
+    span); without it the dates are counted first.
+    """
+    table = high_value_cutoffs(features, settings).select("transaction_date", "cutoff_amount")
+    if max_days is None:
+        max_days = features.select("transaction_date").distinct().count()
+    return F.broadcast(table) if max_days <= settings.broadcast_max_rows else table
 
 
 def with_day_rank(features: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -95,9 +99,11 @@ def with_day_rank(features: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS
     return features.join(lookup, cond, "left").drop("_r_date", "_r_amount")
 
 
-def score_transactions(features: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS) -> DataFrame:
+def score_transactions(
+    features: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS, max_days: int | None = None
+) -> DataFrame:
     """The fact: one scored row per transaction, flags never NULL, in published column order."""
-    cutoffs = cutoff_lookup(features, settings).select(
+    cutoffs = cutoff_lookup(features, settings, max_days).select(
         F.col("transaction_date").alias("_c_date"), F.col("cutoff_amount").alias("_cutoff")
     )
     joined = features.join(cutoffs, features["transaction_date"].eqNullSafe(cutoffs["_c_date"]), "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.functions.columns import anchor_timestamp, clean_double, clean_double_sql, surrogate_key_sql
+from cardrisk.functions.columns import anchor_timestamp, clean_double, clean_double_sql, record_key_sql
 from cardrisk.schema import KEY_FIELDS, RAW_COLUMNS, V_COLUMNS
 from cardrisk.settings import DEFAULT_SETTINGS, RiskSettings
 
@@ -25,10 +25,10 @@ def transaction_key(prefix: str = "") -> F.Column:
 
     NaN counts as NULL and -0.0 as 0.0, so equal transactions share a key.
     """
-    fields = [
-        f"`{prefix}{name}`" if name == "Class" else clean_double_sql(prefix + name) for name in KEY_FIELDS
-    ]
-    return F.expr(surrogate_key_sql(fields))
+    fields = {
+        name: f"`{prefix}{name}`" if name == "Class" else clean_double_sql(prefix + name) for name in KEY_FIELDS
+    }
+    return F.expr(record_key_sql(fields))
 
 
 def stage_transactions(raw: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS) -> DataFrame:

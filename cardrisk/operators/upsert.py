@@ -104,7 +104,7 @@ def upsert_scored(
         "upsert_gaps",
         settings.broadcast_max_rows,
     )
-    scored = score_transactions(with_gap(rows, gaps), settings)
+    scored = score_transactions(with_gap(rows, gaps), settings, max_days=len(affected) + 1)
     scored = materialize(scored, "upsert_scored")
     (
         scored.select(*FACT_COLUMNS)

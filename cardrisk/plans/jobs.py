@@ -12,17 +12,17 @@ from __future__ import annotations
 import warnings
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.operators.features import transaction_features
+from cardrisk.operators.features import Bounds, feature_rows
 from cardrisk.operators.feed import distinct_records, is_valid
 from cardrisk.operators.quality import (
     FACT_CHECKS,
     RAW_CHECKS,
     STAGED_CHECKS,
     failure_counts,
-    quality_report,
+    unique_failures,
 )
 from cardrisk.operators.reconcile import reconcile_daily, reconcile_hourly
 from cardrisk.operators.scoring import score_transactions
@@ -65,26 +65,35 @@ def table_paths(target: str) -> dict[str, str]:
 
 
 def build_fact(raw: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Raw rows to the scored fact (lazy, except for the small lookup tables)."""
+    """Raw rows to the scored fact.
+
+    Two small eager steps run first: one statistics row is collected and the
+    deduplicated rows are stored; the rest is one lazy plan.
+    """
     staged = stage_transactions(conform_raw(raw), settings)
-    return score_transactions(transaction_features(staged, settings), settings)
+    features, bounds = feature_rows(staged, settings)
+    return score_transactions(features, settings, bounds.days())
 
 
-def publish_views(raw: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS) -> tuple[DataFrame, DataFrame]:
+def publish_views(raw: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS) -> tuple[DataFrame, DataFrame, Bounds]:
     """Stage and enrich the raw rows and publish both layers as named views."""
     staged = stage_transactions(conform_raw(raw), settings)
     staged.createOrReplaceTempView(STAGED_VIEW)
-    features = transaction_features(staged, settings)
+    features, bounds = feature_rows(staged, settings)
     features.createOrReplaceTempView(FEATURES_VIEW)
-    return staged, features
+    return staged, features, bounds
 
 
 def write_fact_and_summaries(
-    features: DataFrame, target: str, settings: RiskSettings = DEFAULT_SETTINGS, summaries: bool = True
+    features: DataFrame,
+    target: str,
+    settings: RiskSettings = DEFAULT_SETTINGS,
+    summaries: bool = True,
+    max_days: int | None = None,
 ) -> Layers:
     """Score, write the partitioned fact, then both summaries from the stored fact."""
     paths = table_paths(target)
-    fact = partitioned_sink(score_transactions(features, settings), paths[FACT_TABLE])
+    fact = partitioned_sink(score_transactions(features, settings, max_days), paths[FACT_TABLE])
     layers = Layers(staged=None, features=features, fact=fact, paths=paths)  # type: ignore[arg-type]
     if summaries:
         layers.daily = table_sink(daily_summary(fact, settings), paths[DAILY_TABLE])
@@ -94,8 +103,8 @@ def write_fact_and_summaries(
 
 def build_layers(raw: DataFrame, target: str, settings: RiskSettings = DEFAULT_SETTINGS) -> Layers:
     """Build every layer without gating: views, fact and both summary tables."""
-    staged, features = publish_views(raw, settings)
-    layers = write_fact_and_summaries(features, target, settings)
+    staged, features, bounds = publish_views(raw, settings)
+    layers = write_fact_and_summaries(features, target, settings, max_days=bounds.days())
     layers.staged = staged
     return layers
 
@@ -171,14 +180,28 @@ def gated_build(raw: DataFrame, target: str, settings: RiskSettings = DEFAULT_SE
     if any(r[4] for r in report[len(raw_rows):]):
         report += _skipped(fact_meta) + _skipped(RECONCILE_CHECKS)
         return spark.createDataFrame(report, BUILD_REPORT_DDL)
-    features = transaction_features(staged, settings)
+    features, bounds = feature_rows(staged, settings)
     features.createOrReplaceTempView(FEATURES_VIEW)
-    layers = write_fact_and_summaries(features, target, settings, summaries=False)
-    fact_rows = _report_rows(quality_report(layers.fact, FACT_CHECKS))
+    paths = table_paths(target)
+    # The row-level fact tests are counted while the fact is written; they
+    # see exactly the rows that are stored.  Uniqueness needs a grouping and
+    # runs on the stored table.
+    row_checks = [c for c in FACT_CHECKS if c.check != "unique"]
+    scored = score_transactions(features, settings, bounds.days())
+    exprs = failure_counts(scored, row_checks)
+    observation = Observation("fact_tests")
+    fact = partitioned_sink(
+        scored, paths[FACT_TABLE], observation, [e.alias(k) for k, e in exprs.items()]
+    )
+    counts = observation.get
+    dup = unique_failures(fact, "transaction_id").collect()[0]["failures"]
+    fact_rows = [(c.relation, c.check, c.column, int(counts[f"c{i}"])) for i, c in enumerate(row_checks)]
+    fact_rows.append(("fact", "unique", "transaction_id", int(dup)))
     report += _status(fact_rows)
     if any(r[3] for r in fact_rows):
         report += _skipped(RECONCILE_CHECKS)
         return spark.createDataFrame(report, BUILD_REPORT_DDL)
+    layers = Layers(staged=staged, features=features, fact=fact, paths=paths)
     paths = layers.paths
     daily = table_sink(daily_summary(layers.fact, settings), paths[DAILY_TABLE])
     hourly = table_sink(hourly_summary(layers.fact, settings), paths[HOURLY_TABLE])

@@ -42,18 +42,20 @@ def load_overwrite(df: DataFrame, path: str, table_name: str = "raw_transactions
     )
 
 
-def partitioned_sink(fact: DataFrame, path: str) -> DataFrame:
+def partitioned_sink(fact: DataFrame, path: str, observation: Observation | None = None, metrics=None) -> DataFrame:
     """Write the fact partitioned by date, rows ordered by label then risk tier within each date.
 
-    A range partitioning on (date, label, tier, key) spreads a very large day
-    over several tasks (each writes an ordered run of that day), instead of
-    hashing the whole day into one task.  Every partition is replaced,
-    including dates that no longer occur.
+    The scoring plan has no shuffle (a scan and broadcast joins), so each
+    task writes its own rows, sorted by date, label and tier, into one file
+    per date it holds: no exchange and no sampling pass, and a very large day
+    is spread over as many tasks as its input splits.  Every partition is
+    replaced, including dates that no longer occur.  ``observation`` and
+    ``metrics`` (aggregate columns) are collected during the same write.
     """
-    order = [FACT_PARTITION, *FACT_CLUSTER, "transaction_id"]
+    order = [FACT_PARTITION, *FACT_CLUSTER]
+    out = fact.observe(observation, *metrics) if observation is not None else fact
     (
-        fact.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        out.sortWithinPartitions(*order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(FACT_PARTITION)
