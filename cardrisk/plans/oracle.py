@@ -2,9 +2,9 @@
 
 Each ``<query>.sql`` file in this folder computes one query over the stored
 tables (registered as views under their table names).  Two shared parts are
-substituted into them: ``{scored_fact}`` is the CTE chain of
-``scored_fact.cte.sql`` (raw rows to the scored fact, ending in a relation
-named ``fact``), and ``{summary:KEYS:SOURCE}`` is the metric list of
+substituted into them: ``{scored_fact}`` (or ``{scored_fact:RELATION}`` for
+raw rows held in another relation) is the CTE chain of ``scored_fact.cte.sql``
+(raw rows to the scored fact, ending in a relation named ``fact``), and ``{summary:KEYS:SOURCE}`` is the metric list of
 ``summary_metrics.part.sql`` grouped by KEYS over SOURCE.  Queries whose
 output holds the transaction key text are not listed: that text is Spark's
 own.
@@ -24,7 +24,11 @@ def _part(name: str) -> str:
 
 def expand(sql: str) -> str:
     """Substitute the shared parts into a query's SQL text."""
-    sql = sql.replace("{scored_fact}", _part("scored_fact.cte.sql").strip())
+    sql = re.sub(
+        r"\{scored_fact(?::([a-z_]+))?\}",
+        lambda m: _part("scored_fact.cte.sql").strip().replace("{raw}", m.group(1) or "card_txn_raw"),
+        sql,
+    )
     summary = _part("summary_metrics.part.sql")
     return _SUMMARY.sub(lambda m: summary.replace("{keys}", m.group(1)).replace("{source}", m.group(2)), sql)
 

@@ -4,7 +4,7 @@ raw_clean AS (
            V15, V16, V17, V18, V19, V20, V21, V22, V23, V24, V25, V26, V27, V28,
            CASE WHEN isnan("Amount") THEN NULL ELSE "Amount" END AS "Amount",
            "Class"
-    FROM card_txn_raw
+    FROM {raw}
 ),
 amount_stats AS (
     SELECT avg("Amount") AS m, stddev_samp("Amount") AS s FROM raw_clean
