@@ -38,6 +38,25 @@ def reference_sql() -> dict[str, str]:
     out = {}
     for entry in resources.files("cardrisk.plans").iterdir():
         name = entry.name
-        if name.endswith(".sql") and not name.endswith((".cte.sql", ".part.sql")):
+        if name.endswith(".sql") and not name.endswith((".cte.sql", ".part.sql", ".keyless.sql")):
             out[name[: -len(".sql")]] = expand(entry.read_text())
     return dict(sorted(out.items()))
+
+
+def keyless_reference_sql() -> dict[str, tuple[list[str], str]]:
+    """Query name -> (columns left out, DuckDB SQL) for per-transaction queries.
+
+    These queries output the transaction key, whose text is Spark's own; the
+    SQL states every other column.  Its first line names the left-out
+    columns (``-- without: a, b``), which also covers values that depend on
+    how ties are broken.
+    """
+    out = {}
+    for entry in resources.files("cardrisk.plans").iterdir():
+        name = entry.name
+        if name.endswith(".keyless.sql"):
+            text = entry.read_text()
+            first = text.splitlines()[0]
+            dropped = [c.strip() for c in first.split(":", 1)[1].split(",")]
+            out[name[: -len(".keyless.sql")]] = (dropped, expand(text))
+    return dict(sorted(out.items()))

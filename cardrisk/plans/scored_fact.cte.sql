@@ -20,6 +20,12 @@ timed AS (
 ),
 base AS (
     SELECT ts AS transaction_timestamp,
+           "Time" AS time_seconds,
+           CASE WHEN "Amount" > -1 THEN ln("Amount" + 1) END AS amount_log,
+           sin(2 * acos(-1) * hour(ts) / 24) AS hour_sin,
+           cos(2 * acos(-1) * hour(ts) / 24) AS hour_cos,
+           V1, V2, V3, V4, V5, V6, V7, V8, V9, V10, V11, V12, V13, V14,
+           V15, V16, V17, V18, V19, V20, V21, V22, V23, V24, V25, V26, V27, V28,
            CAST(ts AS DATE) AS transaction_date,
            CAST(hour(ts) AS BIGINT) AS hour_of_day,
            CAST(dayofweek(ts) + 1 AS BIGINT) AS day_of_week,
