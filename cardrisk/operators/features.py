@@ -117,6 +117,7 @@ class Bounds:
     stddev: float | None
     first: datetime.datetime | None
     last: datetime.datetime | None
+    rows: int = 0
 
     def seconds(self) -> int:
         """At most this many distinct event seconds (0 when no timestamp)."""
@@ -132,14 +133,15 @@ class Bounds:
 
 
 def collect_bounds(staged: DataFrame) -> Bounds:
-    """Mean and sample deviation of all amounts (repeats included) and the event-time span."""
+    """Mean and sample deviation of all amounts (repeats included), the event-time span and the row count."""
     row = staged.agg(
         F.avg("amount").alias("m"),
         F.stddev_samp("amount").alias("s"),
         F.min("transaction_timestamp").alias("lo"),
         F.max("transaction_timestamp").alias("hi"),
+        F.count(F.lit(1)).alias("n"),
     ).collect()[0]
-    return Bounds(row["m"], row["s"], row["lo"], row["hi"])
+    return Bounds(row["m"], row["s"], row["lo"], row["hi"], int(row["n"]))
 
 
 def gap_lookup(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.columns import anchor_timestamp, clean_double, clean_double_sql, record_key_sql
 from cardrisk.operators.staging import transaction_key
-from cardrisk.schema import FEED_META_COLUMNS, RAW_COLUMNS, STAGED_COLUMNS, V_COLUMNS
+from cardrisk.schema import FEED_META_COLUMNS, STAGED_COLUMNS, V_COLUMNS
 from cardrisk.settings import DEFAULT_SETTINGS, RiskSettings
 
 # Validation rules and their reason codes, in reporting order.

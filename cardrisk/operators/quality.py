@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardrisk.schema import FRAUD_LABELS, REPORT_SCHEMA, RISK_TIERS
+from cardrisk.schema import FRAUD_LABELS, RISK_TIERS
 
 
 @dataclass(frozen=True)

@@ -72,7 +72,7 @@ def build_fact(raw: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS) -> Dat
     """
     staged = stage_transactions(conform_raw(raw), settings)
     features, bounds = feature_rows(staged, settings)
-    return score_transactions(features, settings, bounds.days())
+    return score_transactions(features, settings, bounds.days(), bounds.rows)
 
 
 def publish_views(raw: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS) -> tuple[DataFrame, DataFrame, Bounds]:
@@ -90,10 +90,11 @@ def write_fact_and_summaries(
     settings: RiskSettings = DEFAULT_SETTINGS,
     summaries: bool = True,
     max_days: int | None = None,
+    max_rows: int | None = None,
 ) -> Layers:
     """Score, write the partitioned fact, then both summaries from the stored fact."""
     paths = table_paths(target)
-    fact = partitioned_sink(score_transactions(features, settings, max_days), paths[FACT_TABLE])
+    fact = partitioned_sink(score_transactions(features, settings, max_days, max_rows), paths[FACT_TABLE])
     layers = Layers(staged=None, features=features, fact=fact, paths=paths)  # type: ignore[arg-type]
     if summaries:
         layers.daily = table_sink(daily_summary(fact, settings), paths[DAILY_TABLE])
@@ -104,7 +105,7 @@ def write_fact_and_summaries(
 def build_layers(raw: DataFrame, target: str, settings: RiskSettings = DEFAULT_SETTINGS) -> Layers:
     """Build every layer without gating: views, fact and both summary tables."""
     staged, features, bounds = publish_views(raw, settings)
-    layers = write_fact_and_summaries(features, target, settings, max_days=bounds.days())
+    layers = write_fact_and_summaries(features, target, settings, max_days=bounds.days(), max_rows=bounds.rows)
     layers.staged = staged
     return layers
 
@@ -187,7 +188,7 @@ def gated_build(raw: DataFrame, target: str, settings: RiskSettings = DEFAULT_SE
     # see exactly the rows that are stored.  Uniqueness needs a grouping and
     # runs on the stored table.
     row_checks = [c for c in FACT_CHECKS if c.check != "unique"]
-    scored = score_transactions(features, settings, bounds.days())
+    scored = score_transactions(features, settings, bounds.days(), bounds.rows)
     exprs = failure_counts(scored, row_checks)
     observation = Observation("fact_tests")
     fact = partitioned_sink(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.functions.columns import off_peak_flags, risk_category, flag
+from cardrisk.functions.columns import flag, off_peak_flags, risk_category
 from cardrisk.operators import analytics, feed as feed_ops, quality, reconcile
 from cardrisk.operators.features import (
     amount_statistics as amount_stats,
@@ -22,6 +22,7 @@ from cardrisk.operators.features import (
     with_calendar,
 )
 from cardrisk.operators.merge import create_table, merge_into
+from cardrisk.operators.upsert import upsert_scored
 from cardrisk.operators.scoring import high_value_cutoffs as cutoffs_op, with_day_rank
 from cardrisk.operators.staging import conform_raw, stage_transactions
 from cardrisk.operators.summaries import daily_summary as daily_op, hourly_summary as hourly_op
@@ -117,13 +118,21 @@ def _dated(spark: SparkSession, folder: str) -> DataFrame:
     return rows.withColumn("transaction_date", F.to_date("transaction_timestamp"))
 
 
+def _raw_rows(spark: SparkSession, folder: str) -> int:
+    """Raw row count (from Parquet metadata): a proven bound on the distinct transactions."""
+    return table(spark, folder, "card_txn_raw").count()
+
+
 def daily_percent_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    ranked = with_day_rank(_dated(spark, folder).select("transaction_id", "transaction_date", "amount"))
+    ranked = with_day_rank(
+        _dated(spark, folder).select("transaction_id", "transaction_date", "amount"),
+        max_rows=_raw_rows(spark, folder),
+    )
     return ranked.select("transaction_id", "transaction_date", "amount", "day_rows", "day_rank")
 
 
 def high_value_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
-    return cutoffs_op(_dated(spark, folder).select("transaction_date", "amount"))
+    return cutoffs_op(_dated(spark, folder).select("transaction_date", "amount"), max_rows=_raw_rows(spark, folder))
 
 
 def calendar_bands(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,7 +288,7 @@ def approx_daily_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame
 
 
 def approx_high_value_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.approx_high_value_cutoffs(_fact(spark, folder))
+    return analytics.approx_high_value_cutoffs(_fact(spark, folder), max_rows=_raw_rows(spark, folder))
 
 
 def tier_mix_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,8 +358,6 @@ def incremental_scored_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
     New rows are scored against the mean and deviation of the stored amounts.
     """
-    from cardrisk.operators.upsert import upsert_scored
-
     path = scratch_dir(spark, "scored_upsert")
     stored = _stored_fact(spark, folder)
     partitioned_sink(stored, path)

@@ -113,13 +113,3 @@ HOURLY_KEYS = ["transaction_date", "hour_of_day"]
 # Accepted values of the categorical fact columns.
 RISK_TIERS = ["Normal", "Medium", "High", "Critical"]
 FRAUD_LABELS = [0, 1]
-
-REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("relation", T.StringType()),
-        T.StructField("check", T.StringType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("failures", T.LongType()),
-        T.StructField("passed", T.BooleanType()),
-    ]
-)

@@ -17,6 +17,7 @@ from cardrisk.plans import jobs
 from cardrisk.plans import queries as Q
 from cardrisk.schema import RAW_COLUMNS, RAW_SCHEMA
 from cardrisk.sources.csv import csv_scan
+from tests.compare import rows_equal
 from tests.fixtures import raw_row, worked_raw
 
 
@@ -174,3 +175,13 @@ def test_fact_for_date_reads_one_partition(spark, data_dir):
     one = spark.read.parquet(path).where(F.col("transaction_date") == datetime.date(2013, 9, 7))
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(transaction_date" in plan
+
+
+def test_range_and_window_day_ranks_agree(spark, data_dir):
+    from cardrisk.operators.scoring import amount_rank_table
+
+    dated = Q._dated(spark, f"{data_dir}/odd").select("transaction_date", "amount")
+    small = [tuple(r) for r in amount_rank_table(dated, max_rows=10).collect()]
+    ranged = [tuple(r) for r in amount_rank_table(dated, max_rows=None).collect()]
+    ok, msg = rows_equal(small, ranged, rel=0.0, abs_tol=0.0)
+    assert ok, msg
