@@ -76,14 +76,22 @@ def busy_seconds(staged: DataFrame, distinct_keys: bool = False) -> DataFrame:
     )
 
 
-def second_gaps(seconds: DataFrame) -> DataFrame:
+def second_gaps(seconds: DataFrame, bounded: bool = False) -> DataFrame:
     """Add ``gap_seconds``: seconds since the latest earlier busy second (0 for the first).
 
-    The lag runs within hour buckets; a bucket's first second takes the last
-    second of the previous non-empty bucket from a per-hour table, whose size
-    is bounded by the time span in hours, not by the data volume.
+    With ``bounded`` (the time span proves the table small) one ordered
+    window does it.  Otherwise the lag runs within hour buckets; a bucket's
+    first second takes the last second of the previous non-empty bucket from
+    a per-hour table, whose size is bounded by the time span in hours, not by
+    the data volume.
     """
     ts = F.col("transaction_timestamp")
+    if bounded:
+        prev = F.lag(ts).over(Window.orderBy(ts))
+        return seconds.withColumn(
+            "gap_seconds",
+            F.coalesce(F.timestamp_diff("SECOND", prev, ts), F.lit(0).cast("long")).cast("long"),
+        )
     with_bucket = seconds.withColumn("_bucket", F.date_trunc("hour", ts))
     in_bucket = Window.partitionBy("_bucket").orderBy(ts)
     with_prev = with_bucket.withColumn("_prev", F.lag(ts).over(in_bucket))
@@ -132,24 +140,37 @@ class Bounds:
         return (self.last.date() - self.first.date()).days + 2
 
 
+def bounds_aggregates(amount: F.Column, ts: F.Column) -> list[F.Column]:
+    """Aggregate columns of :class:`Bounds` over staged amounts and event times."""
+    return [
+        F.avg(amount).alias("_b_mean"),
+        F.stddev_samp(amount).alias("_b_std"),
+        F.min(ts).alias("_b_first"),
+        F.max(ts).alias("_b_last"),
+        F.count(F.lit(1)).alias("_b_rows"),
+    ]
+
+
+def bounds_from_row(row) -> Bounds:
+    """The :class:`Bounds` of an aggregate row holding :func:`bounds_aggregates`."""
+    return Bounds(row["_b_mean"], row["_b_std"], row["_b_first"], row["_b_last"], int(row["_b_rows"]))
+
+
 def collect_bounds(staged: DataFrame) -> Bounds:
     """Mean and sample deviation of all amounts (repeats included), the event-time span and the row count."""
-    row = staged.agg(
-        F.avg("amount").alias("m"),
-        F.stddev_samp("amount").alias("s"),
-        F.min("transaction_timestamp").alias("lo"),
-        F.max("transaction_timestamp").alias("hi"),
-        F.count(F.lit(1)).alias("n"),
-    ).collect()[0]
-    return Bounds(row["m"], row["s"], row["lo"], row["hi"], int(row["n"]))
+    row = staged.agg(*bounds_aggregates(F.col("amount"), F.col("transaction_timestamp"))).collect()[0]
+    return bounds_from_row(row)
 
 
 def gap_lookup(
     rows: DataFrame, bounds: Bounds, settings: RiskSettings = DEFAULT_SETTINGS, distinct_keys: bool = True
 ) -> DataFrame:
     """The per-second gap table; broadcast when the time span bounds it below the limit."""
-    table = second_gaps(busy_seconds(rows, distinct_keys)).select("transaction_timestamp", "first_id", "gap_seconds")
-    return F.broadcast(table) if bounds.seconds() <= settings.broadcast_max_rows else table
+    small = bounds.seconds() <= settings.broadcast_max_rows
+    table = second_gaps(busy_seconds(rows, distinct_keys), bounded=small).select(
+        "transaction_timestamp", "first_id", "gap_seconds"
+    )
+    return F.broadcast(table) if small else table
 
 
 def with_gap(rows: DataFrame, gaps: DataFrame) -> DataFrame:
@@ -184,7 +205,9 @@ def with_frozen_z(rows: DataFrame, mean: float | None, stddev: float | None, amo
     )
 
 
-def feature_rows(staged: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS) -> tuple[DataFrame, Bounds]:
+def feature_rows(
+    staged: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS, bounds: Bounds | None = None
+) -> tuple[DataFrame, Bounds]:
     """Features and the bounds they were computed with.
 
     The mean and deviation are taken over every staged row, repeats
@@ -193,7 +216,7 @@ def feature_rows(staged: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS) -
     computed and shuffled once, and the gap table, the day ranks and the rows
     themselves all read that stored copy.
     """
-    bounds = collect_bounds(staged)
+    bounds = bounds or collect_bounds(staged)
     rows = materialize(deduplicate(staged), "transactions")
     gaps = gap_lookup(rows, bounds, settings)
     rows = with_calendar(rows)

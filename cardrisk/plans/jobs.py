@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.operators.features import Bounds, feature_rows
+from cardrisk.operators.features import Bounds, bounds_aggregates, bounds_from_row, feature_rows
 from cardrisk.operators.feed import distinct_records, is_valid
 from cardrisk.operators.quality import (
     FACT_CHECKS,
@@ -26,7 +26,7 @@ from cardrisk.operators.quality import (
 )
 from cardrisk.operators.reconcile import reconcile_daily, reconcile_hourly
 from cardrisk.operators.scoring import score_transactions
-from cardrisk.functions.columns import clean_double
+from cardrisk.functions.columns import anchor_timestamp, clean_double
 from cardrisk.operators.staging import conform_raw, stage_transactions, transaction_key
 from cardrisk.operators.summaries import daily_summary, hourly_summary
 from cardrisk.schema import FACT_COLUMNS, RAW_COLUMNS
@@ -114,11 +114,12 @@ def _report_rows(report: DataFrame) -> list[tuple]:
     return [(r["relation"], r["check"], r["column_name"], r["failures"]) for r in report.collect()]
 
 
-def _first_pass_counts(raw: DataFrame) -> tuple[list[tuple], list[tuple]]:
-    """Raw and staged not-null / accepted-values failures in one scan of the raw table.
+def _first_pass_counts(raw: DataFrame, settings: RiskSettings) -> tuple[list[tuple], list[tuple], Bounds]:
+    """Raw and staged not-null / accepted-values failures, and the feature bounds, in one scan.
 
     The staged columns are projections of the raw row (key, cleaned amount,
-    label), so both sets of counts come from a single aggregation.
+    label, event time), so the data-test counts and the amount statistics and
+    time span the features need come from a single aggregation.
     """
     conformed = conform_raw(raw)
     raw_exprs = failure_counts(conformed, RAW_CHECKS)
@@ -139,10 +140,11 @@ def _first_pass_counts(raw: DataFrame) -> tuple[list[tuple], list[tuple]]:
     row = conformed.agg(
         *[e.alias(f"r_{k}") for k, e in raw_exprs.items()],
         *[e.alias(f"s_c{i}") for i, e in enumerate(staged_counts)],
+        *bounds_aggregates(amount, anchor_timestamp(clean_double("Time"), settings.anchor)),
     ).collect()[0]
     raw_rows = [(c.relation, c.check, c.column, int(row[f"r_c{i}"])) for i, c in enumerate(RAW_CHECKS)]
     staged_rows = [(c.relation, c.check, c.column, int(row[f"s_c{i}"])) for i, c in enumerate(STAGED_CHECKS)]
-    return raw_rows, staged_rows
+    return raw_rows, staged_rows, bounds_from_row(row)
 
 
 def _status(rows: list[tuple]) -> list[tuple]:
@@ -170,7 +172,7 @@ def gated_build(raw: DataFrame, target: str, settings: RiskSettings = DEFAULT_SE
     """
     spark = raw.sparkSession
     staged = stage_transactions(conform_raw(raw), settings)
-    raw_rows, staged_rows = _first_pass_counts(raw)
+    raw_rows, staged_rows, bounds = _first_pass_counts(raw, settings)
     report = _status(raw_rows)
     fact_meta = [(c.relation, c.check, c.column) for c in FACT_CHECKS]
     if any(r[4] for r in report):
@@ -181,7 +183,7 @@ def gated_build(raw: DataFrame, target: str, settings: RiskSettings = DEFAULT_SE
     if any(r[4] for r in report[len(raw_rows):]):
         report += _skipped(fact_meta) + _skipped(RECONCILE_CHECKS)
         return spark.createDataFrame(report, BUILD_REPORT_DDL)
-    features, bounds = feature_rows(staged, settings)
+    features, bounds = feature_rows(staged, settings, bounds)
     features.createOrReplaceTempView(FEATURES_VIEW)
     paths = table_paths(target)
     # The row-level fact tests are counted while the fact is written; they

@@ -185,3 +185,14 @@ def test_range_and_window_day_ranks_agree(spark, data_dir):
     ranged = [tuple(r) for r in amount_rank_table(dated, max_rows=None).collect()]
     ok, msg = rows_equal(small, ranged, rel=0.0, abs_tol=0.0)
     assert ok, msg
+
+
+def test_bucketed_and_single_window_gaps_agree(spark, data_dir):
+    from cardrisk.operators.features import busy_seconds, second_gaps
+
+    staged = Q._staged(spark, f"{data_dir}/odd")
+    seconds = busy_seconds(staged)
+    a = [tuple(r) for r in second_gaps(seconds, bounded=True).collect()]
+    b = [tuple(r) for r in second_gaps(seconds, bounded=False).collect()]
+    ok, msg = rows_equal(a, b, rel=0.0, abs_tol=0.0)
+    assert ok, msg
