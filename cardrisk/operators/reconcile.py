@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.columns import flag
-from cardrisk.operators.summaries import summarize
+from cardrisk.operators.summaries import count_metrics
 from cardrisk.schema import COUNT_METRICS, DAILY_KEYS, HOURLY_KEYS
 
 
@@ -69,7 +69,7 @@ def reconcile_all_daily_metrics(fact: DataFrame, daily: DataFrame) -> DataFrame:
 
     Rows with a NULL date are left out on both sides.
     """
-    recount = summarize(fact.where(F.col("transaction_date").isNotNull()), DAILY_KEYS)
+    recount = count_metrics(fact.where(F.col("transaction_date").isNotNull()), DAILY_KEYS)
     stored = daily.where(F.col("transaction_date").isNotNull())
     return _metric_diffs(stored, recount, "transaction_date", "stored_value", "recounted_value")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.columns import flag
 from cardrisk.functions.rounding import exact_decimal, round_money, round_ratio
-from cardrisk.schema import DAILY_KEYS, HOURLY_KEYS, SUMMARY_COLUMNS
+from cardrisk.schema import COUNT_METRICS, DAILY_KEYS, HOURLY_KEYS, SUMMARY_COLUMNS
 from cardrisk.settings import DEFAULT_SETTINGS, RiskSettings
 
 
@@ -48,28 +48,38 @@ def _money_mean(prefix: str, scale: int) -> Column:
     )
 
 
-def summary_aggregates(fact: DataFrame, amount: str = "transaction_amount") -> list[Column]:
+def count_aggregates() -> dict[str, Column]:
+    """The eight count metrics of a summary row, by name."""
+    is_fraud = F.col("is_fraud") == 1
+    return {
+        "transactions_count": F.count(F.lit(1)),
+        "fraud_transactions_count": _count_true(is_fraud),
+        "outlier_transactions_count": _count_true(F.col("is_amount_outlier_3sigma")),
+        "critical_amount_transactions_count": _count_true(F.col("amount_risk_category") == "Critical"),
+        "priority_high_value_transactions_count": _count_true(F.col("is_priority_high_value")),
+        "priority_off_peak_transactions_count": _count_true(F.col("is_priority_off_peak")),
+        "priority_review_transactions_count": _count_true(F.col("is_priority_review")),
+        "off_peak_transactions_count": _count_true(F.col("is_off_peak_tx")),
+    }
+
+
+def summary_aggregates(amount: str = "transaction_amount") -> list[Column]:
     """The aggregate expressions of one summary row (before rounding)."""
     amt = F.col(amount)
-    is_fraud = F.col("is_fraud") == 1
-    return [
-        F.count(F.lit(1)).alias("transactions_count"),
-        *_money_parts(amt, "total"),
-        _count_true(is_fraud).alias("fraud_transactions_count"),
-        *_money_parts(F.when(is_fraud, amt), "fraud"),
-        _count_true(F.col("is_amount_outlier_3sigma")).alias("outlier_transactions_count"),
-        _count_true(F.col("amount_risk_category") == "Critical").alias("critical_amount_transactions_count"),
-        _count_true(F.col("is_priority_high_value")).alias("priority_high_value_transactions_count"),
-        _count_true(F.col("is_priority_off_peak")).alias("priority_off_peak_transactions_count"),
-        _count_true(F.col("is_priority_review")).alias("priority_review_transactions_count"),
-        _count_true(F.col("is_off_peak_tx")).alias("off_peak_transactions_count"),
-    ]
+    counts = [e.alias(name) for name, e in count_aggregates().items()]
+    return [*counts, *_money_parts(amt, "total"), *_money_parts(F.when(F.col("is_fraud") == 1, amt), "fraud")]
+
+
+def count_metrics(fact: DataFrame, keys: list[str]) -> DataFrame:
+    """Only the eight count metrics per group of ``keys`` (no money)."""
+    counts = [e.alias(name) for name, e in count_aggregates().items()]
+    return fact.groupBy(*keys).agg(*counts).select(*keys, *COUNT_METRICS)
 
 
 def summarize(fact: DataFrame, keys: list[str], settings: RiskSettings = DEFAULT_SETTINGS) -> DataFrame:
     """G1-G4 metrics per group of ``keys``; periods without rows have no row."""
     m, r = settings.money_scale, settings.rate_scale
-    agg = fact.groupBy(*keys).agg(*summary_aggregates(fact))
+    agg = fact.groupBy(*keys).agg(*summary_aggregates())
     fraud_amount = F.coalesce(_money_total("fraud", m), F.lit(0.0))
     return agg.select(
         *keys,

@@ -196,3 +196,21 @@ def test_bucketed_and_single_window_gaps_agree(spark, data_dir):
     b = [tuple(r) for r in second_gaps(seconds, bounded=False).collect()]
     ok, msg = rows_equal(a, b, rel=0.0, abs_tol=0.0)
     assert ok, msg
+
+
+def test_scored_upsert_is_idempotent(spark, data_dir):
+    from cardrisk.operators.feed import first_arrivals
+    from cardrisk.operators.upsert import upsert_scored
+    from cardrisk.sources.tables import partitioned_sink
+
+    folder = f"{data_dir}/sf0.001"
+    path = tempfile.mkdtemp(prefix="upsert-") + "/fact"
+    partitioned_sink(Q.scored_transactions(spark, folder), path)
+    arrivals = first_arrivals(Q._feed(spark, folder))
+    before = spark.read.parquet(path).count()
+    added = upsert_scored(path, arrivals, 50.0, 40.0)
+    once = sorted(tuple(r) for r in spark.read.parquet(path).select("transaction_id", "is_priority_review").collect())
+    assert len(once) == before + added and len({r[0] for r in once}) == len(once)
+    assert upsert_scored(path, arrivals, 50.0, 40.0) == 0
+    twice = sorted(tuple(r) for r in spark.read.parquet(path).select("transaction_id", "is_priority_review").collect())
+    assert once == twice
