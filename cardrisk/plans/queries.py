@@ -64,38 +64,47 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staged_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw row staged: key, event timestamp, renamed amount and label; repeats kept."""
     return _staged(spark, folder)
 
 
 def transaction_features(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per transaction with calendar, gap, log-amount and global z-score features."""
     return features_op(_staged(spark, folder))
 
 
 def scored_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The scored fact built from the raw rows: one row per transaction with every flag."""
     return _fact(spark, folder)
 
 
 def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily volume, fraud, anomaly and review metrics of the fact built from the raw rows."""
     return daily_op(_fact(spark, folder))
 
 
 def hourly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly volume, fraud, anomaly and review metrics of the fact built from the raw rows."""
     return hourly_op(_fact(spark, folder))
 
 
 def transaction_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct raw record with its key and how many raw rows repeat it."""
     return analytics.keyed_raw(_raw(spark, folder))
 
 
 def repeated_raw_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw records received more than once, with their copy counts."""
     return analytics.repeated_records(_raw(spark, folder))
 
 
 def amount_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Global amount statistics over all raw rows, repeats included (the z-score inputs)."""
     return amount_stats(_staged(spark, folder))
 
 
 def amount_z_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per transaction: the global z-score, its risk tier and the three-sigma outlier flag."""
     staged = _staged(spark, folder)
     rows = with_amount_z(deduplicate(staged), amount_stats(staged))
     z = F.col("amount_z_score")
@@ -110,6 +119,7 @@ def amount_z_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gaps_per_second(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event second: transactions, gap from the previous busy second, velocity-flagged rows."""
     return analytics.gaps_per_second(_staged(spark, folder))
 
 
@@ -124,6 +134,7 @@ def _raw_rows(spark: SparkSession, folder: str) -> int:
 
 
 def daily_percent_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per transaction: the percent rank of its amount among its day's transactions."""
     ranked = with_day_rank(
         _dated(spark, folder).select("transaction_id", "transaction_date", "amount"),
         max_rows=_raw_rows(spark, folder),
@@ -132,10 +143,12 @@ def daily_percent_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def high_value_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: the least amount reaching the top-1% percent rank and the rows at or above it."""
     return cutoffs_op(_dated(spark, folder).select("transaction_date", "amount"), max_rows=_raw_rows(spark, folder))
 
 
 def calendar_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Per transaction: date, hour, weekday, cyclical hour and the time-of-day bands."""
     rows = with_calendar(deduplicate(_staged(spark, folder)))
     return rows.withColumns(off_peak_flags("hour_of_day")).select(
         "transaction_id",
@@ -152,6 +165,7 @@ def calendar_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The first ``n`` raw rows in a fixed order, as a preview of what was loaded."""
     order = ["Time", "Amount", "Class", *V_COLUMNS]
     return preview(_raw(spark, folder), order, n).select(*RAW_COLUMNS)
 
@@ -160,52 +174,64 @@ def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 
 
 def source_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The four declared data tests on the raw rows."""
     return quality.source_quality(_raw(spark, folder))
 
 
 def staging_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The four declared data tests on the staged rows (keys may repeat here)."""
     return quality.staging_quality(_staged(spark, folder))
 
 
 def fact_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The fourteen declared data tests on the stored fact."""
     return quality.fact_quality(_stored_fact(spark, folder))
 
 
 def fact_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys stored more than once in the fact, with how often."""
     return quality.check_unique(_stored_fact(spark, folder), "transaction_id")
 
 
 def fact_unaccepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk-tier and label values outside their accepted sets in the stored fact."""
     return quality.unaccepted_values(_stored_fact(spark, folder))
 
 
 def required_columns_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the raw table has the Time, Amount and Class columns (schema only)."""
     return quality.required_columns(table(spark, folder, "card_txn_raw"))
 
 
 def label_rate_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the raw fraud-label rate lies strictly between 0 and 1%."""
     s = DEFAULT_SETTINGS
     return quality.label_rate(table(spark, folder, "card_txn_raw"), "Class", s.label_rate_low, s.label_rate_high)
 
 
 def negative_amount_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored fact rows with a negative amount (zero is valid)."""
     bad = quality.check_expression(_stored_fact(spark, folder), "transaction_amount >= 0")
     return bad.select("transaction_id", "transaction_date", "transaction_amount")
 
 
 def reconcile_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates whose stored daily review count differs from a recount of the stored fact."""
     return reconcile.reconcile_daily(_stored_fact(spark, folder), table(spark, folder, "fraud_daily"))
 
 
 def reconcile_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Date-hours whose stored hourly review count differs from a recount of the fact."""
     return reconcile.reconcile_hourly(_stored_fact(spark, folder), table(spark, folder, "fraud_hourly"))
 
 
 def reconcile_all_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored daily count that differs from a recount of the stored fact."""
     return reconcile.reconcile_all_daily_metrics(_stored_fact(spark, folder), table(spark, folder, "fraud_daily"))
 
 
 def rollup_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates and counts where the stored hourly rows do not add up to the daily row."""
     return reconcile.rollup_consistency(table(spark, folder, "fraud_daily"), table(spark, folder, "fraud_hourly"))
 
 
@@ -240,15 +266,18 @@ def data_tests_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_for_date(spark: SparkSession, folder: str, day: str = BUSIEST_DAY) -> DataFrame:
+    """The stored fact rows of one date (the busiest day by default), unchanged."""
     fact = _stored_fact(spark, folder)
     return fact.where(F.col("transaction_date") == F.lit(day).cast("date"))
 
 
 def daily_summary_from_stored_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily summary rebuilt from the fact as stored, damage included."""
     return daily_op(_stored_fact(spark, folder))
 
 
 def hourly_summary_from_stored_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly summary rebuilt from the fact as stored, damage included."""
     return hourly_op(_stored_fact(spark, folder))
 
 
@@ -256,42 +285,52 @@ def hourly_summary_from_stored_fact(spark: SparkSession, folder: str) -> DataFra
 
 
 def review_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions flagged for manual review, with the reasons and scores behind each."""
     return analytics.review_queue(_fact(spark, folder))
 
 
 def flag_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per scoring flag: flagged rows, flagged frauds, precision and recall."""
     return analytics.flag_effectiveness(_fact(spark, folder))
 
 
 def fraud_rate_by_risk_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud counts, rates and amounts per risk tier."""
     return analytics.fraud_rate_by_risk_tier(_fact(spark, folder))
 
 
 def fraud_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud counts, rates and mean amount per hour of day across dates."""
     return analytics.fraud_rate_by_hour(_fact(spark, folder))
 
 
 def weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions, frauds and review flags per weekday and hour."""
     return analytics.weekday_hour_profile(_fact(spark, folder))
 
 
 def rolling_7day_fraud_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date: transactions, frauds and fraud rate over the seven days ending on it."""
     return analytics.rolling_fraud_rate(_fact(spark, folder), 7)
 
 
 def velocity_bursts(spark: SparkSession, folder: str, min_transactions: int = 10) -> DataFrame:
+    """Runs of busy seconds, each within one second of the last, with enough transactions."""
     return analytics.velocity_bursts(_fact(spark, folder), min_transactions)
 
 
 def approx_daily_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: approximate 50th, 90th and 99th amount percentiles (mergeable sketch)."""
     return analytics.approx_daily_quantiles(_fact(spark, folder))
 
 
 def approx_high_value_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: an amount whose percent rank lies within 0.001 of the top-1% threshold."""
     return analytics.approx_high_value_cutoffs(_fact(spark, folder), max_rows=_raw_rows(spark, folder))
 
 
 def tier_mix_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and risk tier: transactions and frauds."""
     return analytics.tier_mix_by_day(_fact(spark, folder))
 
 
@@ -307,22 +346,27 @@ def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_replays(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed records delivered more than once, with their delivery counts."""
     return feed_ops.replays(_feed(spark, folder))
 
 
 def feed_batch_profile(spark: SparkSession, folder: str, lateness: int = 3600) -> DataFrame:
+    """Per delivery batch: deliveries, records, invalid, fraud and late records, arrival span."""
     return feed_ops.batch_profile(_feed(spark, folder), lateness)
 
 
 def relabelled_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw transactions the feed resent with a different label, as after a chargeback."""
     return feed_ops.relabels(_raw(spark, folder), _feed(spark, folder))
 
 
 def feed_resends(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed records equal to a raw transaction, which an upsert must not add again."""
     return feed_ops.resends(_raw(spark, folder), _feed(spark, folder))
 
 
 def feed_touched_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event date: the new, late and fraud feed transactions an upsert adds."""
     return feed_ops.touched_dates(_staged(spark, folder), _feed(spark, folder))
 
 
@@ -330,11 +374,13 @@ def feed_touched_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gated_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build every layer from the raw table under a fresh folder, gated by the 24 data tests."""
     target = scratch_dir(spark, "gated_build")
     return jobs.gated_build(table(spark, folder, "card_txn_raw"), target)
 
 
 def partitioned_fact_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the scored fact partitioned by date and return the stored copy."""
     target = scratch_dir(spark, "fact")
     return partitioned_sink(_fact(spark, folder), target).select(*FACT_COLUMNS)
 
@@ -348,6 +394,7 @@ def incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_feed_and_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the feed's valid records to the raw rows, rebuild, and return the daily summary."""
     target = scratch_dir(spark, "append_refresh")
     layers = jobs.append_feed_and_refresh(table(spark, folder, "card_txn_raw"), _feed(spark, folder), target)
     return layers.daily
