@@ -29,6 +29,7 @@ def frozen_statistics(spark: SparkSession, folder: str) -> tuple[float | None, f
 
 
 def streaming_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed: quarantine invalid records, append each new valid transaction once."""
     out = scratch_dir(spark, "feed_ingest")
     stream = fst.read_feed_stream(spark, _feed_path(folder))
     fst.start_feed_ingest(stream, out, f"{out}/_checkpoint").awaitTermination()
@@ -36,6 +37,7 @@ def streaming_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed into hourly totals by event time; late records update their own hour."""
     out = scratch_dir(spark, "hourly_counts")
     stream = fst.read_feed_stream(spark, _feed_path(folder))
     fst.start_hourly_counts(stream, f"{out}/table", f"{out}/_checkpoint").awaitTermination()
@@ -43,6 +45,7 @@ def streaming_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_outlier_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed, scoring against frozen raw statistics; alert on off-peak 3-sigma outliers."""
     mean, stddev = frozen_statistics(spark, folder)
     out = scratch_dir(spark, "outlier_alerts")
     stream = fst.read_feed_stream(spark, _feed_path(folder))
