@@ -97,6 +97,31 @@ def risk_category(z: Column | str, settings: RiskSettings = DEFAULT_SETTINGS) ->
     )
 
 
+def velocity_flag(gap: Column | str, max_seconds: int = DEFAULT_SETTINGS.velocity_max_seconds) -> Column:
+    """True when the gap since the previous transaction is at most ``max_seconds``."""
+    return flag(_col(gap) <= max_seconds)
+
+
+def amount_outlier(z: Column | str, sigma: float = DEFAULT_SETTINGS.outlier_sigma) -> Column:
+    """True when |z| is at least ``sigma``; false for a NULL z."""
+    return flag(F.abs(_col(z)) >= sigma)
+
+
+def priority_high_value(outlier: Column, amount: Column | str, day_cutoff: Column | str) -> Column:
+    """An outlier whose amount reaches its day's top-1% cut-off (the least amount ranked that high)."""
+    return outlier & flag(_col(amount) >= _col(day_cutoff))
+
+
+def priority_off_peak(outlier: Column, off_peak: Column) -> Column:
+    """An outlier in an off-peak hour."""
+    return outlier & off_peak
+
+
+def priority_review(high_value: Column, off_peak_priority: Column) -> Column:
+    """Either priority reason: a union, so a row with both counts once."""
+    return high_value | off_peak_priority
+
+
 def between_flag(c: Column | str, bounds: tuple[int, int]) -> Column:
     """True when the value lies within the inclusive bounds; false for NULL."""
     return flag(_col(c).between(bounds[0], bounds[1]))

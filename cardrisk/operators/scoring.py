@@ -15,7 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrisk.functions.columns import flag, off_peak_flags, risk_category
+from cardrisk.functions.columns import (
+    amount_outlier,
+    off_peak_flags,
+    priority_high_value,
+    priority_off_peak,
+    priority_review,
+    risk_category,
+    velocity_flag,
+)
 from cardrisk.schema import FACT_COLUMNS
 from cardrisk.session import bounded_lookup, materialize
 from cardrisk.settings import DEFAULT_SETTINGS, RiskSettings
@@ -168,20 +176,19 @@ def score_transactions(
         F.col("transaction_date").alias("_c_date"), F.col("cutoff_amount").alias("_cutoff")
     )
     joined = features.join(cutoffs, features["transaction_date"].eqNullSafe(cutoffs["_c_date"]), "left")
-    z = F.col("amount_z_score")
-    outlier = flag(F.abs(z) >= settings.outlier_sigma)
+    outlier = amount_outlier("amount_z_score", settings.outlier_sigma)
     bands = off_peak_flags("hour_of_day", settings)
-    high_value = outlier & flag(F.col("amount") >= F.col("_cutoff"))
-    off_peak = outlier & bands["is_off_peak_tx"]
+    high_value = priority_high_value(outlier, "amount", "_cutoff")
+    off_peak = priority_off_peak(outlier, bands["is_off_peak_tx"])
     scored = joined.withColumns(
         {
-            "velocity_flag": flag(F.col("time_since_prev_tx") <= settings.velocity_max_seconds),
+            "velocity_flag": velocity_flag("time_since_prev_tx", settings.velocity_max_seconds),
             "transaction_amount": F.col("amount"),
             "is_amount_outlier_3sigma": outlier,
-            "amount_risk_category": risk_category(z, settings),
+            "amount_risk_category": risk_category("amount_z_score", settings),
             "is_priority_high_value": high_value,
             "is_priority_off_peak": off_peak,
-            "is_priority_review": high_value | off_peak,
+            "is_priority_review": priority_review(high_value, off_peak),
             **bands,
         }
     )

@@ -214,3 +214,15 @@ def test_scored_upsert_is_idempotent(spark, data_dir):
     assert upsert_scored(path, arrivals, 50.0, 40.0) == 0
     twice = sorted(tuple(r) for r in spark.read.parquet(path).select("transaction_id", "is_priority_review").collect())
     assert once == twice
+
+
+def test_flag_functions_never_return_null(spark):
+    from cardrisk.functions import amount_outlier, risk_category, velocity_flag
+
+    df = spark.createDataFrame([(None, None), (3.0, 1), (-3.0, 2), (2.0, 0), (1.0, None)], "z double, gap long")
+    rows = df.select(
+        amount_outlier("z").alias("o"), velocity_flag("gap").alias("v"), risk_category("z").alias("t")
+    ).collect()
+    assert [r["o"] for r in rows] == [False, True, True, False, False]
+    assert [r["v"] for r in rows] == [False, True, False, True, False]
+    assert [r["t"] for r in rows] == ["Normal", "Critical", "Critical", "High", "Medium"]
