@@ -252,33 +252,37 @@ def append_feed_and_refresh(
     return build_layers(stored, target, settings)
 
 
-def land_and_profile(spark: SparkSession, source: str, landing: str, label: str = "Class") -> DataFrame:
-    """Copy the source file(s) into ``landing``, read the copy back by header and profile it.
+def dataset_profile(rows: DataFrame, column_count: int, size_bytes: int, label: str = "Class") -> DataFrame:
+    """One row: data rows, columns, size in MiB and the label percentage over non-NULL labels.
 
-    One row: data rows, header columns, landed MiB and the label percentage
-    (NULL, with a warning, when there is no label column).
+    The percentage is NULL, with a warning, when there is no label column.
     """
-    landed = land_files(spark, source, landing)
-    size = landed.agg(F.sum("size_bytes")).collect()[0][0] or 0
-    columns = header_columns(spark, landing)
-    text = read_headed_csv(spark, landing)
-    if label in columns:
-        typed = csv_scan(spark, landing) if all(c in columns for c in RAW_COLUMNS) else text.select(
-            F.col(label).try_cast("double").alias(label)
-        )
+    if label in rows.columns:
         pct = F.avg(F.col(label).cast("double")) * 100.0
     else:
-        warnings.warn(f"no {label} column in {source}; fraud percentage is NULL", stacklevel=2)
-        typed = text
+        warnings.warn(f"no {label} column; fraud percentage is NULL", stacklevel=2)
         pct = F.lit(None).cast("double")
-    return typed.agg(F.count(F.lit(1)).alias("row_count"), pct.alias("fraud_pct")).select(
+    return rows.agg(F.count(F.lit(1)).alias("row_count"), pct.alias("fraud_pct")).select(
         F.col("row_count").cast("long"),
-        F.lit(len(columns)).cast("long").alias("column_count"),
-        (F.lit(float(size)) / 1048576.0).alias("size_mib"),
+        F.lit(column_count).cast("long").alias("column_count"),
+        (F.lit(float(size_bytes)) / 1048576.0).alias("size_mib"),
         "fraud_pct",
     )
 
 
+def land_and_profile(spark: SparkSession, source: str, landing: str, label: str = "Class") -> DataFrame:
+    """Copy the source file(s) into ``landing``, read the copy back by header and profile it."""
+    landed = land_files(spark, source, landing)
+    size = landed.agg(F.sum("size_bytes")).collect()[0][0] or 0
+    columns = header_columns(spark, landing)
+    if all(c in columns for c in RAW_COLUMNS):
+        rows = csv_scan(spark, landing)
+    else:
+        text = read_headed_csv(spark, landing)
+        rows = text.select(typed_field(F.col(label), "long").alias(label)) if label in columns else text
+    return dataset_profile(rows, len(columns), size, label)
+
+
 def raw_file_checks(spark: SparkSession, path: str, settings: RiskSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The four raw-file checks: exists, required columns, label rate, no missing values.
 
