@@ -27,6 +27,13 @@ class Check:
     check: str  # not_null, accepted_values or unique
     column: str
     values: tuple = ()
+    # The column of the checked frame holding the values, when it is not
+    # ``column`` itself (the reported name).
+    source: str | None = None
+
+    @property
+    def reads(self) -> str:
+        return self.source or self.column
 
 
 def is_missing(df: DataFrame, column: str) -> Column:
@@ -110,9 +117,9 @@ def failure_counts(df: DataFrame, checks: list[Check]) -> dict[str, Column]:
     exprs = {}
     for i, ck in enumerate(checks):
         if ck.check == "not_null":
-            exprs[f"c{i}"] = F.count_if(is_missing(df, ck.column))
+            exprs[f"c{i}"] = F.count_if(is_missing(df, ck.reads))
         elif ck.check == "accepted_values":
-            exprs[f"c{i}"] = F.count_if(not_accepted(ck.column, ck.values))
+            exprs[f"c{i}"] = F.count_if(not_accepted(ck.reads, ck.values))
     return exprs
 
 
@@ -133,7 +140,7 @@ def quality_report(df: DataFrame, checks: list[Check]) -> DataFrame:
         parts.append(counts.selectExpr(f"stack({len(exprs)}, {stack}) AS (idx, failures)"))
     for i, ck in enumerate(checks):
         if ck.check == "unique":
-            parts.append(unique_failures(df, ck.column).select(F.lit(i).alias("idx"), "failures"))
+            parts.append(unique_failures(df, ck.reads).select(F.lit(i).alias("idx"), "failures"))
     meta = spark.createDataFrame(
         [(i, ck.relation, ck.check, ck.column) for i, ck in enumerate(checks)],
         "idx int, relation string, check string, column_name string",
@@ -159,6 +166,17 @@ def source_quality(raw: DataFrame) -> DataFrame:
     return quality_report(raw, RAW_CHECKS)
 
 
+def raw_and_staging_quality(raw: DataFrame, staged_columns: dict) -> DataFrame:
+    """The raw and the staged tests in one scan of the raw rows.
+
+    ``staged_columns`` maps each staged column name to its expression over a
+    raw row; the staged checks read those expressions under private names.
+    """
+    frame = raw.select("*", *[e.alias(f"_staged_{name}") for name, e in staged_columns.items()])
+    staged = [Check(c.relation, c.check, c.column, c.values, f"_staged_{c.column}") for c in STAGED_CHECKS]
+    return quality_report(frame, RAW_CHECKS + staged)
+
+
 def staging_quality(staged: DataFrame) -> DataFrame:
     """The four declared tests on staged transactions (keys may repeat here)."""
     return quality_report(staged, STAGED_CHECKS)

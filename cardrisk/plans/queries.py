@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.functions.columns import flag, off_peak_flags, risk_category
+from cardrisk.functions.columns import clean_double, flag, off_peak_flags, risk_category
 from cardrisk.operators import analytics, feed as feed_ops, quality, reconcile
 from cardrisk.operators.features import (
     amount_statistics as amount_stats,
@@ -24,7 +24,7 @@ from cardrisk.operators.features import (
 from cardrisk.operators.merge import create_table, merge_into
 from cardrisk.operators.upsert import upsert_scored
 from cardrisk.operators.scoring import high_value_cutoffs as cutoffs_op, with_day_rank
-from cardrisk.operators.staging import conform_raw, stage_transactions
+from cardrisk.operators.staging import conform_raw, stage_transactions, transaction_key
 from cardrisk.operators.summaries import daily_summary as daily_op, hourly_summary as hourly_op
 from cardrisk.plans import jobs
 from cardrisk.schema import FACT_COLUMNS, RAW_COLUMNS, V_COLUMNS
@@ -238,9 +238,13 @@ def rollup_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
 def data_tests_report(spark: SparkSession, folder: str) -> DataFrame:
     """All 24 data tests over the stored tables, without gating."""
     fact = _stored_fact(spark, folder)
+    staged_columns = {
+        "transaction_id": transaction_key(),
+        "amount": clean_double("Amount"),
+        "is_fraud": F.col("Class"),
+    }
     parts = [
-        quality.source_quality(_raw(spark, folder)),
-        quality.staging_quality(_staged(spark, folder)),
+        quality.raw_and_staging_quality(_raw(spark, folder), staged_columns),
         quality.fact_quality(fact),
     ]
     for relation, rec in [
