@@ -72,8 +72,13 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
 
 
 def check_expression(df: DataFrame, predicate: str) -> DataFrame:
-    """Rows for which a SQL predicate is false; NULL is not a violation."""
-    return df.where(~F.coalesce(F.expr(predicate), F.lit(True)))
+    """Rows for which a SQL predicate is false; NULL is not a violation.
+
+    ``NOT predicate`` is NULL where the predicate is, and a filter drops NULL,
+    so the plain negation has exactly that meaning and still lets Catalyst
+    push the filter into the scan.
+    """
+    return df.where(~F.expr(predicate))
 
 
 RAW_CHECKS = [

@@ -226,3 +226,23 @@ def test_flag_functions_never_return_null(spark):
     assert [r["o"] for r in rows] == [False, True, True, False, False]
     assert [r["v"] for r in rows] == [False, True, False, True, False]
     assert [r["t"] for r in rows] == ["Normal", "Critical", "Critical", "High", "Medium"]
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_fact_reports_push_filters_and_prune_columns(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    neg = _plan(Q.negative_amount_check(spark, folder))
+    assert "PushedFilters: [IsNotNull(transaction_amount), LessThan(transaction_amount,0.0)]" in neg
+    assert "ReadSchema: struct<transaction_id:string,transaction_date:date,transaction_amount:double>" in neg
+    day = _plan(Q.fact_for_date(spark, folder))
+    assert "EqualTo(transaction_date," in day
+    recon = _plan(Q.reconcile_daily_counts(spark, folder))
+    assert "ReadSchema: struct<transaction_date:date,is_priority_review:boolean>" in recon
+
+
+def test_summary_aggregates_partially_before_the_shuffle(spark, data_dir):
+    plan = _plan(Q.daily_summary_from_stored_fact(spark, f"{data_dir}/sf0.001"))
+    assert "partial_count" in plan and "Exchange hashpartitioning(transaction_date" in plan
