@@ -417,3 +417,8 @@ def incremental_scored_upsert(spark: SparkSession, folder: str) -> DataFrame:
     ).collect()[0]
     upsert_scored(path, feed_ops.first_arrivals(_feed(spark, folder)), stats["m"], stats["s"])
     return spark.read.parquet(path).select(*FACT_COLUMNS)
+
+
+def amount_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date: amount mean and deviation against the global statistics the z-score uses."""
+    return analytics.amount_drift_by_day(_staged(spark, folder))
