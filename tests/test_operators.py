@@ -246,3 +246,23 @@ def test_stored_fact_reports_push_filters_and_prune_columns(spark, data_dir):
 def test_summary_aggregates_partially_before_the_shuffle(spark, data_dir):
     plan = _plan(Q.daily_summary_from_stored_fact(spark, f"{data_dir}/sf0.001"))
     assert "partial_count" in plan and "Exchange hashpartitioning(transaction_date" in plan
+
+
+def test_failed_load_keeps_the_old_table(spark):
+    target = tempfile.mkdtemp(prefix="load-")
+    good = tempfile.mkdtemp(prefix="good-csv-") + "/raw"
+    worked_raw(spark).write.option("header", True).csv(good)
+    report = jobs.load_raw_table(spark, good, target).collect()[0]
+    assert report["table_name"] == "raw_transactions" and report["row_count"] == 16
+    bad = tempfile.mkdtemp(prefix="bad-csv-")
+    # A made-up malformed file: the second data line has too many fields.
+    with open(f"{bad}/part.csv", "w") as fh:
+        fh.write(",".join(RAW_COLUMNS) + "\n")
+        fh.write(",".join(["1"] * 31) + "\n")
+        fh.write(",".join(["1"] * 40) + "\n")
+    with pytest.raises(Exception):
+        jobs.load_raw_table(spark, bad, target)
+    assert spark.read.parquet(f"{target}/raw_transactions").count() == 16
+    with pytest.raises(Exception):
+        jobs.load_raw_table(spark, "/nonexistent/cardrisk/input.csv", target)
+    assert spark.read.parquet(f"{target}/raw_transactions").count() == 16
