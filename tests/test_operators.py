@@ -266,3 +266,12 @@ def test_failed_load_keeps_the_old_table(spark):
     with pytest.raises(Exception):
         jobs.load_raw_table(spark, "/nonexistent/cardrisk/input.csv", target)
     assert spark.read.parquet(f"{target}/raw_transactions").count() == 16
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sketch_narrowed_cutoffs_match_the_full_rank_choice(spark, data_dir, scale):
+    fact = Q.scored_transactions(spark, f"{data_dir}/{scale}")
+    narrowed = [tuple(r) for r in analytics.approx_high_value_cutoffs(fact, min_sketch_rows=10).collect()]
+    full = [tuple(r) for r in analytics.exact_high_value_cutoffs(fact).collect()]
+    ok, msg = rows_equal(narrowed, full, rel=0.0, abs_tol=0.0)
+    assert ok, msg
