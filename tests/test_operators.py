@@ -23,6 +23,7 @@ from tests.fixtures import raw_row, worked_raw
 
 def test_key_identity_rules(spark):
     nan = float("nan")
+    # Made-up rows for the test, each differing from the first in one way.
     rows = [
         raw_row(1.0, 5.0, 0),
         raw_row(1.0, 5.0, 1),  # differs only in the label
@@ -39,6 +40,7 @@ def test_key_identity_rules(spark):
 
 
 def test_gated_build_stops_at_a_failed_raw_test(spark):
+    # A made-up row with a label outside 0 and 1.
     bad = worked_raw(spark).unionByName(spark.createDataFrame([raw_row(5.0, 1.0, 2)], RAW_SCHEMA))
     target = tempfile.mkdtemp(prefix="gated-")
     report = jobs.gated_build(bad, target).collect()
@@ -219,6 +221,7 @@ def test_scored_upsert_is_idempotent(spark, data_dir):
 def test_flag_functions_never_return_null(spark):
     from cardrisk.functions import amount_outlier, risk_category, velocity_flag
 
+    # Made-up scores and gaps, including NULLs and exact thresholds.
     df = spark.createDataFrame([(None, None), (3.0, 1), (-3.0, 2), (2.0, 0), (1.0, None)], "z double, gap long")
     rows = df.select(
         amount_outlier("z").alias("o"), velocity_flag("gap").alias("v"), risk_category("z").alias("t")

@@ -77,7 +77,8 @@ def test_daily_and_hourly_summary(spark):
 
 
 def test_exact_money_rounding(spark):
-    # Amounts 1.00 and 1.01 in one hour: the mean 1.005 rounds half away from zero.
+    # Two made-up transactions, amounts 1.00 and 1.01 in one hour: the mean
+    # 1.005 rounds half away from zero.
     raw = spark.createDataFrame(
         [(100.0, *[0.0] * 28, 1.0, 0), (200.0, *[0.0] * 28, 1.01, 0)],
         worked_raw(spark).schema,
