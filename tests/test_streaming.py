@@ -70,3 +70,19 @@ def test_alerts_are_off_peak_three_sigma(spark, data_dir):
         assert abs(r["amount_z_score"]) >= 3 and r["amount_risk_category"] == "Critical"
         assert r["transaction_timestamp"].hour >= 18 or r["transaction_timestamp"].hour <= 5
     assert len({r["first_feed_seq"] for r in rows}) == len(rows)
+
+
+def test_streaming_scored_fact_holds_raw_and_new_transactions(spark, data_dir):
+    from cardrisk.streaming.queries import streaming_scored_fact
+
+    folder = f"{data_dir}/sf0.001"
+    fact = streaming_scored_fact(spark, folder).collect()
+    ids = [r["transaction_id"] for r in fact]
+    assert len(ids) == len(set(ids))
+    raw_ids = {r[0] for r in Q.scored_transactions(spark, folder).select("transaction_id").collect()}
+    feed_ids = {r[0] for r in first_arrivals(Q._feed(spark, folder)).select("transaction_id").collect()}
+    assert set(ids) == raw_ids | feed_ids
+    flags = ["velocity_flag", "is_amount_outlier_3sigma", "is_priority_high_value", "is_priority_off_peak",
+             "is_priority_review", "is_evening_tx", "is_late_night_tx", "is_off_peak_tx"]
+    assert all(r[f] is not None for r in fact for f in flags)
+    assert all(r["is_priority_review"] == (r["is_priority_high_value"] or r["is_priority_off_peak"]) for r in fact)
