@@ -278,3 +278,20 @@ def test_sketch_narrowed_cutoffs_match_the_full_rank_choice(spark, data_dir, sca
     full = [tuple(r) for r in analytics.exact_high_value_cutoffs(fact).collect()]
     ok, msg = rows_equal(narrowed, full, rel=0.0, abs_tol=0.0)
     assert ok, msg
+
+
+def test_fact_gaps_agree_with_gaps_per_second(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    fact = Q.scored_transactions(spark, folder).collect()
+    per_second = {r["transaction_timestamp"]: r for r in Q.gaps_per_second(spark, folder).collect()}
+    seen = {}
+    for r in fact:
+        seen.setdefault(r["transaction_timestamp"], []).append(r)
+    assert set(seen) == set(per_second)
+    for ts, rows in seen.items():
+        expected = per_second[ts]
+        assert len(rows) == expected["transactions"]
+        gaps = sorted(r["time_since_prev_tx"] for r in rows)
+        if ts is not None:
+            assert gaps[-1] == expected["gap_seconds"] and all(g == 0 for g in gaps[:-1])
+        assert sum(r["velocity_flag"] for r in rows) == expected["velocity_rows"]
