@@ -9,7 +9,8 @@ shuffle several times the corpus, so a count-min sketch goes first:
    least as often as the window.
 2. Tasks count these runs in sketches, which are merged cell by cell.  A merged
    cell never counts too little.
-3. Only windows whose run may repeat are grouped exactly, by 128-bit hashes.
+3. Only windows whose run may repeat are grouped exactly, by 128-bit hashes:
+   first within each task, then the first of each task among all tasks.
 
 A sketch that is small for its corpus lets more windows through to the exact
 grouping.  It never loses one.
@@ -23,8 +24,9 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.llm.text import WordIds, first_positions, run_hashes, text_slices, word_ids
@@ -33,6 +35,7 @@ BLOCK = 1 << 16
 MIN_WIDTH, MAX_WIDTH = 1 << 20, 1 << 29
 BYTES_PER_CELL = 6
 FLUSH_RUNS = 4_000_000
+FLUSH_WINDOWS = 2_000_000
 
 
 def _sliding(values: np.ndarray, length: int, pick: Callable) -> np.ndarray:
@@ -158,36 +161,48 @@ def _may_repeat(runs: np.ndarray, width: int, bits: np.ndarray) -> np.ndarray:
 
 def _candidates(window: int, width: int, sketch: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordIds()
+        ids, held, docs, size, rows = WordIds(), [], [], 0, 0
         for batch in batches:
             for first, texts in text_slices(batch.column(0)):
                 runs, inside, counts = _windows(texts, ids, window)
                 starts = np.flatnonzero(inside)
-                if not len(starts):
-                    continue
-                starts = starts[_may_repeat(_smallest_runs(runs, inside, window)[starts], width, sketch.value)]
-                head, tail = runs[starts], runs[starts + window - _half(window)]
-                begins = first_positions(counts)
-                owner = np.searchsorted(begins, starts, "right") - 1
-                # A stable order puts equal windows of one document together, the earliest first.
-                order = np.lexsort((tail, head, owner))
-                same = [np.diff(x[order].view(np.int64)) == 0 for x in (owner, head, tail)]
-                again = np.zeros(len(starts), bool)
-                again[order[1:]] = same[0] & same[1] & same[2]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(head.view(np.int64)),
-                        pa.array(tail.view(np.int64)),
-                        batch.column(1).take(pa.array(first + owner)),
-                        pa.array((starts - begins[owner]).astype(np.int32)),
-                        pa.array(again),
-                    ],
-                    ["head", "tail", "doc", "start", "again"],
-                )
+                if len(starts):
+                    starts = starts[_may_repeat(_smallest_runs(runs, inside, window)[starts], width, sketch.value)]
+                    begins = first_positions(counts)
+                    owner = np.searchsorted(begins, starts, "right") - 1
+                    held.append((runs[starts], runs[starts + window - _half(window)], rows + owner, starts - begins[owner]))
+                    size += len(starts)
+                docs.append(batch.column(1).slice(first, len(texts)))
+                rows += len(texts)
+                if size >= FLUSH_WINDOWS:
+                    yield _first_of_each(held, docs)
+                    held, docs, size, rows = [], [], 0, 0
+        if size:
+            yield _first_of_each(held, docs)
 
     return search
 
 
+def _first_of_each(held: list[tuple[np.ndarray, ...]], docs: list[pa.Array]) -> pa.RecordBatch:
+    """Windows marked ``again`` where an equal one starts earlier among these rows.
+
+    Only the others have to meet the windows of other tasks, so that even the
+    commonest passage sends a window or two from each task.
+    """
+    head, tail, row, start = (np.concatenate(parts) for parts in zip(*held))
+    ids = pa.concat_arrays(docs)
+    rank = pc.rank(ids, tiebreaker="dense").to_numpy()[row].astype(np.int64)
+    order = np.lexsort((row, rank, tail, head))
+    head, tail, row, start, rank = (values[order] for values in (head, tail, row, start, rank))
+    new = np.concatenate(([True], (np.diff(head) != 0) | (np.diff(tail) != 0)))
+    earliest = rank[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+    again = (rank > earliest) | ~new & (np.diff(row, prepend=-1) == 0)
+    # What is settled needs no partner: any even distribution will do.
+    head, tail = np.where(again, start, head.view(np.int64)), np.where(again, row, tail.view(np.int64))
+    columns = [pa.array(head), pa.array(tail), ids.take(pa.array(row)), pa.array(start.astype(np.int32)), pa.array(again)]
+    return pa.RecordBatch.from_arrays(columns, ["head", "tail", "doc", "start", "again"])
+
+
 def _without_windows(window: int) -> Callable:
     @F.arrow_udf("n_words long, n_removed long, text string")
     def rest(texts: pa.Array, starts: pa.Array) -> pa.Array:
@@ -232,15 +247,9 @@ def drop_repeated_passages(
     windows = source.where(F.col("doc").isNotNull()).mapInArrow(
         _candidates(window, width, sketch), f"head long, tail long, doc {kind}, start int, again boolean"
     )
-    first = (
-        windows.where(~F.col("again"))
-        .groupBy("head", "tail")
-        .agg(F.count(F.lit(1)).alias("documents"), F.min("doc").alias("first"))
-        .where(F.col("documents") > 1)
-        .drop("documents")
-    )
+    first = F.min("doc").over(Window.partitionBy("head", "tail", "again"))
     repeated = (
-        windows.join(first, ["head", "tail"], "left")
+        windows.withColumn("first", first)
         .where(F.col("again") | (F.col("doc") > F.col("first")))
         .groupBy("doc")
         .agg(F.collect_set("start").alias("starts"))
