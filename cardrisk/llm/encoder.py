@@ -10,7 +10,7 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 PUNCTUATION = ".,;:!?"
 
 

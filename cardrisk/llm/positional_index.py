@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cardrisk.llm.text import WordIds, first_positions, text_slices, word_ids
 from cardrisk.session import materialize
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 MAX_BENCHMARK_WORDS = 20_000_000
 PROXIMITY_TERMS = 3
 

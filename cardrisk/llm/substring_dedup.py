@@ -34,8 +34,8 @@ from cardrisk.llm.text import WordIds, first_positions, run_hashes, text_slices,
 BLOCK = 1 << 16
 MIN_WIDTH, MAX_WIDTH = 1 << 20, 1 << 29
 BYTES_PER_CELL = 6
-FLUSH_RUNS = 4_000_000
-FLUSH_WINDOWS = 2_000_000
+FLUSH_RUNS = 2_000_000
+FLUSH_WINDOWS = 1_000_000
 
 
 def _sliding(values: np.ndarray, length: int, pick: Callable) -> np.ndarray:

@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-SLICE_BYTES = 4 << 20
-CACHED_WORDS = 1_000_000
+SLICE_BYTES = 2 << 20
+CACHED_WORDS = 300_000
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)

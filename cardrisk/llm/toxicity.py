@@ -116,7 +116,7 @@ class _Lexicon(dict):
         self.listed = {word: symbol for symbol, words in WORDS.items() for word in words.split()}
 
     def __missing__(self, token: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 300_000:
             self.clear()
         word = token.strip(EDGES)
         weight = max([self.insults.get(word, 0.0), *(self.insults.get(word[:n] + "*", 0.0) for n in STEMS if len(word) >= n)])
