@@ -184,9 +184,9 @@ def _candidates(window: int, width: int, sketch: Broadcast) -> Callable[[Iterato
 
 
 def _first_of_each(held: list[tuple[np.ndarray, ...]], docs: list[pa.Array]) -> pa.RecordBatch:
-    """Windows marked ``again`` where an equal one starts earlier among these rows.
+    """Windows without an equal one that starts earlier among these rows, and runs of ``settled`` ones with it.
 
-    Only the others have to meet the windows of other tasks, so that even the
+    Only the first have to meet the windows of other tasks, so that even the
     commonest passage sends a window or two from each task.
     """
     head, tail, row, start = (np.concatenate(parts) for parts in zip(*held))
@@ -197,10 +197,20 @@ def _first_of_each(held: list[tuple[np.ndarray, ...]], docs: list[pa.Array]) ->
     new = np.concatenate(([True], (np.diff(head) != 0) | (np.diff(tail) != 0)))
     earliest = rank[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
     again = (rank > earliest) | ~new & (np.diff(row, prepend=-1) == 0)
-    # What is settled needs no partner: any even distribution will do.
-    head, tail = np.where(again, start, head.view(np.int64)), np.where(again, row, tail.view(np.int64))
-    columns = [pa.array(head), pa.array(tail), ids.take(pa.array(row)), pa.array(start.astype(np.int32)), pa.array(again)]
-    return pa.RecordBatch.from_arrays(columns, ["head", "tail", "doc", "start", "again"])
+    settled = np.flatnonzero(again)
+    settled = settled[np.lexsort((start[settled], row[settled]))]
+    begins = np.flatnonzero((np.diff(start[settled], prepend=-2) != 1) | (np.diff(row[settled], prepend=-1) != 0))
+    lengths, settled, others = np.diff(begins, append=len(settled)), settled[begins], np.flatnonzero(~again)
+    # Settled runs need no partner: any even distribution will do.
+    chosen = np.concatenate((settled, others))
+    columns = [
+        pa.array(np.concatenate((start[settled], head[others].view(np.int64)))),
+        pa.array(np.concatenate((row[settled], tail[others].view(np.int64)))),
+        ids.take(pa.array(row[chosen])),
+        pa.array(start[chosen].astype(np.int32)),
+        pa.array(np.concatenate((lengths, np.zeros(len(others)))).astype(np.int32)),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["head", "tail", "doc", "start", "settled"])
 
 
 def _without_windows(window: int) -> Callable:
@@ -211,11 +221,11 @@ def _without_windows(window: int) -> Callable:
             words = (text.as_py() or b"").split()
             totals.append(len(words))
             if repeated.is_valid:
-                begins = repeated.values.to_numpy()
-                change = np.zeros(len(words) + 1, np.int8)
-                change[begins] += 1
-                change[begins + window] -= 1
-                words = list(compress(words, np.cumsum(change[:-1], dtype=np.int32) == 0))
+                begins, settled = (values.to_numpy() for values in repeated.values.flatten())
+                change = np.zeros(len(words) + 1, np.int32)
+                np.add.at(change, begins, 1)
+                np.add.at(change, begins + np.maximum(settled, 1) + window - 1, -1)
+                words = list(compress(words, np.cumsum(change[:-1]) == 0))
             removed.append(totals[-1] - len(words))
             kept.append(b" ".join(words).decode())
         return pa.StructArray.from_arrays(
@@ -245,14 +255,14 @@ def drop_repeated_passages(
     sketch, width = repeated_run_sketch(source, window)
     kind = source.schema["doc"].dataType.simpleString()
     windows = source.where(F.col("doc").isNotNull()).mapInArrow(
-        _candidates(window, width, sketch), f"head long, tail long, doc {kind}, start int, again boolean"
+        _candidates(window, width, sketch), f"head long, tail long, doc {kind}, start int, settled int"
     )
-    first = F.min("doc").over(Window.partitionBy("head", "tail", "again"))
+    first = F.min("doc").over(Window.partitionBy("head", "tail", F.col("settled") > 0))
     repeated = (
         windows.withColumn("first", first)
-        .where(F.col("again") | (F.col("doc") > F.col("first")))
+        .where((F.col("settled") > 0) | (F.col("doc") > F.col("first")))
         .groupBy("doc")
-        .agg(F.collect_set("start").alias("starts"))
+        .agg(F.collect_list(F.struct("start", "settled")).alias("starts"))
     )
     return (
         source.join(repeated, "doc", "left")
