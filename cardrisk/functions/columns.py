@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from cardrisk.settings import DEFAULT_SETTINGS, RiskSettings
 
-# Elapsed seconds beyond this magnitude (about 3,000 years) give no timestamp.
-_MAX_ABS_SECONDS = 1e11
+# Microseconds in 64 bits, Spark's timestamps, reach this many seconds (about 290,000 years).
+_MAX_ABS_SECONDS = 9.2e12
 
 
 def _col(c: Column | str) -> Column:
@@ -51,7 +51,7 @@ def record_key_sql(fields: dict[str, str]) -> str:
 def anchor_timestamp(seconds: Column | str, anchor: str = DEFAULT_SETTINGS.anchor) -> Column:
     """Zone-less timestamp of ``anchor`` plus the seconds rounded half away from zero.
 
-    NULL when the seconds are NULL, NaN or too large to be a point in time.
+    NULL when the seconds are NULL, NaN or beyond what a timestamp can hold.
     """
     s = _col(seconds)
     whole = F.round(s).try_cast("long")

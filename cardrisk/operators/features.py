@@ -14,7 +14,6 @@ no step sends all rows to one task:
 
 from __future__ import annotations
 
-import datetime
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -123,30 +122,34 @@ class Bounds:
 
     mean: float | None
     stddev: float | None
-    first: datetime.datetime | None
-    last: datetime.datetime | None
+    first: int | None
+    last: int | None
     rows: int = 0
 
     def seconds(self) -> int:
         """At most this many distinct event seconds (0 when no timestamp)."""
         if self.first is None or self.last is None:
             return 0
-        return int((self.last - self.first).total_seconds()) + 1
+        return self.last - self.first + 1
 
     def days(self) -> int:
         """At most this many distinct dates, the NULL date included."""
         if self.first is None or self.last is None:
             return 1
-        return (self.last.date() - self.first.date()).days + 2
+        return self.last // 86_400 - self.first // 86_400 + 2
 
 
 def bounds_aggregates(amount: F.Column, ts: F.Column) -> list[F.Column]:
-    """Aggregate columns of :class:`Bounds` over staged amounts and event times."""
+    """Aggregate columns of :class:`Bounds` over staged amounts and event times.
+
+    The span is collected as whole seconds, which hold times beyond Python's last year.
+    """
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     return [
         F.avg(amount).alias("_b_mean"),
         F.stddev_samp(amount).alias("_b_std"),
-        F.min(ts).alias("_b_first"),
-        F.max(ts).alias("_b_last"),
+        F.timestamp_diff("SECOND", epoch, F.min(ts)).alias("_b_first"),
+        F.timestamp_diff("SECOND", epoch, F.max(ts)).alias("_b_last"),
         F.count(F.lit(1)).alias("_b_rows"),
     ]
 

@@ -46,6 +46,7 @@ def create_table(rows: DataFrame, path: str) -> None:
         out = out.withColumn("from_batch", F.lit(False))
     (
         out.withColumn(PARTITION, F.to_date("transaction_timestamp"))
+        .repartitionByRange(PARTITION, "transaction_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(PARTITION)
@@ -70,7 +71,8 @@ def merge_into(path: str, batch: DataFrame) -> DataFrame:
     merged = merge_rows(current, b).withColumn(PARTITION, F.to_date("transaction_timestamp"))
     merged = materialize(merged, "merge_rows")
     (
-        merged.write.mode("overwrite")
+        merged.repartitionByRange(PARTITION, "transaction_id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(path)

@@ -17,6 +17,7 @@ from cardrisk.operators.features import busy_seconds, deduplicate, second_gaps,
 from cardrisk.operators.scoring import score_transactions
 from cardrisk.schema import FACT_COLUMNS, STAGED_COLUMNS, V_COLUMNS
 from cardrisk.session import bounded_lookup, materialize
+from cardrisk.sources.tables import FACT_CLUSTER
 from cardrisk.settings import DEFAULT_SETTINGS, RiskSettings
 
 PARTITION = "transaction_date"
@@ -78,8 +79,10 @@ def upsert_scored(
         if later:
             affected.add(later[0])
     affected = sorted(affected, key=lambda x: (x is None, x))
-    first = min((d for d in affected if d is not None), default=None)
-    carry = [r[1] for r in day_last if r[0] is not None and first is not None and r[0] < first and r[1] is not None]
+    # Each affected date continues from the last second of the date before it.
+    last_second = {r[0]: r[1] for r in day_last}
+    before = {max((x for x in days if x < d), default=None) for d in affected if d is not None}
+    carry = [last_second[d] for d in sorted(before - {None, *affected}) if last_second[d] is not None]
 
     old_rows = stored.where(_in_dates(affected)).select(
         "transaction_id",
@@ -97,7 +100,7 @@ def upsert_scored(
     spine = rows.select("transaction_timestamp", "transaction_id")
     if carry:
         spine = spine.unionByName(
-            spark.createDataFrame([(max(carry), None)], "transaction_timestamp timestamp_ntz, transaction_id string")
+            spark.createDataFrame([(second, None) for second in carry], "transaction_timestamp timestamp_ntz, transaction_id string")
         )
     gaps, _ = bounded_lookup(
         second_gaps(busy_seconds(spine)).select("transaction_timestamp", "first_id", "gap_seconds"),
@@ -108,6 +111,8 @@ def upsert_scored(
     scored = materialize(scored, "upsert_scored")
     (
         scored.select(*FACT_COLUMNS)
+        .repartitionByRange(PARTITION, *FACT_CLUSTER, "transaction_id")
+        .sortWithinPartitions(PARTITION, *FACT_CLUSTER)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)

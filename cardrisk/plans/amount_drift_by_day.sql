@@ -1,6 +1,6 @@
 -- Per date: amount count, mean and deviation against the global statistics (all rows, repeats included).
 WITH s AS (
-    SELECT CASE WHEN abs("Time") <= 1e11
+    SELECT CASE WHEN abs("Time") <= 9.2e12
                 THEN CAST(TIMESTAMP '2013-09-01 00:00:00' + to_seconds(CAST(round("Time") AS BIGINT)) AS DATE) END
                AS transaction_date,
            CASE WHEN isnan("Amount") THEN NULL ELSE "Amount" END AS amount

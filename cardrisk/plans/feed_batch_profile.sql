@@ -6,7 +6,7 @@ WITH rec AS (
 ), flagged AS (
     SELECT *,
            (t IS NULL OR a IS NULL OR isnan(a) OR c IS NULL OR c NOT IN (0, 1)) AS invalid,
-           CASE WHEN abs(t) <= 1e11 THEN
+           CASE WHEN abs(t) <= 9.2e12 THEN
                 epoch_us(arrived_at) / 1e6
                 - epoch_us(TIMESTAMP '2013-09-01 00:00:00' + to_seconds(CAST(round(t) AS BIGINT))) / 1e6
            END AS lateness

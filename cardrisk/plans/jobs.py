@@ -34,6 +34,7 @@ from cardrisk.settings import DEFAULT_SETTINGS, RiskSettings
 from cardrisk.sources import fs
 from cardrisk.sources.csv import csv_scan, header_columns, read_headed_csv, typed_field
 from cardrisk.sources.landing import land_files
+from cardrisk.session import materialize
 from cardrisk.sources.tables import load_overwrite, partitioned_sink, read_fact, table_sink
 
 RAW_TABLE = "raw_transactions"
@@ -243,12 +244,13 @@ def append_feed_and_refresh(
 ) -> Layers:
     """Append valid feed records to the raw table and rebuild every layer from it.
 
-    The extended raw table is written first (a rerun rewrites it whole), so
-    the rebuild equals a full build over the combined rows.
+    The combined rows are stored in full under the checkpoint folder before the
+    raw table is replaced, so ``raw`` may be that very table.  The rebuild equals
+    a full build over the combined rows.
     """
     paths = table_paths(target)
     extended = conform_raw(raw).unionByName(conform_raw(valid_feed_rows(feed)))
-    stored = table_sink(extended, paths[RAW_TABLE])
+    stored = table_sink(materialize(extended, "raw-with-feed"), paths[RAW_TABLE])
     return build_layers(stored, target, settings)
 
 

@@ -14,7 +14,7 @@ distinct_tx AS (
 ),
 timed AS (
     SELECT *,
-           CASE WHEN abs("Time") <= 1e11
+           CASE WHEN abs("Time") <= 9.2e12
                 THEN TIMESTAMP '2013-09-01 00:00:00' + to_seconds(CAST(round("Time") AS BIGINT)) END AS ts
     FROM distinct_tx
 ),

@@ -28,13 +28,18 @@ def read_headed_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def typed_field(c: Column, kind: str) -> Column:
-    """A text field as a double (or, for kind 'long', a whole number); missing tokens are NULL."""
+    """A text field as a double (or, for kind 'long', a whole number); missing tokens are NULL.
+
+    Any other text that is not such a number fails the job that reads it.
+    """
     text = F.trim(c)
     value = F.when(text.isin(MISSING_TOKENS), F.lit(None)).otherwise(text)
-    as_double = value.try_cast("double")
+    unreadable = F.raise_error(F.concat(F.lit("not a number in the file: "), text)).cast("double")
+    as_double = F.coalesce(value.try_cast("double"), F.when(value.isNotNull(), unreadable))
     as_double = F.nanvl(as_double, F.lit(None).cast("double"))
     if kind == "long":
-        return F.when(as_double == F.floor(as_double), as_double.try_cast("long"))
+        whole = F.when(as_double == F.floor(as_double), as_double.try_cast("long"))
+        return F.coalesce(whole, F.when(as_double.isNotNull(), unreadable.cast("long")))
     return as_double
 
 

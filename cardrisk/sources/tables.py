@@ -45,15 +45,15 @@ def load_overwrite(df: DataFrame, path: str, table_name: str = "raw_transactions
 def partitioned_sink(fact: DataFrame, path: str, observation: Observation | None = None, metrics=None) -> DataFrame:
     """Write the fact partitioned by date, rows ordered by label then risk tier within each date.
 
-    The scoring plan has no shuffle (a scan and broadcast joins), so each
-    task writes its own rows, sorted by date, label and tier, into one file
-    per date it holds: no exchange and no sampling pass, and a very large day
-    is spread over as many tasks as its input splits.  Every partition is
+    Rows are distributed by ranges of date, label, tier and key, so a usual day
+    is one or two files, a very large day is split, and the files of a day don't
+    overlap in that order.  Every partition is
     replaced, including dates that no longer occur.  ``observation`` and
     ``metrics`` (aggregate columns) are collected during the same write.
     """
     order = [FACT_PARTITION, *FACT_CLUSTER]
-    out = fact.observe(observation, *metrics) if observation is not None else fact
+    ranged = fact.repartitionByRange(*order, "transaction_id")
+    out = ranged.observe(observation, *metrics) if observation is not None else ranged
     (
         out.sortWithinPartitions(*order)
         .write.mode("overwrite")
