@@ -75,22 +75,14 @@ def busy_seconds(staged: DataFrame, distinct_keys: bool = False) -> DataFrame:
     )
 
 
-def second_gaps(seconds: DataFrame, bounded: bool = False) -> DataFrame:
+def second_gaps(seconds: DataFrame) -> DataFrame:
     """Add ``gap_seconds``: seconds since the latest earlier busy second (0 for the first).
 
-    With ``bounded`` (the time span proves the table small) one ordered
-    window does it.  Otherwise the lag runs within hour buckets; a bucket's
-    first second takes the last second of the previous non-empty bucket from
-    a per-hour table, whose size is bounded by the time span in hours, not by
-    the data volume.
+    The lag runs within hour buckets; a bucket's first second takes the last
+    second of the previous non-empty bucket from a per-hour table, whose size
+    is bounded by the time span in hours, not by the data volume.
     """
     ts = F.col("transaction_timestamp")
-    if bounded:
-        prev = F.lag(ts).over(Window.orderBy(ts))
-        return seconds.withColumn(
-            "gap_seconds",
-            F.coalesce(F.timestamp_diff("SECOND", prev, ts), F.lit(0).cast("long")).cast("long"),
-        )
     with_bucket = seconds.withColumn("_bucket", F.date_trunc("hour", ts))
     in_bucket = Window.partitionBy("_bucket").orderBy(ts)
     with_prev = with_bucket.withColumn("_prev", F.lag(ts).over(in_bucket))
@@ -99,15 +91,10 @@ def second_gaps(seconds: DataFrame, bounded: bool = False) -> DataFrame:
     # execution broadcasts it from its measured size.
     across = Window.orderBy("_bucket")
     carry = buckets.select("_bucket", F.lag("_last").over(across).alias("_carry"))
+    gap = F.timestamp_diff("SECOND", F.coalesce("_prev", "_carry"), ts)
     return (
         with_prev.join(carry, "_bucket", "left")
-        .withColumn(
-            "gap_seconds",
-            F.coalesce(
-                F.timestamp_diff("SECOND", F.coalesce("_prev", "_carry"), ts),
-                F.lit(0).cast("long"),
-            ).cast("long"),
-        )
+        .withColumn("gap_seconds", F.coalesce(gap, F.lit(0)).cast("long"))
         .drop("_bucket", "_prev", "_carry")
     )
 
@@ -124,7 +111,6 @@ class Bounds:
     stddev: float | None
     first: int | None
     last: int | None
-    rows: int = 0
 
     def seconds(self) -> int:
         """At most this many distinct event seconds (0 when no timestamp)."""
@@ -150,17 +136,16 @@ def bounds_aggregates(amount: F.Column, ts: F.Column) -> list[F.Column]:
         F.stddev_samp(amount).alias("_b_std"),
         F.timestamp_diff("SECOND", epoch, F.min(ts)).alias("_b_first"),
         F.timestamp_diff("SECOND", epoch, F.max(ts)).alias("_b_last"),
-        F.count(F.lit(1)).alias("_b_rows"),
     ]
 
 
 def bounds_from_row(row) -> Bounds:
     """The :class:`Bounds` of an aggregate row holding :func:`bounds_aggregates`."""
-    return Bounds(row["_b_mean"], row["_b_std"], row["_b_first"], row["_b_last"], int(row["_b_rows"]))
+    return Bounds(row["_b_mean"], row["_b_std"], row["_b_first"], row["_b_last"])
 
 
 def collect_bounds(staged: DataFrame) -> Bounds:
-    """Mean and sample deviation of all amounts (repeats included), the event-time span and the row count."""
+    """Mean and sample deviation of all amounts (repeats included) and the event-time span."""
     row = staged.agg(*bounds_aggregates(F.col("amount"), F.col("transaction_timestamp"))).collect()[0]
     return bounds_from_row(row)
 
@@ -169,11 +154,8 @@ def gap_lookup(
     rows: DataFrame, bounds: Bounds, settings: RiskSettings = DEFAULT_SETTINGS, distinct_keys: bool = True
 ) -> DataFrame:
     """The per-second gap table; broadcast when the time span bounds it below the limit."""
-    small = bounds.seconds() <= settings.broadcast_max_rows
-    table = second_gaps(busy_seconds(rows, distinct_keys), bounded=small).select(
-        "transaction_timestamp", "first_id", "gap_seconds"
-    )
-    return F.broadcast(table) if small else table
+    table = second_gaps(busy_seconds(rows, distinct_keys)).select("transaction_timestamp", "first_id", "gap_seconds")
+    return F.broadcast(table) if bounds.seconds() <= settings.broadcast_max_rows else table
 
 
 def with_gap(rows: DataFrame, gaps: DataFrame) -> DataFrame:
@@ -208,25 +190,39 @@ def with_frozen_z(rows: DataFrame, mean: float | None, stddev: float | None, amo
     )
 
 
+# Columns that need the gap of a transaction, and those that need its rank within the day.
+GAP_COLUMNS = {"time_since_prev_tx", "velocity_flag"}
+RANK_COLUMNS = {"is_priority_high_value", "is_priority_review"}
+
+
 def feature_rows(
-    staged: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS, bounds: Bounds | None = None
+    staged: DataFrame,
+    settings: RiskSettings = DEFAULT_SETTINGS,
+    bounds: Bounds | None = None,
+    columns: list[str] = FEATURE_COLUMNS,
+    store: bool = True,
 ) -> tuple[DataFrame, Bounds]:
-    """Features and the bounds they were computed with.
+    """The features behind ``columns`` (names of features or fact columns) and their bounds.
 
-    The mean and deviation are taken over every staged row, repeats
-    included, before the repeats are removed.  The deduplicated rows are
-    written once under the checkpoint folder: the key over 31 fields is
-    computed and shuffled once, and the gap table, the day ranks and the rows
-    themselves all read that stored copy.
+    The mean and deviation are taken over every staged row, repeats included,
+    before the repeats are removed.  The deduplicated rows are read more than
+    once when gaps or day ranks are wanted; then only the columns in use are
+    written under the checkpoint folder, so the key over 31 fields is computed
+    and shuffled once.  Without ``store`` the result depends on no stored copy.
     """
+    wanted = set(columns)
+    gap, rank = bool(wanted & GAP_COLUMNS), bool(wanted & RANK_COLUMNS)
     bounds = bounds or collect_bounds(staged)
-    rows = materialize(deduplicate(staged), "transactions")
-    gaps = gap_lookup(rows, bounds, settings)
-    rows = with_calendar(rows)
-    rows = with_gap(rows, gaps)
-    rows = rows.withColumn("amount_log", amount_log("amount"))
-    rows = with_frozen_z(rows, bounds.mean, bounds.stddev)
-    return rows.select(*FEATURE_COLUMNS), bounds
+    used = wanted | {"transaction_timestamp", "amount"} | ({"transaction_id"} if gap else set())
+    rows = deduplicate(staged).select(*[c for c in staged.columns if c in used])
+    if store and (gap or rank):
+        rows = materialize(rows, "transactions")
+    found = with_calendar(rows)
+    if gap:
+        found = with_gap(found, gap_lookup(rows, bounds, settings))
+    found = found.withColumn("amount_log", amount_log("amount"))
+    found = with_frozen_z(found, bounds.mean, bounds.stddev)
+    return found.select(*[c for c in FEATURE_COLUMNS if c in found.columns]), bounds
 
 
 def transaction_features(staged: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS) -> DataFrame:

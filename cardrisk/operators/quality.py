@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardrisk.functions.columns import clean_double
+from cardrisk.operators.staging import transaction_key
 from cardrisk.schema import FRAUD_LABELS, RISK_TIERS
 
 
@@ -51,11 +53,6 @@ def not_accepted(column: str, values: tuple) -> Column:
     return c.isNotNull() & ~c.isin(list(values))
 
 
-def check_not_null(df: DataFrame, column: str) -> DataFrame:
-    """Rows where the column is NULL (or NaN)."""
-    return df.where(is_missing(df, column))
-
-
 def check_accepted_values(df: DataFrame, column: str, values: tuple) -> DataFrame:
     """Per non-NULL value outside the list: the value and its row count."""
     return df.where(not_accepted(column, values)).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
@@ -171,14 +168,20 @@ def source_quality(raw: DataFrame) -> DataFrame:
     return quality_report(raw, RAW_CHECKS)
 
 
-def raw_and_staging_quality(raw: DataFrame, staged_columns: dict) -> DataFrame:
-    """The raw and the staged tests in one scan of the raw rows.
+def with_staged_columns(raw: DataFrame) -> tuple[DataFrame, list[Check]]:
+    """The raw rows with their staged key, amount and label added, and the staged tests reading those."""
+    staged = {
+        "transaction_id": transaction_key(),
+        "amount": clean_double("Amount"),
+        "is_fraud": F.col("Class"),
+    }
+    frame = raw.select("*", *[e.alias(f"_staged_{name}") for name, e in staged.items()])
+    return frame, [Check(c.relation, c.check, c.column, c.values, f"_staged_{c.column}") for c in STAGED_CHECKS]
 
-    ``staged_columns`` maps each staged column name to its expression over a
-    raw row; the staged checks read those expressions under private names.
-    """
-    frame = raw.select("*", *[e.alias(f"_staged_{name}") for name, e in staged_columns.items()])
-    staged = [Check(c.relation, c.check, c.column, c.values, f"_staged_{c.column}") for c in STAGED_CHECKS]
+
+def raw_and_staging_quality(raw: DataFrame) -> DataFrame:
+    """The raw and the staged tests in one scan of the raw rows."""
+    frame, staged = with_staged_columns(raw)
     return quality_report(frame, RAW_CHECKS + staged)
 
 

@@ -24,78 +24,41 @@ from cardrisk.functions.columns import (
     risk_category,
     velocity_flag,
 )
+from cardrisk.operators.features import RANK_COLUMNS
 from cardrisk.schema import FACT_COLUMNS
-from cardrisk.session import bounded_lookup, materialize
+from cardrisk.session import bounded_lookup
 from cardrisk.settings import DEFAULT_SETTINGS, RiskSettings
 
 
-def _ranked(counts: DataFrame, below: F.Column, day_rows: F.Column) -> DataFrame:
-    ranked = counts.withColumns({"rows_below": below.cast("long"), "day_rows": day_rows.cast("long")})
-    return ranked.withColumn(
-        "day_rank",
-        F.when(F.col("day_rows") > 1, F.col("rows_below") / (F.col("day_rows") - 1)).otherwise(F.lit(0.0)),
-    )
-
-
-def _window_rank(counts: DataFrame, date: str, amount: str) -> DataFrame:
-    """Rows below each amount by a window over the day's distinct amounts (a bounded day)."""
-    day = Window.partitionBy(date)
-    before = day.orderBy(F.col(amount).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    return _ranked(counts, F.coalesce(F.sum("rows").over(before), F.lit(0)), F.sum("rows").over(day))
-
-
-def _range_rank(counts: DataFrame, date: str, amount: str) -> DataFrame:
-    """Rows below each amount by prefix sums over a range-partitioned copy.
+def amount_rank_table(rows: DataFrame, date: str = "transaction_date", amount: str = "amount") -> DataFrame:
+    """Per date and distinct amount: rows, rows below, the day's rows and the percent rank.
 
-    The distinct (date, amount) rows are range-partitioned and stored once, so
-    every later step sees the same partitions.  Each task sums within its own
-    range; a small table of per-(partition, date) totals gives each range the
-    rows of the earlier ranges of the same date.  No task holds more than one
-    range, however large a day is.
+    ``rows`` holds one row per transaction.  The rows below an amount are those
+    in smaller whole currency units, from a table of one row per day and unit,
+    and the smaller amounts of its own unit.  A task orders the distinct
+    amounts of one unit, or the distinct units of one day, never a whole day.
     """
-    spark = counts.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = counts.repartitionByRange(
-        parts, F.col(date).asc_nulls_first(), F.col(amount).asc_nulls_first()
-    ).withColumn("_part", F.spark_partition_id())
-    ordered = materialize(ordered, "amount_ranges")
-    inside = Window.partitionBy("_part", date).orderBy(F.col(amount).asc_nulls_first())
-    local = ordered.withColumn(
-        "_local", F.coalesce(F.sum("rows").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    )
-    totals = ordered.groupBy("_part", date).agg(F.sum("rows").alias("_part_rows"))
-    earlier = Window.partitionBy(date).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        F.col("_part").alias("_o_part"),
-        F.col(date).alias("_o_date"),
-        F.coalesce(F.sum("_part_rows").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_part_rows").over(Window.partitionBy(date)).alias("_day_rows"),
+    counts = rows.groupBy(date, amount).agg(F.count(F.lit(1)).alias("rows")).withColumn("_unit", F.floor(amount))
+    day = Window.partitionBy("_u_date")
+    smaller_units = day.orderBy(F.col("_u").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    units = (
+        counts.groupBy(F.col(date).alias("_u_date"), F.col("_unit").alias("_u"))
+        .agg(F.sum("rows").alias("_rows"))
+        .select(
+            "_u_date",
+            "_u",
+            F.coalesce(F.sum("_rows").over(smaller_units), F.lit(0)).alias("_before"),
+            F.sum("_rows").over(day).alias("day_rows"),
+        )
     )
-    joined = local.join(
-        offsets, (local["_part"] == offsets["_o_part"]) & local[date].eqNullSafe(offsets["_o_date"])
+    smaller = Window.partitionBy(date, "_unit").orderBy(amount).rowsBetween(Window.unboundedPreceding, -1)
+    within = counts.withColumn("_within", F.coalesce(F.sum("rows").over(smaller), F.lit(0)))
+    same_unit = F.col(date).eqNullSafe(F.col("_u_date")) & F.col("_unit").eqNullSafe(F.col("_u"))
+    below = F.col("_before") + F.col("_within")
+    rank = F.when(F.col("day_rows") > 1, below / (F.col("day_rows") - 1)).otherwise(F.lit(0.0))
+    return within.join(units, same_unit).select(
+        date, amount, "rows", below.alias("rows_below"), "day_rows", rank.alias("day_rank")
     )
-    out = joined.select(date, amount, "rows", (F.col("_offset") + F.col("_local")).alias("_below"), "_day_rows")
-    return _ranked(out, F.col("_below"), F.col("_day_rows")).drop("_below", "_day_rows")
-
-
-def amount_rank_table(
-    features: DataFrame,
-    date: str = "transaction_date",
-    amount: str = "amount",
-    max_rows: int | None = None,
-    settings: RiskSettings = DEFAULT_SETTINGS,
-) -> DataFrame:
-    """Per date and distinct amount: rows, rows below, the day's rows and the percent rank.
-
-    ``features`` holds one row per transaction; ``max_rows`` is a proven upper
-    bound on its row count.  When it shows every day small enough for one
-    task, a window over each day's distinct amounts is used; otherwise (or
-    without a bound) the prefix sums run over range partitions.
-    """
-    counts = features.groupBy(date, amount).agg(F.count(F.lit(1)).alias("rows"))
-    if max_rows is not None and max_rows <= settings.broadcast_max_rows:
-        return _window_rank(counts, date, amount)
-    return _range_rank(counts, date, amount)
 
 
 def high_value_cutoffs(
@@ -103,27 +66,13 @@ def high_value_cutoffs(
     settings: RiskSettings = DEFAULT_SETTINGS,
     date: str = "transaction_date",
     amount: str = "amount",
-    max_rows: int | None = None,
 ) -> DataFrame:
     """Per date: rows, the least non-NULL amount with rank at least the threshold, rows at or above it."""
-    ranked = amount_rank_table(features, date, amount, max_rows, settings)
-    return ranked.groupBy(date).agg(
+    reached = F.col(amount).isNotNull() & (F.col("day_rank") >= settings.high_value_min_rank)
+    return amount_rank_table(features, date, amount).groupBy(date).agg(
         F.max("day_rows").alias("day_rows"),
-        F.min(
-            F.when(
-                F.col(amount).isNotNull() & (F.col("day_rank") >= settings.high_value_min_rank), F.col(amount)
-            )
-        ).alias("cutoff_amount"),
-        F.sum(
-            F.when(
-                F.col(amount).isNotNull() & (F.col("day_rank") >= settings.high_value_min_rank), F.col("rows")
-            )
-        ).alias("_rows_at"),
-    ).select(
-        date,
-        "day_rows",
-        "cutoff_amount",
-        F.coalesce("_rows_at", F.lit(0)).cast("long").alias("rows_at_cutoff"),
+        F.min(F.when(reached, F.col(amount))).alias("cutoff_amount"),
+        F.coalesce(F.sum(F.when(reached, F.col("rows"))), F.lit(0)).cast("long").alias("rows_at_cutoff"),
     )
 
 
@@ -131,24 +80,21 @@ def cutoff_lookup(
     features: DataFrame,
     settings: RiskSettings = DEFAULT_SETTINGS,
     max_days: int | None = None,
-    max_rows: int | None = None,
 ) -> DataFrame:
     """The per-day cut-off table; broadcast when the number of days is bounded below the limit.
 
     ``max_days`` is a proven bound on the distinct dates (from the event-time
     span); without it the dates are counted first.
     """
-    table = high_value_cutoffs(features, settings, max_rows=max_rows).select("transaction_date", "cutoff_amount")
+    table = high_value_cutoffs(features, settings).select("transaction_date", "cutoff_amount")
     if max_days is None:
         max_days = features.select("transaction_date").distinct().count()
     return F.broadcast(table) if max_days <= settings.broadcast_max_rows else table
 
 
-def with_day_rank(
-    features: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS, max_rows: int | None = None
-) -> DataFrame:
+def with_day_rank(features: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Add ``day_rows`` and ``day_rank`` (percent rank of the amount within its date)."""
-    table = amount_rank_table(features, max_rows=max_rows, settings=settings).select(
+    table = amount_rank_table(features).select(
         F.col("transaction_date").alias("_r_date"),
         F.col("amount").alias("_r_amount"),
         "day_rows",
@@ -165,31 +111,31 @@ def score_transactions(
     features: DataFrame,
     settings: RiskSettings = DEFAULT_SETTINGS,
     max_days: int | None = None,
-    max_rows: int | None = None,
+    columns: list[str] = FACT_COLUMNS,
 ) -> DataFrame:
     """The fact: one scored row per transaction, flags never NULL, in published column order.
 
-    ``max_days`` and ``max_rows`` are proven bounds on the dates and rows of
-    ``features`` (see :class:`cardrisk.operators.features.Bounds`).
+    ``max_days`` is a proven bound on the dates of ``features`` (see
+    :class:`cardrisk.operators.features.Bounds`).  With fewer ``columns``,
+    ``features`` need only hold what these are computed from.
     """
-    cutoffs = cutoff_lookup(features, settings, max_days, max_rows).select(
-        F.col("transaction_date").alias("_c_date"), F.col("cutoff_amount").alias("_cutoff")
-    )
-    joined = features.join(cutoffs, features["transaction_date"].eqNullSafe(cutoffs["_c_date"]), "left")
+    if RANK_COLUMNS & set(columns):
+        cutoffs = cutoff_lookup(features, settings, max_days).select(
+            F.col("transaction_date").alias("_c_date"), F.col("cutoff_amount").alias("_cutoff")
+        )
+        features = features.join(cutoffs, features["transaction_date"].eqNullSafe(cutoffs["_c_date"]), "left")
     outlier = amount_outlier("amount_z_score", settings.outlier_sigma)
     bands = off_peak_flags("hour_of_day", settings)
     high_value = priority_high_value(outlier, "amount", "_cutoff")
     off_peak = priority_off_peak(outlier, bands["is_off_peak_tx"])
-    scored = joined.withColumns(
-        {
-            "velocity_flag": velocity_flag("time_since_prev_tx", settings.velocity_max_seconds),
-            "transaction_amount": F.col("amount"),
-            "is_amount_outlier_3sigma": outlier,
-            "amount_risk_category": risk_category("amount_z_score", settings),
-            "is_priority_high_value": high_value,
-            "is_priority_off_peak": off_peak,
-            "is_priority_review": priority_review(high_value, off_peak),
-            **bands,
-        }
-    )
-    return scored.select(*FACT_COLUMNS)
+    scores = {
+        "velocity_flag": velocity_flag("time_since_prev_tx", settings.velocity_max_seconds),
+        "transaction_amount": F.col("amount"),
+        "is_amount_outlier_3sigma": outlier,
+        "amount_risk_category": risk_category("amount_z_score", settings),
+        "is_priority_high_value": high_value,
+        "is_priority_off_peak": off_peak,
+        "is_priority_review": priority_review(high_value, off_peak),
+        **bands,
+    }
+    return features.select(*[scores[c].alias(c) if c in scores else F.col(c) for c in FACT_COLUMNS if c in columns])

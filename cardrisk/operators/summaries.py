@@ -17,6 +17,19 @@ from cardrisk.functions.rounding import exact_decimal, round_money, round_ratio
 from cardrisk.schema import COUNT_METRICS, DAILY_KEYS, HOURLY_KEYS, SUMMARY_COLUMNS
 from cardrisk.settings import DEFAULT_SETTINGS, RiskSettings
 
+# The fact columns a summary reads.
+SUMMARY_INPUTS = [
+    *HOURLY_KEYS,
+    "transaction_amount",
+    "is_fraud",
+    "is_amount_outlier_3sigma",
+    "amount_risk_category",
+    "is_priority_high_value",
+    "is_priority_off_peak",
+    "is_priority_review",
+    "is_off_peak_tx",
+]
+
 
 def _count_true(c: Column) -> Column:
     return F.count_if(flag(c))
@@ -77,7 +90,7 @@ def count_metrics(fact: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def summarize(fact: DataFrame, keys: list[str], settings: RiskSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """G1-G4 metrics per group of ``keys``; periods without rows have no row."""
+    """Volume, fraud, anomaly and review metrics per group of ``keys``; periods without rows have no row."""
     m, r = settings.money_scale, settings.rate_scale
     agg = fact.groupBy(*keys).agg(*summary_aggregates())
     fraud_amount = F.coalesce(_money_total("fraud", m), F.lit(0.0))

@@ -15,27 +15,27 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.operators.features import Bounds, bounds_aggregates, bounds_from_row, feature_rows
+from cardrisk.operators.features import Bounds, bounds_aggregates, bounds_from_row, collect_bounds, feature_rows
 from cardrisk.operators.feed import distinct_records, is_valid
 from cardrisk.operators.quality import (
     FACT_CHECKS,
     RAW_CHECKS,
-    STAGED_CHECKS,
     failure_counts,
     unique_failures,
+    with_staged_columns,
 )
 from cardrisk.operators.reconcile import reconcile_daily, reconcile_hourly
 from cardrisk.operators.scoring import score_transactions
 from cardrisk.functions.columns import anchor_timestamp, clean_double
-from cardrisk.operators.staging import conform_raw, stage_transactions, transaction_key
+from cardrisk.operators.staging import conform_raw, stage_transactions
 from cardrisk.operators.summaries import daily_summary, hourly_summary
 from cardrisk.schema import FACT_COLUMNS, RAW_COLUMNS
 from cardrisk.settings import DEFAULT_SETTINGS, RiskSettings
 from cardrisk.sources import fs
 from cardrisk.sources.csv import csv_scan, header_columns, read_headed_csv, typed_field
 from cardrisk.sources.landing import land_files
-from cardrisk.session import materialize
-from cardrisk.sources.tables import load_overwrite, partitioned_sink, read_fact, table_sink
+from cardrisk.session import materialize, temporary_tables
+from cardrisk.sources.tables import load_overwrite, partitioned_sink, table_sink
 
 RAW_TABLE = "raw_transactions"
 FACT_TABLE = "fraud_fact"
@@ -65,87 +65,47 @@ def table_paths(target: str) -> dict[str, str]:
     return {name: f"{t}/{name}" for name in [RAW_TABLE, FACT_TABLE, DAILY_TABLE, HOURLY_TABLE]}
 
 
-def build_fact(raw: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Raw rows to the scored fact.
-
-    Two small eager steps run first: one statistics row is collected and the
-    deduplicated rows are stored; the rest is one lazy plan.
-    """
+def build_fact(
+    raw: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS, columns: list[str] = FACT_COLUMNS
+) -> DataFrame:
+    """Raw rows to the scored fact, or to some of its columns with only the work these need."""
     staged = stage_transactions(conform_raw(raw), settings)
-    features, bounds = feature_rows(staged, settings)
-    return score_transactions(features, settings, bounds.days(), bounds.rows)
+    features, bounds = feature_rows(staged, settings, columns=columns)
+    return score_transactions(features, settings, bounds.days(), columns)
 
 
-def publish_views(raw: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS) -> tuple[DataFrame, DataFrame, Bounds]:
-    """Stage and enrich the raw rows and publish both layers as named views."""
-    staged = stage_transactions(conform_raw(raw), settings)
+def publish_views(staged: DataFrame, bounds: Bounds, settings: RiskSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Publish the staged and the enriched rows as named views; neither depends on stored copies."""
     staged.createOrReplaceTempView(STAGED_VIEW)
-    features, bounds = feature_rows(staged, settings)
+    features, _ = feature_rows(staged, settings, bounds, store=False)
     features.createOrReplaceTempView(FEATURES_VIEW)
-    return staged, features, bounds
-
-
-def write_fact_and_summaries(
-    features: DataFrame,
-    target: str,
-    settings: RiskSettings = DEFAULT_SETTINGS,
-    summaries: bool = True,
-    max_days: int | None = None,
-    max_rows: int | None = None,
-) -> Layers:
-    """Score, write the partitioned fact, then both summaries from the stored fact."""
-    paths = table_paths(target)
-    fact = partitioned_sink(score_transactions(features, settings, max_days, max_rows), paths[FACT_TABLE])
-    layers = Layers(staged=None, features=features, fact=fact, paths=paths)  # type: ignore[arg-type]
-    if summaries:
-        layers.daily = table_sink(daily_summary(fact, settings), paths[DAILY_TABLE])
-        layers.hourly = table_sink(hourly_summary(fact, settings), paths[HOURLY_TABLE])
-    return layers
+    return features
 
 
 def build_layers(raw: DataFrame, target: str, settings: RiskSettings = DEFAULT_SETTINGS) -> Layers:
     """Build every layer without gating: views, fact and both summary tables."""
-    staged, features, bounds = publish_views(raw, settings)
-    layers = write_fact_and_summaries(features, target, settings, max_days=bounds.days(), max_rows=bounds.rows)
-    layers.staged = staged
-    return layers
-
-
-def _report_rows(report: DataFrame) -> list[tuple]:
-    return [(r["relation"], r["check"], r["column_name"], r["failures"]) for r in report.collect()]
+    staged = stage_transactions(conform_raw(raw), settings)
+    bounds = collect_bounds(staged)
+    view = publish_views(staged, bounds, settings)
+    paths = table_paths(target)
+    with temporary_tables():
+        features, _ = feature_rows(staged, settings, bounds)
+        fact = partitioned_sink(score_transactions(features, settings, bounds.days()), paths[FACT_TABLE])
+    daily = table_sink(daily_summary(fact, settings), paths[DAILY_TABLE])
+    hourly = table_sink(hourly_summary(fact, settings), paths[HOURLY_TABLE])
+    return Layers(staged, view, fact, daily, hourly, paths)
 
 
 def _first_pass_counts(raw: DataFrame, settings: RiskSettings) -> tuple[list[tuple], list[tuple], Bounds]:
-    """Raw and staged not-null / accepted-values failures, and the feature bounds, in one scan.
-
-    The staged columns are projections of the raw row (key, cleaned amount,
-    label, event time), so the data-test counts and the amount statistics and
-    time span the features need come from a single aggregation.
-    """
-    conformed = conform_raw(raw)
-    raw_exprs = failure_counts(conformed, RAW_CHECKS)
-    staged = stage_transactions(conformed)
-    staged_exprs = failure_counts(staged, STAGED_CHECKS)
-    # Rebind the staged expressions onto the raw row: the staged columns are
-    # added under private names, then the checks read those names.
-    key = transaction_key()
-    amount = clean_double("Amount")
-    label = F.col("Class")
-    staged_counts = [
-        F.count_if(key.isNull()),
-        F.count_if(amount.isNull()),
-        F.count_if(label.isNull()),
-        F.count_if(label.isNotNull() & ~label.isin(list(STAGED_CHECKS[3].values))),
-    ]
-    assert len(staged_exprs) == len(staged_counts)
-    row = conformed.agg(
-        *[e.alias(f"r_{k}") for k, e in raw_exprs.items()],
-        *[e.alias(f"s_c{i}") for i, e in enumerate(staged_counts)],
-        *bounds_aggregates(amount, anchor_timestamp(clean_double("Time"), settings.anchor)),
+    """Raw and staged not-null / accepted-values failures, and the feature bounds, in one scan."""
+    frame, staged_checks = with_staged_columns(conform_raw(raw))
+    checks = RAW_CHECKS + staged_checks
+    row = frame.agg(
+        *[e.alias(k) for k, e in failure_counts(frame, checks).items()],
+        *bounds_aggregates(clean_double("Amount"), anchor_timestamp(clean_double("Time"), settings.anchor)),
     ).collect()[0]
-    raw_rows = [(c.relation, c.check, c.column, int(row[f"r_c{i}"])) for i, c in enumerate(RAW_CHECKS)]
-    staged_rows = [(c.relation, c.check, c.column, int(row[f"s_c{i}"])) for i, c in enumerate(STAGED_CHECKS)]
-    return raw_rows, staged_rows, bounds_from_row(row)
+    counts = [(c.relation, c.check, c.column, int(row[f"c{i}"])) for i, c in enumerate(checks)]
+    return counts[: len(RAW_CHECKS)], counts[len(RAW_CHECKS) :], bounds_from_row(row)
 
 
 def _status(rows: list[tuple]) -> list[tuple]:
@@ -179,24 +139,22 @@ def gated_build(raw: DataFrame, target: str, settings: RiskSettings = DEFAULT_SE
     if any(r[4] for r in report):
         report += _skipped([r[:3] for r in staged_rows]) + _skipped(fact_meta) + _skipped(RECONCILE_CHECKS)
         return spark.createDataFrame(report, BUILD_REPORT_DDL)
-    staged.createOrReplaceTempView(STAGED_VIEW)
     report += _status(staged_rows)
     if any(r[4] for r in report[len(raw_rows):]):
         report += _skipped(fact_meta) + _skipped(RECONCILE_CHECKS)
         return spark.createDataFrame(report, BUILD_REPORT_DDL)
-    features, bounds = feature_rows(staged, settings, bounds)
-    features.createOrReplaceTempView(FEATURES_VIEW)
+    publish_views(staged, bounds, settings)
     paths = table_paths(target)
     # The row-level fact tests are counted while the fact is written; they
     # see exactly the rows that are stored.  Uniqueness needs a grouping and
     # runs on the stored table.
     row_checks = [c for c in FACT_CHECKS if c.check != "unique"]
-    scored = score_transactions(features, settings, bounds.days(), bounds.rows)
-    exprs = failure_counts(scored, row_checks)
     observation = Observation("fact_tests")
-    fact = partitioned_sink(
-        scored, paths[FACT_TABLE], observation, [e.alias(k) for k, e in exprs.items()]
-    )
+    with temporary_tables():
+        features, _ = feature_rows(staged, settings, bounds)
+        scored = score_transactions(features, settings, bounds.days())
+        metrics = [e.alias(k) for k, e in failure_counts(scored, row_checks).items()]
+        fact = partitioned_sink(scored, paths[FACT_TABLE], observation, metrics)
     counts = observation.get
     dup = unique_failures(fact, "transaction_id").collect()[0]["failures"]
     fact_rows = [(c.relation, c.check, c.column, int(counts[f"c{i}"])) for i, c in enumerate(row_checks)]
@@ -205,14 +163,12 @@ def gated_build(raw: DataFrame, target: str, settings: RiskSettings = DEFAULT_SE
     if any(r[3] for r in fact_rows):
         report += _skipped(RECONCILE_CHECKS)
         return spark.createDataFrame(report, BUILD_REPORT_DDL)
-    layers = Layers(staged=staged, features=features, fact=fact, paths=paths)
-    paths = layers.paths
-    daily = table_sink(daily_summary(layers.fact, settings), paths[DAILY_TABLE])
-    hourly = table_sink(hourly_summary(layers.fact, settings), paths[HOURLY_TABLE])
+    daily = table_sink(daily_summary(fact, settings), paths[DAILY_TABLE])
+    hourly = table_sink(hourly_summary(fact, settings), paths[HOURLY_TABLE])
     counts = (
-        reconcile_daily(layers.fact, daily)
+        reconcile_daily(fact, daily)
         .agg(F.count(F.lit(1)).alias("n"))
-        .crossJoin(reconcile_hourly(layers.fact, hourly).agg(F.count(F.lit(1)).alias("m")))
+        .crossJoin(reconcile_hourly(fact, hourly).agg(F.count(F.lit(1)).alias("m")))
         .collect()[0]
     )
     report += _status([(*RECONCILE_CHECKS[0], int(counts["n"])), (*RECONCILE_CHECKS[1], int(counts["m"]))])
@@ -250,7 +206,8 @@ def append_feed_and_refresh(
     """
     paths = table_paths(target)
     extended = conform_raw(raw).unionByName(conform_raw(valid_feed_rows(feed)))
-    stored = table_sink(materialize(extended, "raw-with-feed"), paths[RAW_TABLE])
+    with temporary_tables():
+        stored = table_sink(materialize(extended, "raw-with-feed"), paths[RAW_TABLE])
     return build_layers(stored, target, settings)
 
 
@@ -322,8 +279,3 @@ def raw_file_checks(spark: SparkSession, path: str, settings: RiskSettings = DEF
         ("no_missing_values", float(row["missing"]), row["missing"] == 0),
     ]
     return spark.createDataFrame(rows, ddl)
-
-
-def read_stored_fact(spark: SparkSession, path: str) -> DataFrame:
-    """The stored fact in published column order."""
-    return read_fact(spark, path, FACT_COLUMNS)

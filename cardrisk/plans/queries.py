@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.functions.columns import clean_double, flag, off_peak_flags, risk_category
+from cardrisk.functions.columns import flag, off_peak_flags, risk_category
 from cardrisk.operators import analytics, feed as feed_ops, quality, reconcile
 from cardrisk.operators.features import (
     amount_statistics as amount_stats,
@@ -24,11 +24,11 @@ from cardrisk.operators.features import (
 from cardrisk.operators.merge import create_table, merge_into
 from cardrisk.operators.upsert import upsert_scored
 from cardrisk.operators.scoring import high_value_cutoffs as cutoffs_op, with_day_rank
-from cardrisk.operators.staging import conform_raw, stage_transactions, transaction_key
-from cardrisk.operators.summaries import daily_summary as daily_op, hourly_summary as hourly_op
+from cardrisk.operators.staging import conform_raw, stage_transactions
+from cardrisk.operators.summaries import SUMMARY_INPUTS, daily_summary as daily_op, hourly_summary as hourly_op
 from cardrisk.plans import jobs
 from cardrisk.schema import FACT_COLUMNS, RAW_COLUMNS, V_COLUMNS
-from cardrisk.session import scratch_dir
+from cardrisk.session import materialize, scratch_dir
 from cardrisk.settings import DEFAULT_SETTINGS
 from cardrisk.sources.tables import partitioned_sink, preview
 
@@ -48,8 +48,9 @@ def _staged(spark: SparkSession, folder: str) -> DataFrame:
     return stage_transactions(_raw(spark, folder))
 
 
-def _fact(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.build_fact(table(spark, folder, "card_txn_raw"))
+def _fact(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The fact of the raw rows; with ``columns`` only these, at the cost of these."""
+    return jobs.build_fact(table(spark, folder, "card_txn_raw"), columns=list(columns) or FACT_COLUMNS)
 
 
 def _stored_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,12 +81,12 @@ def scored_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Daily volume, fraud, anomaly and review metrics of the fact built from the raw rows."""
-    return daily_op(_fact(spark, folder))
+    return daily_op(_fact(spark, folder, *SUMMARY_INPUTS))
 
 
 def hourly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly volume, fraud, anomaly and review metrics of the fact built from the raw rows."""
-    return hourly_op(_fact(spark, folder))
+    return hourly_op(_fact(spark, folder, *SUMMARY_INPUTS))
 
 
 def transaction_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,23 +129,15 @@ def _dated(spark: SparkSession, folder: str) -> DataFrame:
     return rows.withColumn("transaction_date", F.to_date("transaction_timestamp"))
 
 
-def _raw_rows(spark: SparkSession, folder: str) -> int:
-    """Raw row count (from Parquet metadata): a proven bound on the distinct transactions."""
-    return table(spark, folder, "card_txn_raw").count()
-
-
 def daily_percent_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Per transaction: the percent rank of its amount among its day's transactions."""
-    ranked = with_day_rank(
-        _dated(spark, folder).select("transaction_id", "transaction_date", "amount"),
-        max_rows=_raw_rows(spark, folder),
-    )
-    return ranked.select("transaction_id", "transaction_date", "amount", "day_rows", "day_rank")
+    rows = materialize(_dated(spark, folder).select("transaction_id", "transaction_date", "amount"), "dated_amounts")
+    return with_day_rank(rows).select("transaction_id", "transaction_date", "amount", "day_rows", "day_rank")
 
 
 def high_value_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
     """Per day: the least amount reaching the top-1% percent rank and the rows at or above it."""
-    return cutoffs_op(_dated(spark, folder).select("transaction_date", "amount"), max_rows=_raw_rows(spark, folder))
+    return cutoffs_op(_dated(spark, folder).select("transaction_date", "amount"))
 
 
 def calendar_bands(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,13 +231,8 @@ def rollup_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
 def data_tests_report(spark: SparkSession, folder: str) -> DataFrame:
     """All 24 data tests over the stored tables, without gating."""
     fact = _stored_fact(spark, folder)
-    staged_columns = {
-        "transaction_id": transaction_key(),
-        "amount": clean_double("Amount"),
-        "is_fraud": F.col("Class"),
-    }
     parts = [
-        quality.raw_and_staging_quality(_raw(spark, folder), staged_columns),
+        quality.raw_and_staging_quality(_raw(spark, folder)),
         quality.fact_quality(fact),
     ]
     for relation, rec in [
@@ -290,52 +278,59 @@ def hourly_summary_from_stored_fact(spark: SparkSession, folder: str) -> DataFra
 
 def review_queue(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions flagged for manual review, with the reasons and scores behind each."""
-    return analytics.review_queue(_fact(spark, folder))
+    return analytics.review_queue(_fact(spark, folder, *analytics.REVIEW_COLUMNS, "is_priority_review"))
 
 
 def flag_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
     """Per scoring flag: flagged rows, flagged frauds, precision and recall."""
-    return analytics.flag_effectiveness(_fact(spark, folder))
+    return analytics.flag_effectiveness(_fact(spark, folder, *analytics.FLAGS, "is_fraud"))
 
 
 def fraud_rate_by_risk_tier(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud counts, rates and amounts per risk tier."""
-    return analytics.fraud_rate_by_risk_tier(_fact(spark, folder))
+    return analytics.fraud_rate_by_risk_tier(
+        _fact(spark, folder, "amount_risk_category", "transaction_amount", "is_fraud")
+    )
 
 
 def fraud_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud counts, rates and mean amount per hour of day across dates."""
-    return analytics.fraud_rate_by_hour(_fact(spark, folder))
+    return analytics.fraud_rate_by_hour(_fact(spark, folder, "hour_of_day", "transaction_amount", "is_fraud"))
 
 
 def weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions, frauds and review flags per weekday and hour."""
-    return analytics.weekday_hour_profile(_fact(spark, folder))
+    return analytics.weekday_hour_profile(
+        _fact(spark, folder, "day_of_week", "hour_of_day", "is_fraud", "is_priority_review")
+    )
 
 
 def rolling_7day_fraud_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per date: transactions, frauds and fraud rate over the seven days ending on it."""
-    return analytics.rolling_fraud_rate(_fact(spark, folder), 7)
+    return analytics.rolling_fraud_rate(_fact(spark, folder, "transaction_date", "is_fraud"), 7)
 
 
 def velocity_bursts(spark: SparkSession, folder: str, min_transactions: int = 10) -> DataFrame:
     """Runs of busy seconds, each within one second of the last, with enough transactions."""
-    return analytics.velocity_bursts(_fact(spark, folder), min_transactions)
+    return analytics.velocity_bursts(
+        _fact(spark, folder, "transaction_timestamp", "transaction_amount", "is_fraud"), min_transactions
+    )
 
 
 def approx_daily_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per day: approximate 50th, 90th and 99th amount percentiles (mergeable sketch)."""
-    return analytics.approx_daily_quantiles(_fact(spark, folder))
+    return analytics.approx_daily_quantiles(_fact(spark, folder, "transaction_date", "transaction_amount"))
 
 
 def approx_high_value_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
     """Per day: an amount whose percent rank lies within 0.001 of the top-1% threshold."""
-    return analytics.approx_high_value_cutoffs(_fact(spark, folder))
+    rows = _fact(spark, folder, "transaction_date", "transaction_amount")
+    return analytics.approx_high_value_cutoffs(materialize(rows, "dated_amounts"))
 
 
 def tier_mix_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and risk tier: transactions and frauds."""
-    return analytics.tier_mix_by_day(_fact(spark, folder))
+    return analytics.tier_mix_by_day(_fact(spark, folder, "transaction_date", "amount_risk_category", "is_fraud"))
 
 
 # Feed --------------------------------------------------------------------------

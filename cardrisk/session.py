@@ -7,9 +7,11 @@ folder of our own is set only when the session has none (local runs, tests).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +71,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="cardrisk-ckpt-")
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
@@ -92,9 +95,33 @@ def write_and_reread(df: DataFrame, path: str, partition_by: list[str] | None =
     return df.sparkSession.read.parquet(path)
 
 
+# Folders written by materialize since the innermost temporary_tables began.
+_temporary: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("temporary", default=None)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the checkpoint folder and reread it."""
-    return write_and_reread(df, scratch_dir(df.sparkSession, name))
+    path = scratch_dir(df.sparkSession, name)
+    if _temporary.get() is not None:
+        _temporary.get().append((df.sparkSession, path))
+    return write_and_reread(df, path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Delete the tables that :func:`materialize` writes inside this block when it ends.
+
+    For jobs that store their result: a finished job leaves only its tables.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for spark, path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def bounded_lookup(df: DataFrame, name: str, max_rows: int) -> tuple[DataFrame, int]:
@@ -112,15 +139,3 @@ def bounded_lookup(df: DataFrame, name: str, max_rows: int) -> tuple[DataFrame,
     if rows <= max_rows:
         return F.broadcast(stored), rows
     return stored, rows
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path for a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -1,8 +1,8 @@
-"""Parquet tables: read, replace safely, publish, and write the date-partitioned fact."""
+"""Parquet tables: replace safely, publish, and write the date-partitioned fact."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardrisk.sources import fs
@@ -12,11 +12,6 @@ FACT_PARTITION = "transaction_date"
 FACT_CLUSTER = ["is_fraud", "amount_risk_category"]
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table (file or folder)."""
-    return spark.read.parquet(path)
-
-
 def table_sink(df: DataFrame, path: str) -> DataFrame:
     """Rebuild a table in full at ``path`` and return the stored copy."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
@@ -61,13 +56,7 @@ def partitioned_sink(fact: DataFrame, path: str, observation: Observation | None
         .partitionBy(FACT_PARTITION)
         .parquet(path)
     )
-    return read_fact(fact.sparkSession, path, fact.columns)
-
-
-def read_fact(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """The stored fact with its partition column restored to the published order."""
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
+    return fact.sparkSession.read.parquet(path).select(*fact.columns)
 
 
 def preview(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:

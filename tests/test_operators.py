@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from cardrisk import session
 from cardrisk.operators import analytics
 from cardrisk.operators.feed import staged_feed
 from cardrisk.operators.merge import create_table, merge_into
@@ -179,27 +180,6 @@ def test_fact_for_date_reads_one_partition(spark, data_dir):
     assert "PartitionFilters: [isnotnull(transaction_date" in plan
 
 
-def test_range_and_window_day_ranks_agree(spark, data_dir):
-    from cardrisk.operators.scoring import amount_rank_table
-
-    dated = Q._dated(spark, f"{data_dir}/odd").select("transaction_date", "amount")
-    small = [tuple(r) for r in amount_rank_table(dated, max_rows=10).collect()]
-    ranged = [tuple(r) for r in amount_rank_table(dated, max_rows=None).collect()]
-    ok, msg = rows_equal(small, ranged, rel=0.0, abs_tol=0.0)
-    assert ok, msg
-
-
-def test_bucketed_and_single_window_gaps_agree(spark, data_dir):
-    from cardrisk.operators.features import busy_seconds, second_gaps
-
-    staged = Q._staged(spark, f"{data_dir}/odd")
-    seconds = busy_seconds(staged)
-    a = [tuple(r) for r in second_gaps(seconds, bounded=True).collect()]
-    b = [tuple(r) for r in second_gaps(seconds, bounded=False).collect()]
-    ok, msg = rows_equal(a, b, rel=0.0, abs_tol=0.0)
-    assert ok, msg
-
-
 def test_scored_upsert_is_idempotent(spark, data_dir):
     from cardrisk.operators.feed import first_arrivals
     from cardrisk.operators.upsert import upsert_scored
@@ -274,7 +254,7 @@ def test_failed_load_keeps_the_old_table(spark):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_sketch_narrowed_cutoffs_match_the_full_rank_choice(spark, data_dir, scale):
     fact = Q.scored_transactions(spark, f"{data_dir}/{scale}")
-    narrowed = [tuple(r) for r in analytics.approx_high_value_cutoffs(fact, min_sketch_rows=10).collect()]
+    narrowed = [tuple(r) for r in analytics.approx_high_value_cutoffs(fact).collect()]
     full = [tuple(r) for r in analytics.exact_high_value_cutoffs(fact).collect()]
     ok, msg = rows_equal(narrowed, full, rel=0.0, abs_tol=0.0)
     assert ok, msg
@@ -295,3 +275,21 @@ def test_fact_gaps_agree_with_gaps_per_second(spark, data_dir):
         if ts is not None:
             assert gaps[-1] == expected["gap_seconds"] and all(g == 0 for g in gaps[:-1])
         assert sum(r["velocity_flag"] for r in rows) == expected["velocity_rows"]
+
+
+def test_reports_store_only_the_columns_they_use(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    assert "cardrisk-transactions" not in _plan(Q.fraud_rate_by_hour(spark, folder))
+    plan = _plan(Q.daily_summary(spark, folder))
+    assert "cardrisk-transactions" in plan and "V1" not in plan and "transaction_id" not in plan
+
+
+def test_a_finished_build_leaves_only_its_tables(spark, tmp_path):
+    scratch = session.checkpoint_root(spark)
+    before = set(os.listdir(scratch))
+    layers = jobs.build_layers(worked_raw(spark), str(tmp_path))
+    assert set(os.listdir(scratch)) == before
+    assert sorted(os.listdir(tmp_path)) == ["fraud_daily", "fraud_fact", "fraud_hourly"]
+    # The published views don't need the deleted copies.
+    assert layers.features.count() == spark.table(jobs.FEATURES_VIEW).count() == layers.fact.count() == 15
+    assert spark.table(jobs.STAGED_VIEW).count() == 16
