@@ -20,11 +20,15 @@ from cardrisk.operators.feed import distinct_records, is_valid
 from cardrisk.operators.quality import (
     FACT_CHECKS,
     RAW_CHECKS,
+    fact_quality,
     failure_counts,
+    raw_and_staging_quality,
     unique_failures,
     with_staged_columns,
 )
+from cardrisk.operators.fraud_model import first_held_out_date, fraud_probability, train_fraud_model
 from cardrisk.operators.reconcile import reconcile_daily, reconcile_hourly
+from cardrisk.operators.repair import merged_rows
 from cardrisk.operators.scoring import score_transactions
 from cardrisk.functions.columns import anchor_timestamp, clean_double
 from cardrisk.operators.staging import conform_raw, stage_transactions
@@ -175,9 +179,35 @@ def gated_build(raw: DataFrame, target: str, settings: RiskSettings = DEFAULT_SE
     return spark.createDataFrame(report, BUILD_REPORT_DDL)
 
 
+def store_raw(rows: DataFrame, target: str) -> DataFrame:
+    """Replace the raw table under ``target``; report table, rows and bytes.
+
+    The table is partitioned by delivery batch.  These rows belong to none, so
+    appending a feed never touches them.
+    """
+    loaded = conform_raw(rows).withColumn("batch_id", F.lit(None).cast("long"))
+    return load_overwrite(loaded, table_paths(target)[RAW_TABLE], RAW_TABLE, ("batch_id",))
+
+
 def load_raw_table(spark: SparkSession, csv_path: str, target: str) -> DataFrame:
     """Replace the raw table under ``target`` with the CSV's rows; report table, rows and bytes."""
-    return load_overwrite(csv_scan(spark, csv_path), table_paths(target)[RAW_TABLE], RAW_TABLE)
+    return store_raw(csv_scan(spark, csv_path), target)
+
+
+def append_feed(feed: DataFrame, target: str) -> None:
+    """Append the feed's valid records to the raw table under ``target``, each feed_seq once.
+
+    A batch replaces its own folder of the table, so appending it again, also
+    after a stop, changes nothing.  A batch must be whole in ``feed``.
+    """
+    batches = distinct_records(feed).where(is_valid()).select(*RAW_COLUMNS, "batch_id")
+    (
+        batches.repartitionByRange("batch_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(table_paths(target)[RAW_TABLE])
+    )
 
 
 def full_refresh(spark: SparkSession, csv_path: str, target: str, settings: RiskSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -190,25 +220,80 @@ def full_refresh(spark: SparkSession, csv_path: str, target: str, settings: Risk
     return gated_build(raw, target, settings)
 
 
-def valid_feed_rows(feed: DataFrame) -> DataFrame:
-    """The 31 raw fields of every valid feed record, each feed_seq once."""
-    return distinct_records(feed).where(is_valid()).select(*RAW_COLUMNS)
-
-
 def append_feed_and_refresh(
-    raw: DataFrame, feed: DataFrame, target: str, settings: RiskSettings = DEFAULT_SETTINGS
+    spark: SparkSession, feed: DataFrame, target: str, settings: RiskSettings = DEFAULT_SETTINGS
 ) -> Layers:
-    """Append valid feed records to the raw table and rebuild every layer from it.
+    """Append valid feed records to the raw table under ``target`` and rebuild every layer from it."""
+    append_feed(feed, target)
+    return build_layers(spark.read.parquet(table_paths(target)[RAW_TABLE]), target, settings)
+
+
+def data_tests(raw: DataFrame, fact: DataFrame, daily: DataFrame, hourly: DataFrame) -> DataFrame:
+    """All 24 data tests over stored tables, none gating another."""
+    return raw_and_staging_quality(conform_raw(raw)).unionByName(fact_and_summary_tests(fact, daily, hourly))
+
 
-    The combined rows are stored in full under the checkpoint folder before the
-    raw table is replaced, so ``raw`` may be that very table.  The rebuild equals
-    a full build over the combined rows.
+def fact_and_summary_tests(fact: DataFrame, daily: DataFrame, hourly: DataFrame) -> DataFrame:
+    """The 14 tests on a stored fact and the reconciliation of both summaries with it."""
+    report = fact_quality(fact)
+    for relation, differing in [("daily", reconcile_daily(fact, daily)), ("hourly", reconcile_hourly(fact, hourly))]:
+        found = differing.agg(F.count(F.lit(1)).alias("failures")).select(
+            F.lit(relation).alias("relation"),
+            F.lit("reconcile").alias("check"),
+            F.lit("priority_review_transactions_count").alias("column_name"),
+            "failures",
+            (F.col("failures") == 0).alias("passed"),
+        )
+        report = report.unionByName(found)
+    return report
+
+
+def load_append_and_test(spark: SparkSession, csv_path: str, feed: DataFrame, target: str) -> DataFrame:
+    """Land, check and load a file, append the feed, rebuild, and test what is stored.
+
+    The report of the file's checks is stored as ``file_checks`` and stops
+    nothing.  Returns one row per data test, with the rows of its relation.
     """
-    paths = table_paths(target)
-    extended = conform_raw(raw).unionByName(conform_raw(valid_feed_rows(feed)))
+    landing = f"{target.rstrip('/')}/landing"
+    land_files(spark, csv_path, landing)
+    table_sink(raw_file_checks(spark, landing), f"{target.rstrip('/')}/file_checks")
+    load_raw_table(spark, landing, target)
+    append_feed_and_refresh(spark, feed, target)
+    raw, fact, daily, hourly = (spark.read.parquet(path) for path in table_paths(target).values())
+    relations = {"raw": raw, "staged": raw, "fact": fact, "daily": daily, "hourly": hourly}
+    sizes = spark.createDataFrame([(name, t.count()) for name, t in relations.items()], "relation string, row_count long")
+    return data_tests(raw, fact, daily, hourly).join(F.broadcast(sizes), "relation").select(
+        "relation", "check", "column_name", "row_count", "failures", "passed"
+    )
+
+
+def repair_fact(fact: DataFrame, target: str, settings: RiskSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Rebuild a damaged fact and both summaries from its own rows; return the repaired fact.
+
+    Rows of one transaction_id merge into one and are scored afresh.  Ids that
+    can't be saved go to the ``quarantine`` table with each reason, and the
+    data tests on the new tables to ``repair_tests``.
+    """
+    root, paths = target.rstrip("/"), table_paths(target)
     with temporary_tables():
-        stored = table_sink(materialize(extended, "raw-with-feed"), paths[RAW_TABLE])
-    return build_layers(stored, target, settings)
+        merged = materialize(merged_rows(fact), "merged_rows")
+        table_sink(merged.select("transaction_id", F.explode("reasons").alias("reason")), f"{root}/quarantine")
+        features, bounds = feature_rows(merged.where(F.size("reasons") == 0).drop("reasons"), settings)
+        repaired = partitioned_sink(score_transactions(features, settings, bounds.days()), paths[FACT_TABLE])
+    daily = table_sink(daily_summary(repaired, settings), paths[DAILY_TABLE])
+    hourly = table_sink(hourly_summary(repaired, settings), paths[HOURLY_TABLE])
+    table_sink(fact_and_summary_tests(repaired, daily, hourly), f"{root}/repair_tests")
+    return repaired
+
+
+def score_last_days(fact: DataFrame, model: str, holdout_days: int = 4) -> DataFrame:
+    """Train the fraud classifier on earlier days, store it at ``model`` and score the last days with it.
+
+    Rows without a date are left out.
+    """
+    first = first_held_out_date(fact, holdout_days)
+    train_fraud_model(fact.where(F.col("transaction_date") < F.lit(first).cast("date")), model)
+    return fraud_probability(fact.where(F.col("transaction_date") >= F.lit(first).cast("date")), model)
 
 
 def dataset_profile(rows: DataFrame, column_count: int, size_bytes: int, label: str = "Class") -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.functions.columns import flag, off_peak_flags, risk_category
-from cardrisk.operators import analytics, feed as feed_ops, quality, reconcile
+from cardrisk.operators import analytics, feed as feed_ops, history, profile, quality, reconcile
+from cardrisk.operators.chargebacks import current_labels, restated_fraud
 from cardrisk.operators.features import (
     amount_statistics as amount_stats,
     deduplicate,
@@ -30,14 +31,19 @@ from cardrisk.plans import jobs
 from cardrisk.schema import FACT_COLUMNS, RAW_COLUMNS, V_COLUMNS
 from cardrisk.session import materialize, scratch_dir
 from cardrisk.settings import DEFAULT_SETTINGS
+from cardrisk.sources import fs
 from cardrisk.sources.tables import partitioned_sink, preview
 
 BUSIEST_DAY = "2013-09-07"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The stored table ``name`` of a folder of tables."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """The stored table ``name`` of a folder of tables, or of the folder a build wrote its tables to."""
+    root = folder.rstrip("/")
+    path = f"{root}/{name}.parquet"
+    if not fs.exists(spark, path):
+        path = f"{root}/{jobs.RAW_TABLE if name == 'card_txn_raw' else name}"
+    return spark.read.parquet(path)
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,28 +236,7 @@ def rollup_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def data_tests_report(spark: SparkSession, folder: str) -> DataFrame:
     """All 24 data tests over the stored tables, without gating."""
-    fact = _stored_fact(spark, folder)
-    parts = [
-        quality.raw_and_staging_quality(_raw(spark, folder)),
-        quality.fact_quality(fact),
-    ]
-    for relation, rec in [
-        ("daily", reconcile.reconcile_daily(fact, table(spark, folder, "fraud_daily"))),
-        ("hourly", reconcile.reconcile_hourly(fact, table(spark, folder, "fraud_hourly"))),
-    ]:
-        parts.append(
-            rec.agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit(relation).alias("relation"),
-                F.lit("reconcile").alias("check"),
-                F.lit("priority_review_transactions_count").alias("column_name"),
-                F.col("failures").cast("long").alias("failures"),
-                (F.col("failures") == 0).alias("passed"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return jobs.data_tests(*[table(spark, folder, t) for t in ("card_txn_raw", "fraud_fact", "fraud_daily", "fraud_hourly")])
 
 
 # Stored fact and summaries ---------------------------------------------------
@@ -395,8 +380,8 @@ def incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
 def append_feed_and_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Append the feed's valid records to the raw rows, rebuild, and return the daily summary."""
     target = scratch_dir(spark, "append_refresh")
-    layers = jobs.append_feed_and_refresh(table(spark, folder, "card_txn_raw"), _feed(spark, folder), target)
-    return layers.daily
+    jobs.store_raw(table(spark, folder, "card_txn_raw"), target)
+    return jobs.append_feed_and_refresh(spark, _feed(spark, folder), target).daily
 
 
 def incremental_scored_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -417,3 +402,38 @@ def incremental_scored_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def amount_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per date: amount mean and deviation against the global statistics the z-score uses."""
     return analytics.amount_drift_by_day(_staged(spark, folder))
+
+
+def repair_stored_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fact repaired from its own rows, with both summaries rebuilt under a fresh folder."""
+    return jobs.repair_fact(_stored_fact(spark, folder), scratch_dir(spark, "repair")).select(*FACT_COLUMNS)
+
+
+def chargeback_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date: frauds as loaded and under each transaction's latest label."""
+    labels = current_labels(_raw(spark, folder), _feed(spark, folder))
+    return restated_fraud(materialize(labels, "current_labels"))
+
+
+def fraud_model(spark: SparkSession, folder: str, holdout_days: int = 4) -> DataFrame:
+    """Transactions of the last days with the fraud probability of a model trained on earlier days."""
+    model = scratch_dir(spark, "fraud_model")
+    scored = jobs.score_last_days(materialize(_fact(spark, folder), "fact"), model, holdout_days)
+    return scored.select(
+        "transaction_id",
+        "transaction_timestamp",
+        "transaction_date",
+        "transaction_amount",
+        "is_fraud",
+        "fraud_probability",
+    )
+
+
+def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per transaction: amount and velocity features from earlier transactions only."""
+    return history.point_in_time_features(deduplicate(_staged(spark, folder)))
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing and distinct values, mean, deviation, extremes and quartiles of every raw column."""
+    return profile.column_profile(_raw(spark, folder))

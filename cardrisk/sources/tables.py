@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardrisk.sources import fs
-from cardrisk.session import scratch_dir
+from cardrisk.session import materialize, temporary_tables
 
 FACT_PARTITION = "transaction_date"
 FACT_CLUSTER = ["is_fraud", "amount_risk_category"]
@@ -18,7 +18,9 @@ def table_sink(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def load_overwrite(df: DataFrame, path: str, table_name: str = "raw_transactions") -> DataFrame:
+def load_overwrite(
+    df: DataFrame, path: str, table_name: str = "raw_transactions", partition_by: tuple[str, ...] = ()
+) -> DataFrame:
     """Replace the table at ``path`` with the rows of ``df``; report name, rows and bytes.
 
     The input is first read in full into a staging copy under the checkpoint
@@ -27,10 +29,11 @@ def load_overwrite(df: DataFrame, path: str, table_name: str = "raw_transactions
     """
     spark = df.sparkSession
     observation = Observation("load")
-    staged_path = scratch_dir(spark, "load")
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(staged_path)
-    rows = int(observation.get["rows"])
-    spark.read.parquet(staged_path).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    with temporary_tables():
+        staged = materialize(df.observe(observation, F.count(F.lit(1)).alias("rows")), "load")
+        rows = int(observation.get["rows"])
+        writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(path)
     size = fs.size_bytes(spark, path)
     return spark.createDataFrame(
         [(table_name, rows, size)], "table_name string, row_count bigint, size_bytes bigint"

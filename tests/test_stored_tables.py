@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardrisk.functions.columns import anchor_timestamp
+from cardrisk.operators.feed import distinct_records, is_valid
 from cardrisk.operators.upsert import upsert_scored
 from cardrisk.plans import jobs
 from cardrisk.schema import RAW_COLUMNS
 from cardrisk.sources.csv import csv_scan
 from cardrisk.sources.tables import partitioned_sink
+from tests.compare import rows_equal
 
 
 @pytest.fixture
@@ -30,14 +32,16 @@ def test_every_time_that_fits_a_timestamp_gets_one(spark):
 def test_appending_to_the_raw_table_in_place(spark, data_dir, raw, tmp_path):
     feed = spark.read.parquet(f"{data_dir}/sf0.001/card_txn_feed.parquet")
     target = str(tmp_path / "tables")
-    jobs.table_sink(jobs.conform_raw(raw), jobs.table_paths(target)[jobs.RAW_TABLE])
-    halves = [feed.where(F.col("feed_seq") % 2 == k) for k in (0, 1)]
-    for half in halves:
-        stored = spark.read.parquet(jobs.table_paths(target)[jobs.RAW_TABLE])
-        layers = jobs.append_feed_and_refresh(stored, half, target)
-    whole = jobs.append_feed_and_refresh(raw, feed, str(tmp_path / "whole"))
-    assert layers.fact.count() == whole.fact.count() > raw.distinct().count()
-    assert layers.fact.select("transaction_id").exceptAll(whole.fact.select("transaction_id")).isEmpty()
+    jobs.store_raw(raw, target)
+    for half in (0, 1, 1):  # the second half arrives twice
+        layers = jobs.append_feed_and_refresh(spark, feed.where(F.col("batch_id") % 2 == half), target)
+    valid = distinct_records(feed).where(is_valid()).select(*RAW_COLUMNS)
+    assert spark.read.parquet(jobs.table_paths(target)[jobs.RAW_TABLE]).count() == raw.count() + valid.count()
+    whole = jobs.build_layers(raw.unionByName(valid), str(tmp_path / "whole"))
+    for name in ("fact", "daily", "hourly"):
+        rows = [[tuple(r) for r in getattr(found, name).collect()] for found in (layers, whole)]
+        ok, message = rows_equal(*rows)
+        assert ok, message
 
 
 def test_a_day_is_few_files_in_order(spark, data_dir, tmp_path):
