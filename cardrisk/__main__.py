@@ -1,6 +1,10 @@
 """Command line: run a job or a named query with spark-submit or ``python -m cardrisk``.
 
     python -m cardrisk full-refresh --csv /landing/creditcard.csv --target /warehouse/cardrisk
+    python -m cardrisk land --source /incoming/creditcard.csv --landing /landing
+    python -m cardrisk check-file --csv /landing/creditcard.csv
+    python -m cardrisk load --csv /landing/creditcard.csv --target /warehouse/cardrisk
+    python -m cardrisk append-feed --feed /incoming/feed --target /warehouse/cardrisk
     python -m cardrisk gated-build --raw /warehouse/cardrisk/raw_transactions --target /warehouse/cardrisk
     python -m cardrisk query daily_summary --tables /data/tables --out /reports/daily
     python -m cardrisk list
@@ -40,6 +44,17 @@ def main(argv: list[str] | None = None) -> None:
     gb = sub.add_parser("gated-build", help="build every layer from a stored raw table, gated by the data tests")
     gb.add_argument("--raw", required=True)
     gb.add_argument("--target", required=True)
+    land = sub.add_parser("land", help="copy a file or folder into the landing zone and profile it")
+    land.add_argument("--source", required=True)
+    land.add_argument("--landing", required=True)
+    check = sub.add_parser("check-file", help="run the four checks on a raw transaction file")
+    check.add_argument("--csv", required=True)
+    load = sub.add_parser("load", help="replace the raw table with a CSV's rows")
+    load.add_argument("--csv", required=True)
+    load.add_argument("--target", required=True)
+    append = sub.add_parser("append-feed", help="append feed batches to the raw table and rebuild every layer")
+    append.add_argument("--feed", required=True)
+    append.add_argument("--target", required=True)
     q = sub.add_parser("query", help="run a named query over a folder of tables")
     q.add_argument("name")
     q.add_argument("--tables", required=True)
@@ -53,6 +68,14 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     if args.command == "full-refresh":
         jobs.full_refresh(spark, args.csv, args.target).show(30, truncate=False)
+    elif args.command == "land":
+        jobs.land_and_profile(spark, args.source, args.landing).show(truncate=False)
+    elif args.command == "check-file":
+        jobs.raw_file_checks(spark, args.csv).show(truncate=False)
+    elif args.command == "load":
+        jobs.load_raw_table(spark, args.csv, args.target).show(truncate=False)
+    elif args.command == "append-feed":
+        jobs.append_feed_and_refresh(spark, spark.read.parquet(args.feed), args.target).daily.show(50, truncate=False)
     elif args.command == "gated-build":
         jobs.gated_build(spark.read.parquet(args.raw), args.target).show(30, truncate=False)
     else:

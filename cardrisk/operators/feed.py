@@ -135,6 +135,15 @@ def body_key(prefix: str = "") -> Column:
     return F.expr(record_key_sql(fields))
 
 
+def sharing_a_time(raw: DataFrame, feed: DataFrame) -> DataFrame:
+    """The raw rows whose Time occurs in the feed: the only ones a feed record can equal.
+
+    It keeps the key over all fields from being computed for the whole table.
+    """
+    times = feed.select(clean_double("Time").alias("_time")).distinct()
+    return raw.join(times, clean_double("Time").eqNullSafe(F.col("_time")), "left_semi")
+
+
 def relabels(raw: DataFrame, feed: DataFrame) -> DataFrame:
     """Raw transactions the feed resent with a different, non-NULL label.
 
@@ -145,10 +154,10 @@ def relabels(raw: DataFrame, feed: DataFrame) -> DataFrame:
     """
     fields = ["Time", *V_COLUMNS, "Amount"]
     raw_d = (
-        raw.where(F.col("Class").isNotNull())
+        sharing_a_time(raw.where(F.col("Class").isNotNull()), feed)
         .select(*[clean_double(c).alias(c) for c in fields], F.col("Class").alias("raw_class"))
-        .dropDuplicates()
         .withColumn("_bk", body_key())
+        .dropDuplicates(["_bk", "raw_class"])
     )
     feed_d = (
         distinct_records(feed)
@@ -165,7 +174,7 @@ def relabels(raw: DataFrame, feed: DataFrame) -> DataFrame:
 
 def resends(raw: DataFrame, feed: DataFrame) -> DataFrame:
     """Feed records equal in all 31 fields to at least one raw row, with the raw copy count."""
-    raw_keys = raw.select(transaction_key().alias("transaction_id")).groupBy("transaction_id").agg(
+    raw_keys = sharing_a_time(raw, feed).select(transaction_key().alias("transaction_id")).groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("raw_copies")
     )
     recs = distinct_records(feed).select(
@@ -175,11 +184,11 @@ def resends(raw: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def touched_dates(
-    raw_staged: DataFrame, feed: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS
+    raw: DataFrame, feed: DataFrame, settings: RiskSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Per event date: the new feed transactions an upsert adds, how many are late or fraud."""
     arrivals = first_arrivals(feed, settings)
-    known = raw_staged.select("transaction_id")
+    known = sharing_a_time(raw, feed).select(transaction_key().alias("transaction_id"))
     new = arrivals.join(known, "transaction_id", "left_anti")
     late = lateness_seconds(F.col("arrived_at"), F.col("transaction_timestamp")) > settings.late_after_seconds
     return (

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from cardrisk.operators.features import deduplicate
 from cardrisk.schema import STAGED_COLUMNS
-from cardrisk.session import materialize
+from cardrisk.session import materialize, temporary_tables
 from cardrisk.sources import fs
+from cardrisk.sources.tables import finish_replacements, in_dates, replace_dates
 
 PARTITION = "transaction_date"
 
@@ -31,19 +32,9 @@ def merge_rows(target: DataFrame, batch: DataFrame, key: str = "transaction_id")
     return kept.withColumn("from_batch", F.lit(False)).unionByName(b.withColumn("from_batch", F.lit(True)))
 
 
-def _date_filter(dates: list) -> F.Column:
-    non_null = [d for d in dates if d is not None]
-    cond = F.col(PARTITION).isin(non_null) if non_null else F.lit(False)
-    if any(d is None for d in dates):
-        cond = cond | F.col(PARTITION).isNull()
-    return cond
-
-
 def create_table(rows: DataFrame, path: str) -> None:
-    """Write staged rows as a new date-partitioned merge table (from_batch false)."""
+    """Write staged rows as a new date-partitioned merge table."""
     out = rows.select(*STAGED_COLUMNS)
-    if "from_batch" not in out.columns:
-        out = out.withColumn("from_batch", F.lit(False))
     (
         out.withColumn(PARTITION, F.to_date("transaction_timestamp"))
         .repartitionByRange(PARTITION, "transaction_id")
@@ -57,24 +48,18 @@ def create_table(rows: DataFrame, path: str) -> None:
 def merge_into(path: str, batch: DataFrame) -> DataFrame:
     """Upsert a staged batch into the table at ``path``, rewriting only touched dates.
 
-    Returns the whole merged table (staged columns and ``from_batch``).
+    Returns the whole merged table; ``from_batch`` is true for ids that occur in this batch.
     """
     spark = batch.sparkSession
-    b = deduplicate(batch.select(*STAGED_COLUMNS)).withColumn(PARTITION, F.to_date("transaction_timestamp"))
-    b = materialize(b, "merge_batch")
-    # One value per touched day: a short list, bounded by the calendar.
-    dates = [r[0] for r in b.select(PARTITION).distinct().collect()]
-    if fs.exists(spark, path):
-        current = spark.read.parquet(path).where(_date_filter(dates))
-    else:
-        current = b.limit(0)
-    merged = merge_rows(current, b).withColumn(PARTITION, F.to_date("transaction_timestamp"))
-    merged = materialize(merged, "merge_rows")
-    (
-        merged.repartitionByRange(PARTITION, "transaction_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(path)
-    )
-    return spark.read.parquet(path).select(*STAGED_COLUMNS, "from_batch")
+    finish_replacements(spark, path, [])
+    with temporary_tables():
+        b = deduplicate(batch.select(*STAGED_COLUMNS)).withColumn(PARTITION, F.to_date("transaction_timestamp"))
+        b = materialize(b, "merge_batch")
+        # One value per touched day: a short list, bounded by the calendar.
+        dates = [r[0] for r in b.select(PARTITION).distinct().collect()]
+        current = spark.read.parquet(path).where(in_dates(dates)) if fs.exists(spark, path) else b.limit(0)
+        merged = merge_rows(current, b).drop("from_batch")
+        replace_dates(merged.withColumn(PARTITION, F.to_date("transaction_timestamp")), path, [])
+    keys = deduplicate(batch.select("transaction_id")).withColumn("from_batch", F.lit(True))
+    table = spark.read.parquet(path).select(*STAGED_COLUMNS).join(keys, "transaction_id", "left")
+    return table.withColumn("from_batch", F.coalesce("from_batch", F.lit(False)))

@@ -351,7 +351,7 @@ def feed_resends(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_touched_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Per event date: the new, late and fraud feed transactions an upsert adds."""
-    return feed_ops.touched_dates(_staged(spark, folder), _feed(spark, folder))
+    return feed_ops.touched_dates(_raw(spark, folder), _feed(spark, folder))
 
 
 # Jobs that write tables ------------------------------------------------------
@@ -385,7 +385,7 @@ def append_feed_and_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_scored_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Copy the stored fact to a partitioned table, then upsert the feed's new transactions.
+    """Copy the stored fact to a partitioned table, then upsert the transactions that arrived after it.
 
     New rows are scored against the mean and deviation of the stored amounts.
     """
@@ -395,7 +395,7 @@ def incremental_scored_upsert(spark: SparkSession, folder: str) -> DataFrame:
     stats = stored.agg(
         F.avg("transaction_amount").alias("m"), F.stddev_samp("transaction_amount").alias("s")
     ).collect()[0]
-    upsert_scored(path, feed_ops.first_arrivals(_feed(spark, folder)), stats["m"], stats["s"])
+    upsert_scored(path, feed_ops.first_arrivals(table(spark, folder, "fact_arrivals")), stats["m"], stats["s"])
     return spark.read.parquet(path).select(*FACT_COLUMNS)
 
 

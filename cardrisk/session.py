@@ -16,6 +16,8 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cardrisk.sources import fs
+
 # Settings that matter for the jobs: adaptive execution re-plans joins and
 # splits skewed partitions at run time, zone-less clocks, no web UI.
 RECOMMENDED_CONF = {
@@ -120,8 +122,7 @@ def temporary_tables() -> Iterator[None]:
     finally:
         _temporary.reset(token)
         for spark, path in made:
-            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            fs.delete_folder(spark, path)
 
 
 def bounded_lookup(df: DataFrame, name: str, max_rows: int) -> tuple[DataFrame, int]:

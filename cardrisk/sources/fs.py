@@ -62,3 +62,21 @@ def stream_glob(spark: SparkSession, path: str) -> str:
     if is_file(spark, path) and path:
         return path[:-1] + "[" + path[-1] + "]"
     return path
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly under ``path`` (none if it doesn't exist)."""
+    fs, p = _fs_path(spark, path)
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()) if fs.exists(p) else []
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p).close()
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder; only for folders that the calling job has made itself."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.sources import fs
@@ -10,6 +12,8 @@ from cardrisk.session import materialize, temporary_tables
 
 FACT_PARTITION = "transaction_date"
 FACT_CLUSTER = ["is_fraud", "amount_risk_category"]
+# Replacements under way; Spark's readers skip folders with a leading underscore.
+PENDING = "_replacements"
 
 
 def table_sink(df: DataFrame, path: str) -> DataFrame:
@@ -62,6 +66,46 @@ def partitioned_sink(fact: DataFrame, path: str, observation: Observation | None
     return fact.sparkSession.read.parquet(path).select(*fact.columns)
 
 
+def in_dates(dates: list) -> Column:
+    """True for rows stored under one of the dates; None stands for the NULL date."""
+    found = F.col(FACT_PARTITION).isin([d for d in dates if d is not None])
+    return F.coalesce(found, F.lit(None in dates))
+
+
+def replace_dates(rows: DataFrame, path: str, order: list[str]) -> None:
+    """Replace the dates that ``rows`` holds in the date-partitioned table at ``path``.
+
+    The rows are first stored beside the table's dates.  Replacing them is not
+    atomic, so :func:`finish_replacements` can complete it after a stop.
+    """
+    pending = f"{path.rstrip('/')}/{PENDING}/{uuid.uuid4().hex}"
+    rows.write.parquet(f"{pending}/rows")
+    _put_dates(rows.sparkSession, pending, path, order)
+    fs.delete_folder(rows.sparkSession, pending)
+
+
+def finish_replacements(spark: SparkSession, path: str, order: list[str]) -> None:
+    """Complete replacements of dates that were stopped after their rows were stored."""
+    root = f"{path.rstrip('/')}/{PENDING}"
+    for name in fs.folder_names(spark, root):
+        pending = f"{root}/{name}"
+        if fs.exists(spark, f"{pending}/rows/_SUCCESS") and not fs.exists(spark, f"{pending}/done"):
+            _put_dates(spark, pending, path, order)
+            fs.mark(spark, f"{pending}/done")
+
+
+def _put_dates(spark: SparkSession, pending: str, path: str, order: list[str]) -> None:
+    (
+        spark.read.parquet(f"{pending}/rows")
+        .repartitionByRange(FACT_PARTITION, *order, "transaction_id")
+        .sortWithinPartitions(FACT_PARTITION, *order)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(FACT_PARTITION)
+        .parquet(path)
+    )
+
+
 def preview(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:
     """The first ``n`` rows in the given order (ascending, NULLs first): a distributed top-n."""
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)

@@ -27,6 +27,7 @@ from cardrisk.operators.upsert import upsert_scored
 from cardrisk.schema import FEED_SCHEMA, STAGED_COLUMNS
 from cardrisk.settings import DEFAULT_SETTINGS, RiskSettings
 from cardrisk.sources import fs
+from cardrisk.sources.tables import in_dates
 
 INGEST_COLUMNS = [*STAGED_COLUMNS, "first_feed_seq", "arrived_at", "batch_id"]
 
@@ -63,6 +64,7 @@ ALERT_COLUMNS = [
 ]
 ALERT_SCHEMA = T.StructType(
     [
+        T.StructField("transaction_id", T.StringType()),
         T.StructField("first_feed_seq", T.LongType()),
         T.StructField("transaction_timestamp", T.TimestampNTZType()),
         T.StructField("amount", T.DoubleType()),
@@ -98,12 +100,13 @@ def _read_epochs(spark: SparkSession, path: str, schema: T.StructType, below: in
     return spark.read.schema(schema).parquet(path).where(F.col("epoch") < below)
 
 
-def _in_dates(dates: list) -> F.Column:
-    non_null = [d for d in dates if d is not None]
-    cond = F.col("transaction_date").isin(non_null) if non_null else F.lit(False)
-    if any(d is None for d in dates):
-        cond = cond | F.col("transaction_date").isNull()
-    return cond
+def _least_seq(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per transaction, from its least feed_seq.
+
+    A lower feed_seq that arrives in a later micro-batch is stored as a second row.
+    """
+    first = F.min_by(F.struct(*columns), "first_feed_seq").alias("row")
+    return rows.groupBy("transaction_id").agg(first).select("row.*")
 
 
 class FeedIngestWriter:
@@ -156,8 +159,9 @@ class FeedIngestWriter:
         if prev is not None:
             # The touched days of one micro-batch: a short list.
             dates = [r[0] for r in arrivals.select("transaction_date").distinct().collect()]
-            known = prev.where(_in_dates(dates)).select("transaction_id")
-            arrivals = arrivals.join(known, "transaction_id", "left_anti")
+            known = prev.where(in_dates(dates)).select("transaction_id", F.col("first_feed_seq").alias("_seq"))
+            same = (arrivals["transaction_id"] == known["transaction_id"]) & (F.col("_seq") <= F.col("first_feed_seq"))
+            arrivals = arrivals.join(known, same, "left_anti")
         out = f"{self.tx_path}/epoch={epoch}"
         (
             arrivals.write.mode("overwrite")
@@ -174,6 +178,7 @@ class FeedIngestWriter:
         off_peak = off_peak_flags("hour_of_day", self.settings)["is_off_peak_tx"]
         alerts = scored.where(flag(F.abs(F.col("amount_z_score")) >= self.settings.outlier_sigma) & off_peak)
         alerts.select(
+            "transaction_id",
             "first_feed_seq",
             "transaction_timestamp",
             "amount",
@@ -205,7 +210,7 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     path = f"{out_dir.rstrip('/')}/transactions"
     if not fs.exists(spark, path):
         return spark.createDataFrame([], INGEST_SCHEMA).select(*INGEST_COLUMNS)
-    return spark.read.schema(INGEST_SCHEMA).parquet(path).select(*INGEST_COLUMNS)
+    return _least_seq(spark.read.schema(INGEST_SCHEMA).parquet(path), INGEST_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -219,7 +224,7 @@ def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     path = f"{out_dir.rstrip('/')}/alerts"
     if not fs.exists(spark, path):
         return spark.createDataFrame([], ALERT_SCHEMA).select(*ALERT_COLUMNS)
-    return spark.read.schema(ALERT_SCHEMA).parquet(path).select(*ALERT_COLUMNS)
+    return _least_seq(spark.read.schema(ALERT_SCHEMA).parquet(path), ALERT_COLUMNS)
 
 
 class HourlyUpsertWriter:
@@ -241,17 +246,7 @@ class HourlyUpsertWriter:
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
-    if not fs.exists(spark, root):
-        return []
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fsys = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for st in fsys.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("version="):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    return sorted(int(n.split("=", 1)[1]) for n in fs.folder_names(spark, root) if n.startswith("version="))
 
 
 def latest_hourly(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:

@@ -12,6 +12,7 @@ from cardrisk.operators.feed import distinct_records, is_valid
 from cardrisk.operators.upsert import upsert_scored
 from cardrisk.plans import jobs
 from cardrisk.schema import RAW_COLUMNS
+from cardrisk.sources import tables
 from cardrisk.sources.csv import csv_scan
 from cardrisk.sources.tables import partitioned_sink
 from tests.compare import rows_equal
@@ -89,3 +90,28 @@ def test_unreadable_fields_fail_the_load_and_keep_the_old_table(spark, tmp_path,
     stored = spark.read.parquet(jobs.table_paths(target)[jobs.RAW_TABLE]).collect()
     assert [(r.V1, r.V2, r[column]) for r in stored] == [(None, None, 1)]
     assert csv_scan(spark, str(path)).columns == list(RAW_COLUMNS)
+
+
+def test_stored_transactions_are_known_whatever_their_ids(spark, data_dir, tmp_path):
+    """Five stored rows arrive again; nothing is added, though the stored ids have another text."""
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/card_txn_raw.parquet").where("Time is not null")
+    fact = jobs.build_fact(raw).withColumn("transaction_id", F.concat(F.lit("made-up-"), "transaction_id"))
+    path = str(tmp_path / "fact")
+    partitioned_sink(fact, path)
+    again = jobs.stage_transactions(jobs.conform_raw(raw.limit(5)))
+    assert upsert_scored(path, again, 50.0, 40.0) == 0
+
+
+def test_a_stopped_replacement_is_finished_by_the_next_job(spark, data_dir, tmp_path):
+    fact = spark.read.parquet(f"{data_dir}/sf0.001/fraud_fact.parquet").where("transaction_date is not null")
+    path = str(tmp_path / "fact")
+    partitioned_sink(fact, path)
+    day = fact.agg(F.min("transaction_date")).collect()[0][0]
+    changed = fact.where(F.col("transaction_date") == day).withColumn("is_fraud", F.lit(1).cast("long"))
+    # As left behind by a job that stopped between storing the rows and replacing the date.
+    changed.write.parquet(f"{path}/{tables.PENDING}/stopped/rows")
+    for _ in range(2):
+        tables.finish_replacements(spark, path, tables.FACT_CLUSTER)
+        stored = spark.read.parquet(path)
+        assert stored.count() == fact.count()
+        assert stored.where((F.col("transaction_date") == day) & (F.col("is_fraud") != 1)).isEmpty()
