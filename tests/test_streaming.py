@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from cardrisk.operators.feed import first_arrivals, quarantine
+from cardrisk.operators.feed import first_arrivals, is_valid, quarantine
 from cardrisk.plans import queries as Q
 from cardrisk.streaming import feed_stream as fst
 
@@ -86,3 +86,15 @@ def test_streaming_scored_fact_holds_raw_and_new_transactions(spark, data_dir):
              "is_priority_review", "is_evening_tx", "is_late_night_tx", "is_off_peak_tx"]
     assert all(r[f] is not None for r in fact for f in flags)
     assert all(r["is_priority_review"] == (r["is_priority_high_value"] or r["is_priority_off_peak"]) for r in fact)
+
+
+def test_a_lower_feed_seq_in_a_later_batch_wins(spark, data_dir, tmp_path):
+    """Made-up deliveries: one transaction as record 900, then, after a restart, as record 100."""
+    one = Q._feed(spark, f"{data_dir}/sf0.001").where(is_valid()).limit(1)
+    source, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    for number, seq in enumerate([900, 100, 500]):
+        one.withColumn("feed_seq", F.lit(seq).cast("long")).write.parquet(f"{source}/batch={number}")
+        # Frozen statistics that make every amount an outlier.
+        fst.start_feed_ingest(fst.read_feed_stream(spark, source), out, f"{out}/_ck", -1e6, 1.0).awaitTermination()
+    assert [r["first_feed_seq"] for r in fst.read_ingested(spark, out).collect()] == [100]
+    assert [r["first_feed_seq"] for r in fst.read_alerts(spark, out).collect()] in ([], [100])
