@@ -1,9 +1,9 @@
 """Secrets in texts, told from harmless identifiers by a random forest.
 
-Every run of 12 or more key characters with a digit in it is a candidate.  The
-forest judges its length, the transitions between kinds of characters, how much
-of it dictionary words cover, the path or address around it, and the words next
-to it.
+Candidates are all runs of 12 or more key characters, and whatever follows "=" or
+":", however short and with whichever characters.  The forest judges their length, the transitions between kinds of characters, how much
+of them dictionary words cover, the path or address around them, and the words
+next to them.
 """
 
 from __future__ import annotations
@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 from cardrisk.llm.folds import about
 from cardrisk.session import scratch_dir
 
-CANDIDATE = re.compile(r"(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{12,}")
+RUN = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
+#: What follows "=" or ":", in quotes or up to white space.  A quote inside an unquoted value belongs to it unless it opens or closes another.
+VALUE = re.compile(
+    r"""[=:]\s*+(?:"([^"\n]+)"|'([^'\n]+)'|`([^`\n]+)`|((?:[^\s"'`]|(?<![=:,{\[(])["'`](?=[^\s=:,;)\]}>]))+))"""
+)
+#: The same up to the next mark that may begin another value, as in addresses and lists of settings.
+PART = re.compile(r"""[=:][\s"'`]*+([^\s"'`=:&,;]+)""")
+CLOSING = ".,;)]}>"
 NEIGHBOURHOOD = 48
 BUCKETS = 48
 WORD = re.compile(r"[^\W\d_]{2,}")
@@ -66,6 +73,20 @@ def _features_column(dictionary: frozenset[str]) -> Callable:
     return of
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """(start, end) of every candidate, in order; a value and its parts overlap.
+
+    The punctuation that closes a sentence or bracket isn't part of an unquoted value.
+    """
+    spans = {match.span() for match in RUN.finditer(text)}
+    for match in VALUE.finditer(text):
+        start, end = match.span(match.lastindex)
+        spans.add((start, end if match.lastindex < 4 else start + len(match[4].rstrip(CLOSING))))
+    for match in PART.finditer(text):
+        spans.add((match.start(1), match.start(1) + len(match[1].rstrip(CLOSING))))
+    return sorted((start, end) for start, end in spans if start < end)
+
+
 def _candidates_column() -> Callable:
     @F.arrow_udf("array<struct<start: int, before: string, candidate: string, after: string>>")
     def candidates(texts: pa.Array) -> pa.Array:
@@ -73,11 +94,10 @@ def _candidates_column() -> Callable:
         found = []
         for text in texts:
             whole = text.as_py() or ""
-            spans = [match.span() for match in CANDIDATE.finditer(whole)]
             found.append(
                 [
                     {"start": a, "before": whole[max(0, a - NEIGHBOURHOOD) : a], "candidate": whole[a:b], "after": whole[b : b + NEIGHBOURHOOD]}
-                    for a, b in spans
+                    for a, b in candidate_spans(whole)
                 ]
             )
         return pa.array(found, kind)
@@ -113,7 +133,7 @@ def find_secrets(
     ``findings`` has the text ``before`` and ``after`` each ``candidate``, and
     whether it ``is_secret``; rows without a candidate or label are ignored.
 
-    Returns one row per candidate: the id, ``start`` and ``length`` in characters,
+    Returns one row per candidate, also where candidates overlap: the id, ``start`` and ``length`` in characters,
     ``candidate_sha256`` instead of the candidate itself, ``score`` from 0 to 1
     and ``is_secret`` (a score of one half or more).  NULL and empty texts have
     no candidates.  Rows that repeat an id are rated as often.  Other columns are

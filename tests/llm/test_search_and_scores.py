@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardrisk.llm.language_id import learn_languages, predict_language
 from cardrisk.llm.positional_index import benchmark_matches
 from cardrisk.llm.queries import languages, toxicity
-from cardrisk.llm.secret_scan import find_secrets
+from cardrisk.llm.secret_scan import candidate_spans, find_secrets
 from cardrisk.llm.toxicity import DENIED, DIRECTED, GRAMMAR, INSULT, NOT, PLAIN, REPORTED, SAID, TARGET, THREAT, THREATENED, learn_toxicity, toxicity_score
 from tests.llm import brute_force
 from tests.llm.texts import SCHEMA, documents, made_up_texts
@@ -108,3 +108,25 @@ def test_secrets_made_up_for_the_test(spark):
     docs = documents(spark, [(1, f"a token = {hex_(40)} here"), (2, f"the commit {hex_(40)} of"), (3, None), (4, ""), (5, "no candidates")])
     found = find_secrets(docs, spark.createDataFrame(findings, "before string, candidate string, after string, is_secret boolean")).collect()
     assert {(r.doc_id, r.start, r.length, r.is_secret) for r in found} == {(1, 10, 40, True), (2, 11, 40, False)}
+
+
+def test_secrets_of_every_length_and_character_mix(spark):
+    """Keys and passwords without a digit, short or with punctuation; all are made up for the test."""
+    draw = random.Random(4)
+    make = lambda: ["".join(draw.choices("bcdfghkmpqrtvwxzBCDFGHKMPQRTVWXZ", k=14)), "".join(draw.choices("bcdxz2345", k=7)), "k7!" + "".join(draw.choices("xq#9$", k=6))]
+    findings = [("my password: ", secret, " is new", True) for _ in range(60) for secret in make()]
+    findings += [("the colour: ", word, " is new", False) for word in ("green", "ultramarine", "red") for _ in range(60)]
+    secrets = make()
+    docs = documents(spark, [*((i, f"my password: {secret} is new") for i, secret in enumerate(secrets)), (9, "the colour: green is new")])
+    found = find_secrets(docs, spark.createDataFrame(findings, "before string, candidate string, after string, is_secret boolean")).collect()
+    assert {(r.doc_id, r.start, r.length) for r in found if r.is_secret} == {(i, 13, len(secret)) for i, secret in enumerate(secrets)}
+    assert {(r.doc_id, r.length) for r in found if not r.is_secret} == {(9, 5)}
+
+
+def test_candidates_in_settings_and_addresses():
+    """Passwords made up for the test."""
+    found = lambda text: {text[a:b] for a, b in candidate_spans(text)}
+    assert "p w:1" in found('{"n":1,"password":"p w:1"}')
+    assert "a\"b'c" in found("password=a\"b'c.")
+    assert "s!x" in found("http://example.com/?user=me&password=s!x&lang=en")
+    assert found("no such values here") == set()
