@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.llm.folds import about
-from cardrisk.session import scratch_dir
+from cardrisk.session import materialize, scratch_dir
 
 RUN = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 #: What follows "=" or ":", in quotes or up to white space.  A quote inside an unquoted value belongs to it unless it opens or closes another.
@@ -34,7 +35,11 @@ CLOSING = ".,;)]}>"
 NEIGHBOURHOOD = 48
 BUCKETS = 48
 WORD = re.compile(r"[^\W\d_]{2,}")
-DICTIONARY_WORDS = 20_000
+#: A dictionary word is in this share of a group's documents, and in so many at least.
+MIN_SHARE = 1e-3
+MIN_DOCUMENTS = 3
+DICTIONARY_WORD = re.compile(r"[^\W\d_]{3,}")
+COUNTED_WORDS = 1_000_000
 
 _KINDS = np.full(256, 3)
 for _kind, _range in enumerate((b"az", b"AZ", b"09")):
@@ -105,11 +110,53 @@ def _candidates_column() -> Callable:
     return candidates
 
 
-def common_words(docs: DataFrame, rows: int, id_column: str, text_column: str) -> frozenset[str]:
-    """The words of three or more letters that most of about ``rows`` documents use."""
-    words = F.array_distinct(F.split(F.lower(text_column), r"[^\p{L}]+"))
-    counted = about(docs, rows, id_column).select(F.explode(words).alias("word")).where(F.char_length("word") > 2).groupBy("word").count()
-    return frozenset(row.word for row in counted.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect())
+def _document_frequency(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(the group's values, word, number of documents) from (the group's values, text), summed over many documents at a time."""
+    counts, counted, names = defaultdict(Counter), 0, []
+
+    def rows() -> pa.RecordBatch:
+        found = [(*group, word, n) for group, words in counts.items() for word, n in words.items()]
+        columns = [pa.array(column, pa.string()) for column in list(zip(*found))[:-1]]
+        return pa.RecordBatch.from_arrays([*columns, pa.array([row[-1] for row in found], pa.int64())], [*names, "word", "count"])
+
+    for batch in batches:
+        names = batch.schema.names[:-1]
+        for *group, text in zip(*batch.columns):
+            words = set(DICTIONARY_WORD.findall((text.as_py() or "").lower()))
+            if words:
+                counts[tuple(value.as_py() for value in group)].update(words)
+                counted += len(words)
+            if counted > COUNTED_WORDS:
+                yield rows()
+                counts.clear()
+                counted = 0
+    if counts:
+        yield rows()
+
+
+def common_words(docs: DataFrame, text_column: str, group_columns: Sequence[str]) -> frozenset[str]:
+    """The words of three or more letters that are common in any one group of documents.
+
+    Every column of ``group_columns`` groups all documents by its values; a
+    column that ``docs`` lacks is left out, and without any, all documents are
+    one group.  So a small language or source has its own words, however large
+    the others are.
+    """
+    columns = [F.col(c).cast("string") for c in group_columns if c in docs.columns] or [F.lit("")]
+    names = [f"group_{i}" for i in range(len(columns))]
+    grouped = docs.select(F.col(text_column).alias("text"), *[c.alias(name) for c, name in zip(columns, names)])
+    by_column = F.explode(F.array(*[F.struct(F.lit(i).alias("column"), F.col(name).alias("value")) for i, name in enumerate(names)]))
+
+    kinds = ", ".join(f"{name} string" for name in [*names, "word"])
+    counted = grouped.select(*names, "text").mapInArrow(_document_frequency, f"{kinds}, count long")
+    counted = counted.select("word", "count", by_column.alias("group")).groupBy("group", "word").agg(F.sum("count").alias("n"))
+    sizes = grouped.groupBy(*names).count().select("count", by_column.alias("group")).groupBy("group").agg(F.sum("count").alias("documents"))
+
+    counted, sizes = (x.select("group.*", *x.columns[1:]) for x in (counted, sizes))
+    same = (F.col("c.column") == F.col("s.column")) & F.col("c.value").eqNullSafe(F.col("s.value"))
+    common = F.col("n") >= F.greatest(F.lit(MIN_DOCUMENTS), MIN_SHARE * F.col("documents"))
+    found = counted.where(F.col("n") >= MIN_DOCUMENTS).alias("c").join(sizes.alias("s"), same).where(common)
+    return frozenset(row.word for row in found.select("word").distinct().collect())
 
 
 def train_forest(findings: DataFrame, dictionary: frozenset[str], *, rows: int = 20_000, trees: int = 40) -> Transformer:
@@ -120,18 +167,26 @@ def train_forest(findings: DataFrame, dictionary: frozenset[str], *, rows: int =
         F.col("is_secret").cast("double").alias("label"),
         array_to_vector(_features_column(dictionary)(F.col("before"), F.col("candidate"), F.col("after"))).alias("features"),
     )
+    rated = materialize(rated, "rated-findings")  # training reads them several times
     path = scratch_dir(findings.sparkSession, "forest")
     RandomForestClassifier(numTrees=trees, maxDepth=8, seed=9, probabilityCol="chance").fit(rated).save(path)
     return RandomForestClassificationModel.load(path)  # the stored forest has no ties to the training session
 
 
 def find_secrets(
-    docs: DataFrame, findings: DataFrame, *, dictionary_rows: int = 5_000, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    findings: DataFrame,
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    group_columns: Sequence[str] = ("lang", "source"),
 ) -> DataFrame:
     """Rate every candidate in every text with a forest trained on labelled ``findings``.
 
     ``findings`` has the text ``before`` and ``after`` each ``candidate``, and
     whether it ``is_secret``; rows without a candidate or label are ignored.
+    Dictionary words are those common in any one group of documents that agree
+    in one of ``group_columns``, as far as ``docs`` has these columns.
 
     Returns one row per candidate, also where candidates overlap: the id, ``start`` and ``length`` in characters,
     ``candidate_sha256`` instead of the candidate itself, ``score`` from 0 to 1
@@ -139,7 +194,7 @@ def find_secrets(
     no candidates.  Rows that repeat an id are rated as often.  Other columns are
     ignored.
     """
-    dictionary = common_words(docs, dictionary_rows, id_column, text_column)
+    dictionary = common_words(docs, text_column, group_columns)
     forest = train_forest(findings, dictionary)
     found = docs.select(F.col(id_column).alias("id"), F.explode(_candidates_column()(F.col(text_column))).alias("found"))
     rated = found.select(

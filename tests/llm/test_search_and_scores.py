@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardrisk.llm.language_id import learn_languages, predict_language
 from cardrisk.llm.positional_index import benchmark_matches
 from cardrisk.llm.queries import languages, toxicity
-from cardrisk.llm.secret_scan import candidate_spans, find_secrets
+from cardrisk.llm.secret_scan import candidate_spans, common_words, find_secrets
 from cardrisk.llm.toxicity import DENIED, DIRECTED, GRAMMAR, INSULT, NOT, PLAIN, REPORTED, SAID, TARGET, THREAT, THREATENED, learn_toxicity, toxicity_score
 from tests.llm import brute_force
 from tests.llm.texts import SCHEMA, documents, made_up_texts
@@ -130,3 +130,14 @@ def test_candidates_in_settings_and_addresses():
     assert "a\"b'c" in found("password=a\"b'c.")
     assert "s!x" in found("http://example.com/?user=me&password=s!x&lang=en")
     assert found("no such values here") == set()
+
+
+def test_dictionary_has_the_words_of_small_languages_and_sources(spark):
+    """25,000 words of one language, each more frequent than any word of the others."""
+    word = lambda n: F.translate(F.lpad((n % 25_000).cast("string"), 5, "0"), "0123456789", "abcdefghij")
+    text = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(99)), lambda i: word(F.col("id") * 100 + i)), " ")
+    large = spark.range(5_000).select(text.alias("text"), F.lit("en").alias("lang"), F.lit("web").alias("source"))
+    small = spark.createDataFrame([("petite parole", "fr", "web"), ("rare manual", "en", "handbook"), ("no language", None, None)] * 4, large.schema.names)
+    words = common_words(large.union(small), "text", ["lang", "source"])
+    assert {"petite", "parole", "rare", "manual", "language", "abcde"} <= words
+    assert "parole" in common_words(small, "text", ["no such column"])
