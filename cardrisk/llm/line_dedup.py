@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +39,7 @@ def drop_shared_lines(
     min_chars: int = 20,
     id_column: str = "doc_id",
     text_column: str = "text",
+    carried_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Drop lines that at least ``min_documents`` documents hold, except in the last of them.
 
@@ -45,13 +48,13 @@ def drop_shared_lines(
     part of the corpus shares.  Lines under ``min_chars`` characters always stay.
 
     Returns one row per document: the id, ``n_lines`` before dropping,
-    ``n_dropped`` and the remaining ``text``.  A NULL or empty text is one empty
+    ``n_dropped``, the remaining ``text`` and the row's ``carried_columns``.  A NULL or empty text is one empty
     line.  The document with the greatest id keeps all its copies of a line.
-    Ids are expected to be unique; rows that repeat an id count as documents of
-    their own and lose the same line positions; a document without an id keeps
-    all its lines.  Other columns are ignored.
+    Rows that repeat an id count as documents of their own, and each loses its own
+    shared lines; a document without an id keeps all its lines.  Other columns are ignored.
     """
-    source = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
+    source = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"), F.struct(F.lit(0), *carried_columns).alias("carried"))
+    source = source.withColumn("digest", F.xxhash64("text"))  # tells rows of one id apart
     long_enough = F.char_length("line") >= min_chars
     key = [F.xxhash64("line").alias("key_a"), F.xxhash64(F.lit(1), F.col("line")).alias("key_b")]
 
@@ -64,18 +67,19 @@ def drop_shared_lines(
         .where(F.col("documents") >= min_documents)
     )
     dropped = (
-        source.select("doc", F.posexplode(line_keys(F.col("text"))).alias("position", "line"))
+        source.select("doc", "digest", F.posexplode(line_keys(F.col("text"))).alias("position", "line"))
         .where(long_enough)
-        .select("doc", "position", *key)
+        .select("doc", "digest", "position", *key)
         .join(shared, ["key_a", "key_b"])
         .where(F.col("doc") < F.col("keeper"))
-        .groupBy("doc")
+        .groupBy("doc", "digest")
         .agg(F.collect_set("position").alias("positions"))
     )
     text = F.coalesce(F.col("text"), F.lit(""))
-    return source.join(dropped, "doc", "left").select(
+    return source.join(dropped, ["doc", "digest"], "left").select(
         F.col("doc").alias(id_column),
         (F.char_length(text) - F.char_length(F.translate(text, "\n", "")) + 1).cast("long").alias("n_lines"),
         F.coalesce(F.array_size("positions"), F.lit(0)).cast("long").alias("n_dropped"),
         without_lines(F.col("text"), F.col("positions")).alias("text"),
+        *[F.col("carried")[column].alias(column) for column in carried_columns],
     )

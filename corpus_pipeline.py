@@ -28,21 +28,34 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that three or more of them share; the last one keeps them."""
-    kept = drop_shared_lines(docs).select("doc_id", F.struct("text").alias("kept"))
-    columns = [F.col("kept.text").alias("text") if c == "text" else F.char_length("kept.text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns]
-    return docs.join(kept, "doc_id").select(*columns)
+    others = F.struct(F.lit(0), *[c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]).alias("others")
+    kept = drop_shared_lines(docs.select("doc_id", "text", others), carried_columns=["others"])
+    own = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.char_length("text").cast("long").alias("n_chars")}
+    return kept.select(*[own.get(c, F.col("others")[c].alias(c)) for c in docs.columns])
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the smallest id, of every group of near duplicates."""
-    first = near_duplicate_groups(docs).where(F.col("doc_id") == F.col("component_id"))
-    return docs.join(first, "doc_id", "left_semi")
+    """One document, that with the smallest id, of every group of near duplicates.
+
+    Of rows that repeat an id, one stays.  Documents without an id all stay.
+    """
+    known = docs.where(F.col("doc_id").isNotNull())
+    first = near_duplicate_groups(known).where(F.col("doc_id") == F.col("component_id"))
+    ids = first.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
+    kept = known.join(ids, "doc_id")
+    once = kept.where(F.col("rows") == 1).select(*docs.columns)
+    repeated = kept.where(F.col("rows") > 1).select(*docs.columns).dropDuplicates(["doc_id"])
+    return once.unionByName(repeated).unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that contain no passage of the benchmark."""
-    found = benchmark_matches(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.where(F.col("n_hit") > 0), "doc_id", "left_anti")
+    """Documents that contain no passage of the benchmark; those without an id are told apart by their text."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    found = benchmark_matches(docs.where(F.col("doc_id").isNotNull()), benchmark).where(F.col("n_hit") > 0)
+    known = docs.where(F.col("doc_id").isNotNull()).join(found, "doc_id", "left_anti")
+    nameless = docs.where(F.col("doc_id").isNull()).withColumn("digest", F.sha2(F.coalesce("text", F.lit("")), 256))
+    found = benchmark_matches(nameless, benchmark, id_column="digest").where(F.col("n_hit") > 0)
+    return known.unionByName(nameless.join(found, "digest", "left_anti").select(*docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
