@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.llm.folds import about
+from cardrisk.llm.folds import about_each
 from cardrisk.llm.text import run_hashes, text_slices
 
 UNDETERMINED = "und"
@@ -75,18 +75,18 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_languages(
     docs: DataFrame, *, rows: int = 20_000, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang"
 ) -> LanguageFilter:
-    """Fill a filter from about ``rows`` documents with a known language.
+    """Fill a filter from about ``rows`` documents of every known language, or all if it has fewer.
 
     An n-gram belongs to a language if it is at least ``MIN_SHARE`` of the
     language's n-grams, so each language has 50,000 at most.
     """
     known = docs.where(F.col(text_column).isNotNull() & F.col(language_column).isNotNull())
-    sample = about(known, rows, id_column).select(text_column, F.col(language_column).cast("string"))
-    grams = sample.mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    known = known.select(F.col(text_column).alias("text"), F.col(language_column).cast("string").alias("lang"), F.col(id_column).alias("id"))
+    sample, documents = about_each(known, rows, "id", "lang")
+    grams = sample.select("text", "lang").mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     totals = grams.groupBy("lang").agg(F.sum("n").alias("total"))
     common = grams.join(F.broadcast(totals), "lang").where(F.col("n") >= MIN_SHARE * F.col("total")).collect()
-    size = {row.lang: row.total for row in common}
-    languages = sorted(size, key=lambda x: (-size[x], x))
+    languages = sorted({row.lang for row in common}, key=lambda x: (-documents[x], x))
     if len(languages) > 64:
         raise ValueError(f"{len(languages)} languages; a filter holds 64")
     slots, bit = np.zeros(SLOTS, np.uint64), {language: np.uint64(1 << i) for i, language in enumerate(languages)}

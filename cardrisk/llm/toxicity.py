@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.llm.folds import about
+from cardrisk.llm.folds import about_each
 from cardrisk.llm.text import text_slices
 from cardrisk.session import materialize
 
@@ -167,11 +167,12 @@ def _spoken_column(insults: dict[str, float]) -> Callable:
     return spoken
 
 
-def learned_insults(labelled: DataFrame) -> dict[str, float]:
+def learned_insults(labelled: DataFrame, clean_weight: float = 1.0) -> dict[str, float]:
     """Words and stems that nearly always stand in toxic texts, from (text, toxic) rows.
 
     Every surrounding, that is the word before, counts once, so that copies of a
-    toxic text don't turn all its words into insults.
+    toxic text don't turn all its words into insults.  A clean surrounding counts
+    ``clean_weight`` times, for samples that hold another share of clean texts.
     """
     words = F.filter(F.split(F.lower("text"), r"\s+"), lambda word: word != "")
     clean = F.transform(words, lambda word: F.btrim(word, F.lit(EDGES)))
@@ -179,19 +180,21 @@ def learned_insults(labelled: DataFrame) -> dict[str, float]:
     placed = placed.select("toxic", F.xxhash64("col.before").alias("before"), F.col("col.word").alias("word"))
     stems = [F.when(F.char_length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEMS]
     terms = placed.select("toxic", "before", F.explode(F.array("word", *stems)).alias("term")).where(F.char_length("term") > 2)
-    counted = terms.distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic"))
+    counted = terms.distinct().groupBy("term").agg(
+        F.sum(F.when(F.col("toxic") == 1, 1.0).otherwise(clean_weight)).alias("n"), F.sum("toxic").alias("toxic")
+    )
     found = counted.where((F.col("toxic") >= MIN_SURROUNDINGS) & (F.col("toxic") >= MIN_TOXIC_SHARE * F.col("n")))
     strongest = found.orderBy(F.desc("toxic"), "term").limit(20_000).collect()
     return {row.term: float(np.log((row.toxic + 0.5) / (row.n - row.toxic + 0.5))) for row in strongest}
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Coefficients, with the constant last, drawn towards ``prior`` where the rows say little."""
+def fit_logistic(features: np.ndarray, labels: np.ndarray, prior: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Coefficients, with the constant last, drawn towards ``prior`` where the rows say little; a row counts ``counts`` times."""
     x, weights = np.column_stack((features, np.ones(len(features)))), prior.copy()
     for _ in range(30):
         chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (labels - chance) - (weights - prior)
-        curve = (x * (chance * (1 - chance))[:, None]).T @ x + np.eye(len(prior))
+        slope = x.T @ (counts * (labels - chance)) - (weights - prior)
+        curve = (x * (counts * chance * (1 - chance))[:, None]).T @ x + np.eye(len(prior))
         weights = weights + np.linalg.solve(curve, slope)
     return weights
 
@@ -199,19 +202,23 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, prior: np.ndarray) ->
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, *, rows: int = 10_000, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic"
 ) -> ToxicityModel:
-    """Learn insults and the logistic model from about ``rows`` labelled documents.
+    """Learn insults and the logistic model from about ``rows`` documents of each label, or all if it has fewer.
 
+    Rows are weighted so that both labels keep their shares among all labels.
     Labels that are NULL and texts that are NULL teach nothing.  Without any
     labelled document, the general word lists and prior weights remain.
     """
-    chosen = about(labels.where(F.col(label_column).isNotNull()), rows, id_column)
-    chosen = chosen.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic"))
+    known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")).where(F.col("toxic").isNotNull())
+    chosen, counts = about_each(known, rows, "id", "toxic")
+    stands_for = [max(1.0, counts.get(label, 0) / rows) for label in (0, 1)]
+    clean_weight = stands_for[0] / stands_for[1]
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where(F.col("text").isNotNull())
     labelled = materialize(texts.join(chosen, "id").select("text", "toxic"), "labelled-texts")
-    insults = learned_insults(labelled)
+    insults = learned_insults(labelled, clean_weight)
     seen = labelled.select("toxic", _spoken_column(insults)(F.col("text")).alias("spoken")).collect()
     features = np.array([row.spoken for row in seen]).reshape(-1, len(SPOKEN))
-    return ToxicityModel(insults, fit_logistic(features, np.array([row.toxic for row in seen], float), PRIOR))
+    toxic = np.array([row.toxic for row in seen], float)
+    return ToxicityModel(insults, fit_logistic(features, toxic, PRIOR, np.where(toxic == 1, 1.0, clean_weight)))
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cardrisk.llm.folds import about_each
 from cardrisk.llm.language_id import learn_languages, predict_language
 from cardrisk.llm.positional_index import benchmark_matches
 from cardrisk.llm.queries import languages, toxicity
@@ -141,3 +142,12 @@ def test_dictionary_has_the_words_of_small_languages_and_sources(spark):
     words = common_words(large.union(small), "text", ["lang", "source"])
     assert {"petite", "parole", "rare", "manual", "language", "abcde"} <= words
     assert "parole" in common_words(small, "text", ["no such column"])
+
+
+def test_samples_keep_rare_languages_and_labels(spark):
+    text = F.when(F.col("id") % 1000 == 7, "le chat et le chien").otherwise("the cat and the dog")
+    docs = spark.range(4_000).select(F.col("id").alias("doc_id"), text.alias("text"), F.when(text.startswith("le"), "fr").otherwise("en").alias("lang"))
+    assert learn_languages(docs, rows=20).languages == ["en", "fr"]
+    sample, counts = about_each(docs, 200, "doc_id", "lang")
+    found = {r.lang: r["count"] for r in sample.groupBy("lang").count().collect()}
+    assert counts == {"en": 3996, "fr": 4} and found["fr"] == 4 and 120 < found["en"] < 280
