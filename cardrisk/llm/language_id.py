@@ -31,14 +31,17 @@ LETTERS = np.array([c if 97 <= c <= 122 else 32 for c in range(128)], np.uint32)
 
 
 class LanguageFilter(NamedTuple):
-    """Languages, the commonest first, and the slots with a bit for each."""
+    """Languages, the commonest first, and the slots with a bit for each; a row of slots holds 64 languages."""
 
     languages: list[str]
     slots: np.ndarray
 
     def accepted_by_chance(self) -> np.ndarray:
-        bits = np.arange(len(self.languages), dtype=np.uint64)
-        return np.array([np.mean(self.slots >> bit & np.uint64(1)) ** 2 for bit in bits])
+        return np.array([np.mean(_bit(self.slots, i)) ** 2 for i in range(len(self.languages))])
+
+
+def _bit(masks: np.ndarray, language: int) -> np.ndarray:
+    return masks[language // 64] >> np.uint64(language % 64) & np.uint64(1)
 
 
 def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -87,21 +90,20 @@ def learn_languages(
     totals = grams.groupBy("lang").agg(F.sum("n").alias("total"))
     common = grams.join(F.broadcast(totals), "lang").where(F.col("n") >= MIN_SHARE * F.col("total")).collect()
     languages = sorted({row.lang for row in common}, key=lambda x: (-documents[x], x))
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages; a filter holds 64")
-    slots, bit = np.zeros(SLOTS, np.uint64), {language: np.uint64(1 << i) for i, language in enumerate(languages)}
-    bits = np.array([bit[row.lang] for row in common], np.uint64)
+    slots, number = np.zeros((len(languages) // 64 + 1, SLOTS), np.uint64), {language: i for i, language in enumerate(languages)}
+    owner = np.array([number[row.lang] for row in common], np.int64)
+    bits = np.uint64(1) << (owner % 64).astype(np.uint64)
     for places in _slots(np.array([row.gram for row in common], np.int64).view(np.uint64)):
-        np.bitwise_or.at(slots, places, bits)
+        np.bitwise_or.at(slots, (owner // 64, places.astype(np.int64)), bits)
     return LanguageFilter(languages, slots)
 
 
 def _predict(texts: list[bytes], known: LanguageFilter, chance: np.ndarray) -> tuple[list[str], list[float]]:
     grams, counts = _grams(texts)
     first, second = _slots(grams)
-    masks = known.slots[first] & known.slots[second]
+    masks = [row[first] & row[second] for row in known.slots]
     begins = np.cumsum(counts) - counts
-    hits = np.array([np.add.reduceat(masks >> np.uint64(bit) & np.uint64(1), begins) for bit in range(len(chance))], float)
+    hits = np.array([np.add.reduceat(_bit(masks, i), begins) for i in range(len(chance))], float)
     explained = np.clip((hits - counts * chance[:, None]) / (1 - chance[:, None]), 0, None)
     best = explained.argmax(axis=0)
     share = explained.max(axis=0) / np.maximum(explained.sum(axis=0), 1e-9)

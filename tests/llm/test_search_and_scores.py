@@ -151,3 +151,12 @@ def test_samples_keep_rare_languages_and_labels(spark):
     sample, counts = about_each(docs, 200, "doc_id", "lang")
     found = {r.lang: r["count"] for r in sample.groupBy("lang").count().collect()}
     assert counts == {"en": 3996, "fr": 4} and found["fr"] == 4 and 120 < found["en"] < 280
+
+
+def test_more_than_64_languages(spark):
+    """Seventy languages made up for the test, with one word each."""
+    draw = random.Random(8)
+    rows = [(i, "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=12)), f"l{i}") for i in range(70)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = docs.select("lang", predict_language(docs, learn_languages(docs)).alias("x")).collect()
+    assert len(found) == 70 and all(r.lang == r.x.lang_pred for r in found)
