@@ -18,20 +18,29 @@ from cardrisk.session import materialize
 
 HOUR = 3_600
 # Running totals over all earlier transactions, and how two of them add up.
-TOTALS = {"n": F.sum, "values": F.sum, "total": F.sum, "squares": F.sum, "least": F.min, "most": F.max}
+TOTALS = {"n": F.sum, "values": F.sum, "total": F.sum, "least": F.min, "most": F.max}
+COMBINE = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
 
 
-def _past(seconds: DataFrame) -> DataFrame:
-    """Per busy second: the totals of all earlier seconds."""
-    hours = seconds.groupBy("hour").agg(*[add(c).alias(c) for c, add in TOTALS.items()])
+def _past(seconds: DataFrame, columns: dict) -> DataFrame:
+    """The seconds with ``past_`` totals of the columns over all earlier seconds, NULL where there are none."""
+    hours = seconds.groupBy("hour").agg(*[add(c).alias(c) for c, add in columns.items()])
     earlier_hours = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    before = hours.select("hour", *[add(c).over(earlier_hours).alias(f"_{c}") for c, add in TOTALS.items()])
+    before = hours.select("hour", *[add(c).over(earlier_hours).alias(f"_{c}") for c, add in columns.items()])
     earlier = Window.partitionBy("hour").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
-    within = seconds.select("hour", "second", *[add(c).over(earlier).alias(c) for c, add in TOTALS.items()])
-    combine = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
-    return within.join(before, "hour").select(
-        "second", *[combine[add](F.col(c), F.col(f"_{c}")).alias(c) for c, add in TOTALS.items()]
-    )
+    within = seconds.select("*", *[add(c).over(earlier).alias(f"past_{c}") for c, add in columns.items()])
+    both = {f"past_{c}": COMBINE[add](F.col(f"past_{c}"), F.col(f"_{c}")) for c, add in columns.items()}
+    return within.join(before, "hour").withColumns(both).drop(*[f"_{c}" for c in columns])
+
+
+def _spread_growth() -> F.Column:
+    """What a second adds to the sum of squared distances of all amounts so far from their mean.
+
+    Nothing large is subtracted, so the deviation of large, close amounts stays exact.
+    """
+    n, before = F.col("values"), F.coalesce("past_values", F.lit(0))
+    step = F.try_divide(F.col("total"), n) - F.try_divide(F.col("past_total"), before)
+    return F.coalesce("squares", F.lit(0.0)) + F.coalesce(step * step * n * before / (n + before), F.lit(0.0))
 
 
 def _recent(seconds: DataFrame) -> DataFrame:
@@ -71,7 +80,7 @@ def point_in_time_features(transactions: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("n"),
             F.count(amount).alias("values"),
             F.sum(amount).alias("total"),
-            F.sum(amount * amount).alias("squares"),
+            (F.var_pop(amount) * F.count(amount)).alias("squares"),
             F.min(amount).alias("least"),
             F.max(amount).alias("most"),
             F.sum(exact_decimal(amount)).alias("money"),
@@ -79,11 +88,12 @@ def point_in_time_features(transactions: DataFrame) -> DataFrame:
         .withColumn("hour", F.floor(F.col("second") / HOUR)),
         "busy_seconds",
     )
-    past = _past(seconds).join(_recent(seconds), "second")
-    n = F.col("values")
-    mean = F.try_divide(F.col("total"), n)
-    spread = F.greatest(F.col("squares") - F.col("total") * mean, F.lit(0.0))
-    stddev = F.when(F.col("least") == F.col("most"), F.lit(0.0)).otherwise(F.sqrt(F.try_divide(spread, n - 1)))
+    grown = _past(seconds, TOTALS).withColumn("spread", _spread_growth())
+    past = _past(grown, {"spread": F.sum}).drop("n", "hour").join(_recent(seconds), "second")
+    n = F.col("past_values")
+    mean = F.try_divide(F.col("past_total"), n)
+    deviation = F.sqrt(F.try_divide(F.col("past_spread"), n - 1))
+    stddev = F.when(F.col("past_least") == F.col("past_most"), F.lit(0.0)).otherwise(deviation)
     known = F.col("second").isNotNull()
     return (
         rows.join(past, "second", "left")
@@ -93,7 +103,7 @@ def point_in_time_features(transactions: DataFrame) -> DataFrame:
             "transaction_id",
             "transaction_timestamp",
             "amount",
-            F.when(known, F.coalesce("n", F.lit(0))).cast("long").alias("prior_transactions"),
+            F.when(known, F.coalesce("past_n", F.lit(0))).cast("long").alias("prior_transactions"),
             "prior_amount_mean",
             "prior_amount_stddev",
             z_score("amount", "prior_amount_mean", "prior_amount_stddev").alias("prior_z_score"),

@@ -16,7 +16,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
     NaN counts as NULL.  A quartile is the smallest value such that at least 25,
     50 or 75% of the non-NULL values are no greater.  A column without values
-    has distinct_count 0 and NULL statistics.
+    has distinct_count 0 and NULL statistics, also in a table without rows.
 
     Values are counted per column, then sorted by ranges over all tasks and
     stored, so that a range keeps its rows; a small table of the rows in earlier
@@ -52,10 +52,11 @@ def column_profile(rows: DataFrame) -> DataFrame:
         *[F.min(F.when(no_greater * 4 >= F.col("_values") * k, F.col("value"))).alias(q) for q, k in QUARTILES.items()],
         F.max("value").alias("max_value"),
     )
-    return totals.join(values, "column_name", "left").select(
+    names = rows.sparkSession.createDataFrame([(c,) for c in rows.columns], "column_name string")
+    return names.join(totals, "column_name", "left").join(values, "column_name", "left").select(
         "column_name",
-        "row_count",
-        "null_count",
+        F.coalesce("row_count", F.lit(0)).alias("row_count"),
+        F.coalesce("null_count", F.lit(0)).alias("null_count"),
         F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"),
         "mean",
         "stddev",

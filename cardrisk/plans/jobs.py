@@ -200,9 +200,10 @@ def append_feed(feed: DataFrame, target: str) -> None:
     A batch replaces its own folder of the table, so appending it again, also
     after a stop, changes nothing.  A batch must be whole in ``feed``.
     """
-    batches = distinct_records(feed).where(is_valid()).select(*RAW_COLUMNS, "batch_id")
+    batches = distinct_records(feed).where(is_valid())
     (
-        batches.repartitionByRange("batch_id")
+        batches.repartitionByRange("batch_id", "feed_seq")  # a large batch is split over tasks
+        .select(*RAW_COLUMNS, "batch_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")

@@ -33,9 +33,9 @@ class RiskSettings:
     # event time count as late.
     late_after_seconds: int = 3600
     # Small lookup tables (one row per day, per second, ...) are broadcast only
-    # when their materialized row count is at most this; otherwise they are
-    # joined with a shuffle and adaptive skew handling.
-    broadcast_max_rows: int = 2_000_000
+    # when their row count is at most this, about 20 MB; otherwise adaptive
+    # execution chooses the join by the table's size in bytes.
+    broadcast_max_rows: int = 200_000
 
 
 DEFAULT_SETTINGS = RiskSettings()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import os
+import statistics
 import tempfile
 
 import pytest
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 from cardrisk import session
 from cardrisk.operators import analytics
 from cardrisk.operators.feed import staged_feed
+from cardrisk.operators.history import point_in_time_features
 from cardrisk.operators.merge import create_table, merge_into
+from cardrisk.operators.profile import column_profile
 from cardrisk.operators.staging import stage_transactions
 from cardrisk.plans import jobs
 from cardrisk.plans import queries as Q
@@ -293,3 +296,25 @@ def test_a_finished_build_leaves_only_its_tables(spark, tmp_path):
     # The published views don't need the deleted copies.
     assert layers.features.count() == spark.table(jobs.FEATURES_VIEW).count() == layers.fact.count() == 15
     assert spark.table(jobs.STAGED_VIEW).count() == 16
+
+
+def test_profile_of_an_empty_table_has_every_column(spark):
+    rows = column_profile(spark.createDataFrame([], RAW_SCHEMA)).collect()
+    assert {r["column_name"] for r in rows} == set(RAW_COLUMNS)
+    assert all((r["row_count"], r["null_count"], r["distinct_count"], r["median"]) == (0, 0, 0, None) for r in rows)
+
+
+def test_deviation_of_large_amounts_that_lie_close_together(spark):
+    """Amounts made up for the test, over several hours, some seconds and amounts repeated."""
+    amounts = [1e9 + (i * 7 % 5) / 2 for i in range(400)]
+    at = [datetime.datetime(2013, 9, 1) + datetime.timedelta(seconds=i // 3 * 97) for i in range(400)]
+    rows = [(str(i), t, a) for i, (t, a) in enumerate(zip(at, amounts))]
+    found = point_in_time_features(
+        spark.createDataFrame(rows, "transaction_id string, transaction_timestamp timestamp_ntz, amount double")
+    ).collect()
+    for r in found:
+        earlier = [a for a, t in zip(amounts, at) if t < r["transaction_timestamp"]]
+        if len(earlier) < 2:
+            assert r["prior_amount_stddev"] is None
+        else:
+            assert r["prior_amount_stddev"] == pytest.approx(statistics.stdev(earlier), rel=1e-6)
