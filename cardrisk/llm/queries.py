@@ -16,6 +16,7 @@ from cardrisk.llm.lattice import near_duplicate_vectors
 from cardrisk.llm.line_dedup import drop_shared_lines
 from cardrisk.llm.packing import pack_documents
 from cardrisk.llm.positional_index import benchmark_matches
+from cardrisk.llm.quality_rules import plan_cascade, rate_quality
 from cardrisk.llm.simhash import near_duplicate_groups
 from cardrisk.llm.substring_dedup import drop_repeated_passages
 from cardrisk.llm.token_files import ids_crc32, read_token_files, write_token_files
@@ -89,3 +90,9 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     known = learn_languages(docs.where(~held_out("doc_id")))
     found = docs.select("doc_id", held_out("doc_id").alias("held_out"), predict_language(docs, known).alias("found"))
     return found.select("doc_id", "held_out", "found.*")
+
+
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts behind the quality rules for every document, and whether it passes all rules."""
+    docs = _table(spark, folder, "documents")
+    return docs.select("doc_id", rate_quality(F.col("text"), plan_cascade(docs)).alias("rated")).select("doc_id", "rated.*")
