@@ -156,7 +156,7 @@ def _shard(rows: pa.Table, complete: bool) -> Iterator[pa.RecordBatch]:
         pa.array(digests[done], pa.string()),
         pa.array(prefix[done] if not first_round else [None] * len(done), pa.binary()),
         pa.array(np.where(is_open[up], prefix[up], None), pa.binary()),
-    ]
+    ]
     if len(done):
         yield _only("node", pa.StructArray.from_arrays([pa.array(c) for c in columns], fields=list(_NODE)))
 

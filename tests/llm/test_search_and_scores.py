@@ -17,13 +17,15 @@ from tests.llm import brute_force
 from tests.llm.texts import SCHEMA, documents, made_up_texts
 
 
-def test_benchmark_matches(spark):
+@pytest.mark.parametrize("part_bytes", [1 << 20, 300])
+def test_benchmark_matches(spark, part_bytes):
     rows, draw = made_up_texts(), random.Random(7)
     items = [(100, None), (7, ""), (20, "kata LOSEL"), (3, "never seen words"), (5, "loop " * 12), (6, "loop " * 12)]
     for i in range(12):
         words = (rows[draw.randrange(len(rows))][1] or "").split()[: draw.randint(4, 30)]
         items.append((30 + i, " ".join(words).upper() if i % 2 else ",".join(words)))
-    found = benchmark_matches(documents(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = benchmark_matches(documents(spark, rows), benchmark, part_bytes=part_bytes).collect()
     expected = brute_force.benchmark_hits(rows, items)
     assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found} == expected
     assert sum(hit > 0 for _, hit, _ in expected.values()) > 10
@@ -40,6 +42,15 @@ def test_rarest_terms_near_each_other_match(spark):
     assert {r.doc_id for r in found.collect() if r.near_items} == {1}
 
 
+def test_words_that_two_parts_of_the_benchmark_hit_count_once(spark):
+    """Two overlapping passages, and one without an id."""
+    items = [("x", "a b c d"), ("y", "c d e"), (None, "e f")]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    for part_bytes in (1 << 20, 1):
+        found = benchmark_matches(documents(spark, [(1, "z a b c d e f z"), (2, "z")]), benchmark, part_bytes=part_bytes).collect()
+        assert {(r.doc_id, r.n_hit, *r["items"]) for r in found} == {(1, 6, "x", "y"), (2, 0)}
+
+
 def test_benchmark_search_without_documents_or_items(spark):
     no_items, no_docs = spark.createDataFrame([], "item_id long, text string"), spark.createDataFrame([], SCHEMA)
     assert benchmark_matches(no_docs, spark.createDataFrame([(1, "a b")], "item_id long, text string")).count() == 0
