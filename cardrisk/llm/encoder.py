@@ -32,6 +32,7 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_str(content)
         self.spaces_matter = self._encode("a  a") != self._encode("a a")
         self.case_matters = self._encode("A") != self._encode("a")
+        self.added = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.marks = {mark: self._encode(mark) for mark in PUNCTUATION}
         self._empty()
 
@@ -47,7 +48,8 @@ class WordEncoder(dict):
         if self.spaces_matter and not first and (not word or word[0].isspace()):
             self[word] = -1  # part of a run of spaces, which only the whole text can tell
             return -1
-        if not self.case_matters and word.isascii() and word != (lower := word.lower()):
+        # An added token is told by its case even where that of words doesn't matter.
+        if not self.case_matters and word.isascii() and word != (lower := word.lower()) and not any(a in lower for a in self.added):
             place = self[word] = self[lower]
             return place
         if len(word) > 2 and word[-1] in self.marks and word[-2].lower().isalnum():

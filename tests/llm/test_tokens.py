@@ -27,6 +27,7 @@ def crc32(ids: list[int]) -> int:
 def test_word_encoder_equals_the_tokenizer(name):
     draw = random.Random(1)
     parts = [" ", "  ", "\n", "\t", "a", "B", "é", "É", ".", ",", "!", "1", "23", "'s", "'re", "Σ", "\x85", "漢", "😀", "-", "\x1c", "　", "İ"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>", "<|StartOfText|>"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(3000)]
     flat, counts = WordEncoder(tokenizer_json(name)).encode(texts)
     found = [part.tolist() for part in np.split(flat, np.cumsum(counts)[:-1])]
