@@ -10,18 +10,19 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.ml import Transformer
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.llm.folds import about
+from cardrisk.llm.folds import about_each
+from cardrisk.llm.text import WordIds, joined_hash
 from cardrisk.session import materialize, scratch_dir
 
 RUN = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
@@ -40,6 +41,8 @@ MIN_SHARE = 1e-3
 MIN_DOCUMENTS = 3
 DICTIONARY_WORD = re.compile(r"[^\W\d_]{3,}")
 COUNTED_WORDS = 1_000_000
+FILTER_BITS = 1 << 26
+PROBES = 5
 
 _KINDS = np.full(256, 3)
 for _kind, _range in enumerate((b"az", b"AZ", b"09")):
@@ -50,15 +53,17 @@ def _bucket(word: str) -> int:
     return hashlib.blake2b(word.encode(), digest_size=4).digest()[0] % BUCKETS
 
 
-def features(before: str, candidate: str, after: str, dictionary: frozenset[str]) -> list[float]:
+def features(before: str, candidate: str, after: str, dictionary: Dictionary) -> list[float]:
     """Length, character transitions, dictionary coverage, path and neighbouring words of a candidate."""
     kinds = _KINDS[np.frombuffer(candidate.encode(), np.uint8)]
     transitions = np.bincount(4 * kinds[:-1] + kinds[1:], minlength=16) / max(len(kinds) - 1, 1)
-    covered, at, lower = 0, 0, candidate.lower()
-    while at < len(lower):
-        size = next((n for n in range(min(12, len(lower) - at), 2, -1) if lower[at : at + n] in dictionary), 0)
-        covered += size
-        at += size or 1
+    covered = 0
+    for letters in DICTIONARY_WORD.findall(candidate.lower()):
+        at = 0
+        while at < len(letters) - 2:
+            size = next((n for n in range(min(12, len(letters) - at), 2, -1) if letters[at : at + n] in dictionary), 0)
+            covered += size
+            at += size or 1
     joined = before[-1:].strip() + after[:1].strip()
     path = [float(mark in (before.rsplit(None, 1) or [""])[-1] + candidate) for mark in "/=:@"]
     near = np.zeros(2 * BUCKETS)
@@ -69,7 +74,7 @@ def features(before: str, candidate: str, after: str, dictionary: frozenset[str]
     return [float(len(candidate)), len(set(candidate)) / len(candidate), *transitions, covered / len(candidate), float("." in joined), *path, *near]
 
 
-def _features_column(dictionary: frozenset[str]) -> Callable:
+def _features_column(dictionary: Dictionary) -> Callable:
     @F.arrow_udf("array<double>")
     def of(before: pa.Array, candidate: pa.Array, after: pa.Array) -> pa.Array:
         rows = zip(*(column.to_pylist() for column in (before, candidate, after)))
@@ -111,30 +116,55 @@ def _candidates_column() -> Callable:
 
 
 def _document_frequency(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(the group's values, word, number of documents) from (the group's values, text), summed over many documents at a time."""
-    counts, counted, names = defaultdict(Counter), 0, []
+    """(group, word id, number of documents) from (groups, text), summed over many documents at a time."""
+    ids, words, counts, groups, counted = WordIds(), [], [], [], 0
 
     def rows() -> pa.RecordBatch:
-        found = [(*group, word, n) for group, words in counts.items() for word, n in words.items()]
-        columns = [pa.array(column, pa.string()) for column in list(zip(*found))[:-1]]
-        return pa.RecordBatch.from_arrays([*columns, pa.array([row[-1] for row in found], pa.int64())], [*names, "word", "count"])
+        flat, of = np.concatenate(words), np.repeat(np.array(groups, np.int64), counts, axis=0)
+        columns = []
+        for group in of.T:
+            _, first, n = np.unique(joined_hash(flat, group.view(np.uint64)), return_index=True, return_counts=True)
+            columns.append((group[first], flat[first].view(np.int64), n))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*columns)], ["group", "word", "count"])
 
     for batch in batches:
-        names = batch.schema.names[:-1]
-        for *group, text in zip(*batch.columns):
-            words = set(DICTIONARY_WORD.findall((text.as_py() or "").lower()))
-            if words:
-                counts[tuple(value.as_py() for value in group)].update(words)
-                counted += len(words)
+        for of, text in zip(zip(*(column.to_pylist() for column in batch.columns[:-1])), batch.columns[-1]):
+            found = {ids[word.encode()] for word in DICTIONARY_WORD.findall((text.as_py() or "").lower())}
+            words.append(np.fromiter(found, np.uint64, len(found)))
+            counts.append(len(found))
+            groups.append(of)
+            counted += len(found)
             if counted > COUNTED_WORDS:
                 yield rows()
-                counts.clear()
-                counted = 0
-    if counts:
+                words, counts, groups, counted = [], [], [], 0
+    if words:
         yield rows()
 
 
-def common_words(docs: DataFrame, text_column: str, group_columns: Sequence[str]) -> frozenset[str]:
+class Dictionary:
+    """A Bloom filter of words: its size is fixed, and it takes under 1 % of other words for its own up to 7 million words."""
+
+    def __init__(self, slots: np.ndarray, bits: np.ndarray) -> None:
+        table = np.zeros(FILTER_BITS // 64, np.int64)
+        table[slots] = bits
+        self.table = table.astype("<i8").tobytes()
+
+    def __contains__(self, word: str) -> bool:
+        at, step = divmod(xxhash.xxh3_64_intdigest(word.encode()), 1 << 32)
+        for _ in range(PROBES):
+            at = (at + step) % FILTER_BITS
+            if not self.table[at >> 3] >> (at & 7) & 1:
+                return False
+        return True
+
+
+def _probes(word: Column) -> Column:
+    """The filter's bits of a word id, as :class:`Dictionary` looks them up."""
+    at, step = F.shiftrightunsigned(word, 32), word.bitwiseAND(F.lit((1 << 32) - 1))
+    return F.explode(F.array(*[(at + step * F.lit(k)).bitwiseAND(F.lit(FILTER_BITS - 1)) for k in range(1, PROBES + 1)]))
+
+
+def common_words(docs: DataFrame, text_column: str, group_columns: Sequence[str]) -> Dictionary:
     """The words of three or more letters that are common in any one group of documents.
 
     Every column of ``group_columns`` groups all documents by its values; a
@@ -144,25 +174,26 @@ def common_words(docs: DataFrame, text_column: str, group_columns: Sequence[str]
     """
     columns = [F.col(c).cast("string") for c in group_columns if c in docs.columns] or [F.lit("")]
     names = [f"group_{i}" for i in range(len(columns))]
-    grouped = docs.select(F.col(text_column).alias("text"), *[c.alias(name) for c, name in zip(columns, names)])
-    by_column = F.explode(F.array(*[F.struct(F.lit(i).alias("column"), F.col(name).alias("value")) for i, name in enumerate(names)]))
-
-    kinds = ", ".join(f"{name} string" for name in [*names, "word"])
-    counted = grouped.select(*names, "text").mapInArrow(_document_frequency, f"{kinds}, count long")
-    counted = counted.select("word", "count", by_column.alias("group")).groupBy("group", "word").agg(F.sum("count").alias("n"))
-    sizes = grouped.groupBy(*names).count().select("count", by_column.alias("group")).groupBy("group").agg(F.sum("count").alias("documents"))
-
-    counted, sizes = (x.select("group.*", *x.columns[1:]) for x in (counted, sizes))
-    same = (F.col("c.column") == F.col("s.column")) & F.col("c.value").eqNullSafe(F.col("s.value"))
+    groups = [F.xxhash64(F.lit(i), F.coalesce(F.concat(F.lit("="), c), F.lit(""))).alias(name) for i, (c, name) in enumerate(zip(columns, names))]
+    grouped = docs.select(*groups, F.col(text_column).alias("text"))
+    counted = grouped.mapInArrow(_document_frequency, "group long, word long, count long").groupBy("group", "word").agg(F.sum("count").alias("n"))
+    sizes = grouped.select(F.explode(F.array(*names)).alias("group")).groupBy("group").agg(F.count(F.lit(1)).alias("documents"))
     common = F.col("n") >= F.greatest(F.lit(MIN_DOCUMENTS), MIN_SHARE * F.col("documents"))
-    found = counted.where(F.col("n") >= MIN_DOCUMENTS).alias("c").join(sizes.alias("s"), same).where(common)
-    return frozenset(row.word for row in found.select("word").distinct().collect())
+    found = counted.where(F.col("n") >= MIN_DOCUMENTS).join(sizes, "group").where(common).select(_probes(F.col("word")).alias("at"))
+    bit = F.expr("shiftleft(1L, cast(at & 63 as int))")
+    slots = found.groupBy(F.shiftright("at", 6).alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    return Dictionary(slots["slot"].to_numpy(), slots["bits"].to_numpy())
 
 
-def train_forest(findings: DataFrame, dictionary: frozenset[str], *, rows: int = 20_000, trees: int = 40) -> Transformer:
-    """A random forest from about ``rows`` findings: (before, candidate, after, is_secret)."""
+def train_forest(findings: DataFrame, dictionary: Dictionary, *, rows: int = 20_000, trees: int = 40) -> Transformer | float:
+    """A random forest from about ``rows`` findings of each kind: (before, candidate, after, is_secret).
+
+    If they are all secrets or all harmless, or there are none, the one score they allow: 1 or 0.
+    """
     known = findings.where(F.col("candidate").isNotNull() & F.col("is_secret").isNotNull())
-    sample = about(known, rows, "candidate")
+    sample, kinds = about_each(known, rows, "candidate", "is_secret")
+    if len(kinds) < 2:
+        return float(True in kinds)
     rated = sample.select(
         F.col("is_secret").cast("double").alias("label"),
         array_to_vector(_features_column(dictionary)(F.col("before"), F.col("candidate"), F.col("after"))).alias("features"),
@@ -192,7 +223,7 @@ def find_secrets(
     ``candidate_sha256`` instead of the candidate itself, ``score`` from 0 to 1
     and ``is_secret`` (a score of one half or more).  NULL and empty texts have
     no candidates.  Rows that repeat an id are rated as often.  Other columns are
-    ignored.
+    ignored.  Without findings of both kinds, every score is 0, or 1 if all are secrets.
     """
     dictionary = common_words(docs, text_column, group_columns)
     forest = train_forest(findings, dictionary)
@@ -204,7 +235,10 @@ def find_secrets(
         F.sha2("found.candidate", 256).alias("candidate_sha256"),
         array_to_vector(_features_column(dictionary)("found.before", "found.candidate", "found.after")).alias("features"),
     )
-    score = vector_to_array("chance")[1]
-    return forest.transform(rated).select(
+    if isinstance(forest, float):
+        scored, score = rated, F.lit(forest)
+    else:
+        scored, score = forest.transform(rated), vector_to_array("chance")[1]
+    return scored.select(
         F.col("id").alias(id_column), "start", "length", "candidate_sha256", score.alias("score"), (score >= 0.5).alias("is_secret")
     )

@@ -122,6 +122,16 @@ def test_secrets_made_up_for_the_test(spark):
     assert {(r.doc_id, r.start, r.length, r.is_secret) for r in found} == {(1, 10, 40, True), (2, 11, 40, False)}
 
 
+def test_secrets_without_documents_or_findings_of_both_kinds(spark):
+    """Findings made up for the test."""
+    kind = "before string, candidate string, after string, is_secret boolean"
+    findings = spark.createDataFrame([("x = ", "abc123", "", True), ("y = ", "def456", "", False)] * 5, kind)
+    assert find_secrets(spark.createDataFrame([], SCHEMA), findings).count() == 0
+    docs = documents(spark, [(1, "password: abc123")])
+    for some, score in [("false", 0), ("is_secret", 1), ("not is_secret", 0)]:
+        assert [(r.start, r.score, r.is_secret) for r in find_secrets(docs, findings.where(some)).collect()] == [(10, score, score == 1)]
+
+
 def test_secrets_of_every_length_and_character_mix(spark):
     """Keys and passwords without a digit, short or with punctuation; all are made up for the test."""
     draw = random.Random(4)
@@ -151,7 +161,8 @@ def test_dictionary_has_the_words_of_small_languages_and_sources(spark):
     large = spark.range(5_000).select(text.alias("text"), F.lit("en").alias("lang"), F.lit("web").alias("source"))
     small = spark.createDataFrame([("petite parole", "fr", "web"), ("rare manual", "en", "handbook"), ("no language", None, None)] * 4, large.schema.names)
     words = common_words(large.union(small), "text", ["lang", "source"])
-    assert {"petite", "parole", "rare", "manual", "language", "abcde"} <= words
+    assert all(word in words for word in ["petite", "parole", "rare", "manual", "language", "abcde"])
+    assert sum(f"zz{i}qq" in words for i in range(1000)) < 20
     assert "parole" in common_words(small, "text", ["no such column"])
 
 
