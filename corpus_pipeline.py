@@ -37,15 +37,17 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, that with the smallest id, of every group of near duplicates.
 
-    Of rows that repeat an id, one stays.  Documents without an id all stay.
+    Of rows that repeat an id, the one that is least by its columns in order
+    stays.  Documents without an id all stay.
     """
+    doc = F.struct(*docs.columns).alias("doc")
     known = docs.where(F.col("doc_id").isNotNull())
     first = near_duplicate_groups(known).where(F.col("doc_id") == F.col("component_id"))
     ids = first.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
-    kept = known.join(ids, "doc_id")
-    once = kept.where(F.col("rows") == 1).select(*docs.columns)
-    repeated = kept.where(F.col("rows") > 1).select(*docs.columns).dropDuplicates(["doc_id"])
-    return once.unionByName(repeated).unionByName(docs.where(F.col("doc_id").isNull()))
+    kept = known.select("doc_id", doc).join(ids, "doc_id")
+    repeated = kept.where(F.col("rows") > 1).groupBy("doc_id").agg(F.min("doc").alias("doc"))
+    once = kept.where(F.col("rows") == 1).select("doc.*").unionByName(repeated.select("doc.*"))
+    return once.unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,9 +55,11 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     found = benchmark_matches(docs.where(F.col("doc_id").isNotNull()), benchmark).where(F.col("n_hit") > 0)
     known = docs.where(F.col("doc_id").isNotNull()).join(found, "doc_id", "left_anti")
-    nameless = docs.where(F.col("doc_id").isNull()).withColumn("digest", F.sha2(F.coalesce("text", F.lit("")), 256))
-    found = benchmark_matches(nameless, benchmark, id_column="digest").where(F.col("n_hit") > 0)
-    return known.unionByName(nameless.join(found, "digest", "left_anti").select(*docs.columns))
+    texts = docs.where(F.col("doc_id").isNull()).select(
+        F.struct(*docs.columns).alias("doc"), "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
+    )
+    found = benchmark_matches(texts, benchmark, id_column="digest").where(F.col("n_hit") > 0)
+    return known.unionByName(texts.join(found, "digest", "left_anti").select("doc.*"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
