@@ -61,21 +61,24 @@ def _money_mean(prefix: str, scale: int) -> Column:
     )
 
 
-def count_aggregates() -> dict[str, Column]:
-    """The eight count metrics of a summary row, by name."""
-    is_fraud = F.col("is_fraud") == 1
+def counted_flags() -> dict[str, Column]:
+    """What each count metric but the number of transactions counts, by name."""
     return {
-        "transactions_count": F.count(F.lit(1)),
-        "fraud_transactions_count": _count_true(is_fraud),
-        "outlier_transactions_count": _count_true(F.col("is_amount_outlier_3sigma")),
-        "critical_amount_transactions_count": _count_true(F.col("amount_risk_category") == "Critical"),
-        "priority_high_value_transactions_count": _count_true(F.col("is_priority_high_value")),
-        "priority_off_peak_transactions_count": _count_true(F.col("is_priority_off_peak")),
-        "priority_review_transactions_count": _count_true(F.col("is_priority_review")),
-        "off_peak_transactions_count": _count_true(F.col("is_off_peak_tx")),
+        "fraud_transactions_count": F.col("is_fraud") == 1,
+        "outlier_transactions_count": F.col("is_amount_outlier_3sigma"),
+        "critical_amount_transactions_count": F.col("amount_risk_category") == "Critical",
+        "priority_high_value_transactions_count": F.col("is_priority_high_value"),
+        "priority_off_peak_transactions_count": F.col("is_priority_off_peak"),
+        "priority_review_transactions_count": F.col("is_priority_review"),
+        "off_peak_transactions_count": F.col("is_off_peak_tx"),
     }
 
 
+def count_aggregates() -> dict[str, Column]:
+    """The eight count metrics of a summary row, by name."""
+    return {"transactions_count": F.count(F.lit(1))} | {name: _count_true(c) for name, c in counted_flags().items()}
+
+
 def summary_aggregates(amount: str = "transaction_amount") -> list[Column]:
     """The aggregate expressions of one summary row (before rounding)."""
     amt = F.col(amount)
@@ -91,10 +94,14 @@ def count_metrics(fact: DataFrame, keys: list[str]) -> DataFrame:
 
 def summarize(fact: DataFrame, keys: list[str], settings: RiskSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Volume, fraud, anomaly and review metrics per group of ``keys``; periods without rows have no row."""
+    return finish_summary(fact.groupBy(*keys).agg(*summary_aggregates()), keys, settings)
+
+
+def finish_summary(totals: DataFrame, keys: list[str], settings: RiskSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The published summary of unrounded totals (:func:`summary_aggregates`)."""
     m, r = settings.money_scale, settings.rate_scale
-    agg = fact.groupBy(*keys).agg(*summary_aggregates())
     fraud_amount = F.coalesce(_money_total("fraud", m), F.lit(0.0))
-    return agg.select(
+    return totals.select(
         *keys,
         "transactions_count",
         _money_total("total", m).alias("total_amount"),

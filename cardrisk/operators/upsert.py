@@ -26,10 +26,13 @@ from cardrisk.settings import DEFAULT_SETTINGS, RiskSettings
 PARTITION = "transaction_date"
 
 
-def _record() -> F.Column:
-    """Key over the fields that a stored fact keeps of a transaction, however its ids were made."""
+def record_key(*labels: str) -> F.Column:
+    """Key over the fields that a stored fact keeps of a transaction, however its ids were made.
+
+    ``labels`` names the label column if the label is part of the transaction.
+    """
     numbers = {c: clean_double_sql(c) for c in ["amount", *V_COLUMNS]}
-    others = {c: f"`{c}`" for c in ["transaction_timestamp", "is_fraud"]}
+    others = {c: f"`{c}`" for c in ["transaction_timestamp", *labels]}
     return F.expr(record_key_sql(others | numbers))
 
 
@@ -67,11 +70,11 @@ def _upsert(
 ) -> int:
     spark = arrivals.sparkSession
     arr = deduplicate(arrivals.select(*STAGED_COLUMNS)).withColumn(PARTITION, F.to_date("transaction_timestamp"))
-    arr = materialize(arr.withColumn("record", _record()), "upsert_arrivals")
+    arr = materialize(arr.withColumn("record", record_key("is_fraud")), "upsert_arrivals")
     stored = spark.read.parquet(fact_path).withColumnRenamed("transaction_amount", "amount")
     # Touched days: a short list, bounded by the calendar.  Damaged rows may lack their date.
     touched = [r[0] for r in arr.select(PARTITION).distinct().collect()]
-    known = stored.where(in_dates([*touched, None])).select(_record().alias("record"))
+    known = stored.where(in_dates([*touched, None])).select(record_key("is_fraud").alias("record"))
     new = materialize(arr.join(known, "record", "left_anti").drop("record"), "upsert_new")
     new_dates = {r[0]: r[1] for r in new.groupBy(PARTITION).count().collect()}
     if not new_dates:

@@ -26,6 +26,7 @@ from cardrisk.operators.merge import create_table, merge_into
 from cardrisk.operators.upsert import upsert_scored
 from cardrisk.operators.scoring import high_value_cutoffs as cutoffs_op, with_day_rank
 from cardrisk.operators.staging import conform_raw, stage_transactions
+from cardrisk.operators.summary_deltas import refresh_summaries, start_summaries
 from cardrisk.operators.summaries import SUMMARY_INPUTS, daily_summary as daily_op, hourly_summary as hourly_op
 from cardrisk.plans import jobs
 from cardrisk.schema import FACT_COLUMNS, RAW_COLUMNS, V_COLUMNS
@@ -399,6 +400,14 @@ def incremental_scored_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select(*FACT_COLUMNS)
 
 
+def summary_delta_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Both summaries of the stored fact, brought up to date with its arrivals from the changed rows; the hourly one."""
+    target, stored = scratch_dir(spark, "summaries"), _stored_fact(spark, folder)
+    start_summaries(stored, target)
+    refresh_summaries(stored, table(spark, folder, "fact_arrivals"), target)
+    return spark.read.parquet(f"{target}/fraud_hourly")
+
+
 def amount_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per date: amount mean and deviation against the global statistics the z-score uses."""
     return analytics.amount_drift_by_day(_staged(spark, folder))
