@@ -16,6 +16,7 @@ from cardrisk.schema import FACT_COLUMNS
 from cardrisk.session import scratch_dir
 from cardrisk.sources.tables import partitioned_sink
 from cardrisk.streaming import feed_stream as fst
+from cardrisk.streaming.label_stream import read_matched, start_label_matching
 
 
 def _feed_path(folder: str) -> str:
@@ -62,3 +63,10 @@ def streaming_scored_fact(spark: SparkSession, folder: str) -> DataFrame:
     stream = fst.read_feed_stream(spark, _feed_path(folder))
     fst.start_feed_ingest(stream, out, f"{out}/_checkpoint", mean, stddev, fact_path).awaitTermination()
     return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
+
+
+def late_label_match_stream(spark: SparkSession, folder: str, max_delay_days: float = 7) -> DataFrame:
+    """Stream raw transactions and label reports; every transaction with the last label reported in time."""
+    out, raw = scratch_dir(spark, "late_labels"), f"{folder.rstrip('/')}/card_txn_raw.parquet"
+    start_label_matching(spark, raw, _feed_path(folder), out, max_delay_days=max_delay_days).awaitTermination()
+    return read_matched(spark, out, max_delay_days)
