@@ -26,6 +26,7 @@ from cardrisk.operators.merge import create_table, merge_into
 from cardrisk.operators.upsert import upsert_scored
 from cardrisk.operators.scoring import high_value_cutoffs as cutoffs_op, with_day_rank
 from cardrisk.operators.staging import conform_raw, stage_transactions
+from cardrisk.operators.quantile_sketches import daily_sketches, trailing_quantiles
 from cardrisk.operators.summary_deltas import refresh_summaries, start_summaries
 from cardrisk.operators.summaries import SUMMARY_INPUTS, daily_summary as daily_op, hourly_summary as hourly_op
 from cardrisk.plans import jobs
@@ -408,6 +409,12 @@ def summary_delta_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{target}/fraud_hourly")
 
 
+def amount_quantiles_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a sketch of each day's amounts, then read from the sketches the quantiles of every seven days."""
+    sketches = materialize(daily_sketches(_stored_fact(spark, folder)), "amount_sketches")
+    return trailing_quantiles(sketches, 7, {"median": 0.5, "p90": 0.9, "p99": 0.99})
+
+
 def amount_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per date: amount mean and deviation against the global statistics the z-score uses."""
     return analytics.amount_drift_by_day(_staged(spark, folder))

@@ -16,6 +16,7 @@ from cardrisk.schema import FACT_COLUMNS
 from cardrisk.session import scratch_dir
 from cardrisk.sources.tables import partitioned_sink
 from cardrisk.streaming import feed_stream as fst
+from cardrisk.streaming.burst_stream import read_bursts, start_burst_watch
 from cardrisk.streaming.label_stream import read_matched, start_label_matching
 
 
@@ -70,3 +71,10 @@ def late_label_match_stream(spark: SparkSession, folder: str, max_delay_days: fl
     out, raw = scratch_dir(spark, "late_labels"), f"{folder.rstrip('/')}/card_txn_raw.parquet"
     start_label_matching(spark, raw, _feed_path(folder), out, max_delay_days=max_delay_days).awaitTermination()
     return read_matched(spark, out, max_delay_days)
+
+
+def streaming_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed into bursts of rapid-fire transactions; late ones can merge two bursts."""
+    out = scratch_dir(spark, "bursts")
+    start_burst_watch(fst.read_feed_stream(spark, _feed_path(folder)), f"{out}/runs", f"{out}/_checkpoint").awaitTermination()
+    return read_bursts(spark, f"{out}/runs")
