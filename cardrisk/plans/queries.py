@@ -26,6 +26,7 @@ from cardrisk.operators.merge import create_table, merge_into
 from cardrisk.operators.upsert import upsert_scored
 from cardrisk.operators.scoring import high_value_cutoffs as cutoffs_op, with_day_rank
 from cardrisk.operators.staging import conform_raw, stage_transactions
+from cardrisk.operators.neighbours import component_vector, nearest_rows
 from cardrisk.operators.quantile_sketches import daily_sketches, trailing_quantiles
 from cardrisk.operators.summary_deltas import refresh_summaries, start_summaries
 from cardrisk.operators.summaries import SUMMARY_INPUTS, daily_summary as daily_op, hourly_summary as hourly_op
@@ -415,6 +416,24 @@ def amount_quantiles_any_period(spark: SparkSession, folder: str) -> DataFrame:
     return trailing_quantiles(sketches, 7, {"median": 0.5, "p90": 0.9, "p99": 0.99})
 
 
+def similar_transactions(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """For each transaction that only the feed brings, the ``k`` loaded frauds nearest to it by V1 to V28."""
+    raw, feed = _raw(spark, folder), _feed(spark, folder)
+    loaded = feed_ops.sharing_a_time(raw, feed).select(feed_ops.body_key().alias("record"))
+    new = feed_ops.first_arrivals(feed).withColumnsRenamed({"time_seconds": "Time", "amount": "Amount"})
+    new = new.withColumn("record", feed_ops.body_key()).join(loaded, "record", "left_anti")
+    frauds = raw.where(F.col("Class") == 1).withColumn("record", feed_ops.body_key()).dropDuplicates(["record"])
+    frauds = materialize(
+        frauds.select(
+            F.monotonically_increasing_id().alias("known"), F.col("Time").alias("fraud_time"), F.col("Amount").alias("fraud_amount"),
+            component_vector().alias("vector"),
+        ),
+        "known_frauds",
+    )
+    near = nearest_rows(new.select(F.col("first_feed_seq").alias("id"), component_vector().alias("vector")), frauds.select("known", "vector"), k)
+    return near.join(frauds, "known").select(F.col("id").alias("first_feed_seq"), "rank", "fraud_time", "fraud_amount", "distance")
+
+
 def amount_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per date: amount mean and deviation against the global statistics the z-score uses."""
     return analytics.amount_drift_by_day(_staged(spark, folder))
