@@ -9,11 +9,12 @@ checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.functions.columns import flag, off_peak_flags, risk_category
 from cardrisk.operators import analytics, feed as feed_ops, history, profile, quality, reconcile
+from cardrisk.operators.calibration import review_decisions, train_calibrated_model
 from cardrisk.operators.chargebacks import current_labels, restated_fraud
 from cardrisk.operators.features import (
     amount_statistics as amount_stats,
@@ -22,6 +23,8 @@ from cardrisk.operators.features import (
     with_amount_z,
     with_calendar,
 )
+from cardrisk.operators.fraud_model import first_held_out_date
+from cardrisk.operators.isolation import anomaly_scores
 from cardrisk.operators.merge import create_table, merge_into
 from cardrisk.operators.upsert import upsert_scored
 from cardrisk.operators.scoring import high_value_cutoffs as cutoffs_op, with_day_rank
@@ -62,6 +65,9 @@ def _fact(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return jobs.build_fact(table(spark, folder, "card_txn_raw"), columns=list(columns) or FACT_COLUMNS)
 
 
+SCORED_COLUMNS = ["transaction_id", "transaction_timestamp", "transaction_date", "transaction_amount", "is_fraud"]
+
+
 def _stored_fact(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "fraud_fact")
 
@@ -434,6 +440,26 @@ def similar_transactions(spark: SparkSession, folder: str, k: int = 5) -> DataFr
     return near.join(frauds, "known").select(F.col("id").alias("first_feed_seq"), "rank", "fraud_time", "fraud_amount", "distance")
 
 
+def calibrated_fraud_probability(spark: SparkSession, folder: str, holdout_days: int = 4, review_cost: float = 5.0) -> DataFrame:
+    """Transactions of the last days with calibrated fraud probabilities and the cheapest review decision."""
+    fact = materialize(jobs.build_fact(_raw(spark, folder)).where(F.col("transaction_date").isNotNull()), "scored")
+    path, last_days = scratch_dir(spark, "calibrated_model"), _from_date(first_held_out_date(fact, holdout_days))
+    train_calibrated_model(fact.where(~last_days), path, review_cost)
+    return review_decisions(fact.where(last_days), path).select(*SCORED_COLUMNS, "fraud_probability", "threshold", "needs_review")
+
+
+def label_free_anomaly_scores(spark: SparkSession, folder: str, holdout_days: int = 4) -> DataFrame:
+    """Every transaction with how unlike those before the last days it is; labels play no part."""
+    fact = materialize(jobs.build_fact(_raw(spark, folder)), "scored")
+    usual = fact.where(~_from_date(first_held_out_date(fact, holdout_days)))
+    return anomaly_scores(fact, usual).select(*SCORED_COLUMNS, "anomaly_score")
+
+
+def _from_date(first) -> Column:
+    """True for dates from ``first`` on, and for NULL."""
+    return F.coalesce(F.col("transaction_date") >= F.lit(first).cast("date"), F.lit(True))
+
+
 def amount_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per date: amount mean and deviation against the global statistics the z-score uses."""
     return analytics.amount_drift_by_day(_staged(spark, folder))
