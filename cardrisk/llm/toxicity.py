@@ -173,6 +173,7 @@ def learned_insults(labelled: DataFrame, clean_weight: float = 1.0) -> dict[str,
     Every surrounding, that is the word before, counts once, so that copies of a
     toxic text don't turn all its words into insults.  A clean surrounding counts
     ``clean_weight`` times, for samples that hold another share of clean texts.
+    All such terms are returned, so their number is bounded by the sample's words.
     """
     words = F.filter(F.split(F.lower("text"), r"\s+"), lambda word: word != "")
     clean = F.transform(words, lambda word: F.btrim(word, F.lit(EDGES)))
@@ -184,8 +185,7 @@ def learned_insults(labelled: DataFrame, clean_weight: float = 1.0) -> dict[str,
         F.sum(F.when(F.col("toxic") == 1, 1.0).otherwise(clean_weight)).alias("n"), F.sum("toxic").alias("toxic")
     )
     found = counted.where((F.col("toxic") >= MIN_SURROUNDINGS) & (F.col("toxic") >= MIN_TOXIC_SHARE * F.col("n")))
-    strongest = found.orderBy(F.desc("toxic"), "term").limit(20_000).collect()
-    return {row.term: float(np.log((row.toxic + 0.5) / (row.n - row.toxic + 0.5))) for row in strongest}
+    return {row.term: float(np.log((row.toxic + 0.5) / (row.n - row.toxic + 0.5))) for row in found.collect()}
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, prior: np.ndarray, counts: np.ndarray) -> np.ndarray:
