@@ -181,10 +181,12 @@ def learned_insults(labelled: DataFrame, clean_weight: float = 1.0) -> dict[str,
     placed = placed.select("toxic", F.xxhash64("col.before").alias("before"), F.col("col.word").alias("word"))
     stems = [F.when(F.char_length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEMS]
     terms = placed.select("toxic", "before", F.explode(F.array("word", *stems)).alias("term")).where(F.char_length("term") > 2)
-    counted = terms.distinct().groupBy("term").agg(
-        F.sum(F.when(F.col("toxic") == 1, 1.0).otherwise(clean_weight)).alias("n"), F.sum("toxic").alias("toxic")
-    )
-    found = counted.where((F.col("toxic") >= MIN_SURROUNDINGS) & (F.col("toxic") >= MIN_TOXIC_SHARE * F.col("n")))
+    surroundings = lambda rows, name: rows.select("before", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias(name))
+    toxic = surroundings(terms.where(F.col("toxic") == 1), "toxic").where(F.col("toxic") >= MIN_SURROUNDINGS)
+    toxic = materialize(toxic, "toxic-terms")  # few, so that most terms of clean texts needn't be shuffled
+    clean = surroundings(terms.where(F.col("toxic") == 0).join(toxic.select("term"), "term", "left_semi"), "clean")
+    n = F.col("toxic") + clean_weight * F.coalesce("clean", F.lit(0))
+    found = toxic.join(clean, "term", "left").select("term", "toxic", n.alias("n")).where(F.col("toxic") >= MIN_TOXIC_SHARE * F.col("n"))
     return {row.term: float(np.log((row.toxic + 0.5) / (row.n - row.toxic + 0.5))) for row in found.collect()}
 
 
