@@ -16,6 +16,7 @@ from cardrisk.functions.columns import flag, off_peak_flags, risk_category
 from cardrisk.operators import analytics, feed as feed_ops, history, profile, quality, reconcile
 from cardrisk.operators.calibration import review_decisions, train_calibrated_model
 from cardrisk.operators.chargebacks import current_labels, restated_fraud
+from cardrisk.operators.drift import model_input_drift as drift_op
 from cardrisk.operators.features import (
     amount_statistics as amount_stats,
     deduplicate,
@@ -460,6 +461,11 @@ def _from_date(first) -> Column:
     return F.coalesce(F.col("transaction_date") >= F.lit(first).cast("date"), F.lit(True))
 
 
+def model_input_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival date and model input, how far its values have moved from the loaded ones."""
+    return drift_op(_raw(spark, folder), _feed(spark, folder))
+
+
 def amount_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per date: amount mean and deviation against the global statistics the z-score uses."""
     return analytics.amount_drift_by_day(_staged(spark, folder))
