@@ -466,6 +466,24 @@ def model_input_drift(spark: SparkSession, folder: str) -> DataFrame:
     return drift_op(_raw(spark, folder), _feed(spark, folder))
 
 
+def review_changes_after_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded transactions whose tier or priority flags change once the feed is scored with them."""
+    scores = {
+        "z_score": "amount_z_score",
+        "risk_category": "amount_risk_category",
+        "high_value": "is_priority_high_value",
+        "off_peak": "is_priority_off_peak",
+        "review": "is_priority_review",
+    }
+    known = ["transaction_id", "transaction_timestamp", "transaction_amount", "is_fraud"]
+    raw, records = _raw(spark, folder), feed_ops.distinct_records(_feed(spark, folder)).where(feed_ops.is_valid())
+    scored = lambda rows, name: jobs.build_fact(rows, columns=[*known, *scores.values()]).withColumnsRenamed({c: f"{name}_{s}" for s, c in scores.items()})
+    after = scored(raw.unionByName(records.select(*raw.columns)), "new").drop(*known[1:])
+    differs = [F.col(f"old_{s}") != F.col(f"new_{s}") for s in ("risk_category", "high_value", "off_peak")]
+    both = scored(raw, "old").join(after, "transaction_id").where(differs[0] | differs[1] | differs[2])
+    return both.select(*known, *[f"{when}_{s}" for s in scores for when in ("old", "new")])
+
+
 def amount_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per date: amount mean and deviation against the global statistics the z-score uses."""
     return analytics.amount_drift_by_day(_staged(spark, folder))
