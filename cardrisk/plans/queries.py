@@ -31,6 +31,7 @@ from cardrisk.operators.upsert import upsert_scored
 from cardrisk.operators.scoring import high_value_cutoffs as cutoffs_op, with_day_rank
 from cardrisk.operators.staging import conform_raw, stage_transactions
 from cardrisk.operators.neighbours import component_vector, nearest_rows
+from cardrisk.operators.patterns import PATTERN_INPUTS, fraud_patterns as patterns_op
 from cardrisk.operators.quantile_sketches import daily_sketches, trailing_quantiles
 from cardrisk.operators.summary_deltas import refresh_summaries, start_summaries
 from cardrisk.operators.summaries import SUMMARY_INPUTS, daily_summary as daily_op, hourly_summary as hourly_op
@@ -461,6 +462,12 @@ def _from_date(first) -> Column:
     return F.coalesce(F.col("transaction_date") >= F.lit(first).cast("date"), F.lit(True))
 
 
+def fraud_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Combinations of tier, time of day and extreme components with a higher fraud rate than their parts."""
+    labelled = _fact(spark, folder, *PATTERN_INPUTS).where(F.col("is_fraud").isin(0, 1))
+    return patterns_op(materialize(labelled, "labelled"))
+
+
 def model_input_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival date and model input, how far its values have moved from the loaded ones."""
     return drift_op(_raw(spark, folder), _feed(spark, folder))

@@ -56,3 +56,10 @@ def test_unusual_transactions_are_frauds_on_unseen_days(spark, data_dir):
     frauds, genuine = ([r.anomaly_score for r in found if r.transaction_date in last and r.is_fraud == label] for label in (1, 0))
     better = sum((f > g) + (f == g) / 2 for f in frauds for g in genuine)
     assert len(frauds) >= 10 and better / len(frauds) / len(genuine) > 0.9
+
+
+def test_patterns_need_frauds_and_beat_their_parts(spark, tmp_path):
+    assert Q.fraud_patterns(spark, store(worked_raw(spark).where("Class = 0"), tmp_path / "genuine")).count() == 0
+    found = {r.pattern: r for r in Q.fraud_patterns(spark, store(worked_raw(spark), tmp_path / "all")).collect()}
+    assert found["tier=Critical"].fraud_rate == 1.0 and found["tier=Critical"].lift == 7.5
+    assert "tier=Critical & hours=evening" not in found
