@@ -8,7 +8,7 @@ import pytest
 from cardrisk.llm.components import connected_components
 from cardrisk.llm.lattice import minimal_vectors, near_duplicate_vectors, nearest_lattice_points
 from cardrisk.llm.line_dedup import drop_shared_lines
-from cardrisk.llm.simhash import near_duplicate_groups
+from cardrisk.llm.simhash import fit_trees, near_duplicate_groups
 from cardrisk.llm.substring_dedup import drop_repeated_passages
 from tests.llm import brute_force
 from tests.llm.texts import SCHEMA, documents, made_up_texts
@@ -30,26 +30,29 @@ def test_repeated_passages(spark, window):
     assert any(0 < removed < words for words, removed, _ in expected.values())
 
 
-@pytest.mark.parametrize("leaf_rows", [20_000, 3])
-def test_simhash_groups(spark, leaf_rows):
+@pytest.mark.parametrize(("leaf_points", "leaf_rows"), [(500, 20_000), (500, 3), (2, 20_000), (2, 3)])
+def test_simhash_groups(spark, leaf_points, leaf_rows):
     rows = made_up_texts()
-    found = near_duplicate_groups(documents(spark, rows), leaf_rows=leaf_rows).collect()
+    found = near_duplicate_groups(documents(spark, rows), leaf_points=leaf_points, leaf_rows=leaf_rows).collect()
     expected = brute_force.simhash_groups(rows)
     assert {r.doc_id: (r.fingerprint, r.component_id) for r in found} == expected
     assert len({root for _, root in expected.values()}) < len(rows) - 5
 
 
-def test_simhash_search_finds_every_close_pair(spark):
-    """Chains of fingerprints that differ by up to four bits, whichever bits those are."""
-    from cardrisk.llm.simhash import tree_leaves
-
+@pytest.mark.parametrize("max_bits", [0, 1, 3, 4, 7])
+def test_vantage_point_trees_lose_no_close_pair_and_prune_most_leaves(max_bits):
+    """Fingerprints that differ by up to ``max_bits``, whichever bits those are, meet in a leaf."""
     draw = np.random.default_rng(3)
-    points = draw.integers(0, 1 << 63, 400)
-    flips = np.array([sum(1 << int(b) for b in draw.choice(63, 4, replace=False)) for _ in points])
-    frame = spark.createDataFrame([(int(a), int(a ^ f)) for a, f in zip(points, flips)], "a long, b long")
-    leaves = tree_leaves(4)
-    for a, b in frame.select(leaves("a"), leaves("b")).collect():
-        assert any(x == y for x, y in zip(a, b))
+    points = draw.integers(0, 1 << 64, 4000, np.uint64)
+    flips = np.array([sum(1 << int(b) for b in draw.choice(64, max_bits, replace=False)) for _ in points], np.uint64)
+    trees = fit_trees(points[::4], 1 << 20, max_bits, leaf_points=1 << 10)
+    met, visits = np.zeros(len(points), bool), 0
+    for tree in range(len(trees.masks)):
+        a, b = (set(zip(*(x.tolist() for x in trees.leaves(tree, values)))) for values in (points, points ^ flips))
+        met[[row for row, _ in a & b]] = True
+        visits += len(a)
+    assert trees.levels == 10 and met.all()
+    assert visits / len(points) / len(trees.masks) < 10  # of 1,024 leaves
 
 
 @pytest.mark.parametrize("job", [drop_shared_lines, drop_repeated_passages, near_duplicate_groups])
