@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from cardrisk.session import materialize
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -66,6 +68,7 @@ def drop_shared_lines(
         .agg(F.count(F.lit(1)).alias("documents"), F.max("doc").alias("keeper"))
         .where(F.col("documents") >= min_documents)
     )
+    shared = materialize(shared, "shared-lines")  # a stored side lets Spark broadcast it or split its commonest lines
     dropped = (
         source.select("doc", "digest", F.posexplode(line_keys(F.col("text"))).alias("position", "line"))
         .where(long_enough)
