@@ -16,6 +16,7 @@ from cardrisk.functions.columns import flag, off_peak_flags, risk_category
 from cardrisk.operators import analytics, feed as feed_ops, history, profile, quality, reconcile
 from cardrisk.operators.calibration import review_decisions, train_calibrated_model
 from cardrisk.operators.chargebacks import current_labels, restated_fraud
+from cardrisk.operators.decayed_rates import decayed_fraud_rates
 from cardrisk.operators.drift import model_input_drift as drift_op
 from cardrisk.operators.features import (
     amount_statistics as amount_stats,
@@ -468,6 +469,11 @@ def fraud_patterns(spark: SparkSession, folder: str) -> DataFrame:
     return patterns_op(materialize(labelled, "labelled"))
 
 
+def decayed_fraud_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud rate per hour over all hours so far, with weights that halve every day."""
+    return decayed_fraud_rates(_fact(spark, folder, "transaction_timestamp", "transaction_date", "hour_of_day", "is_fraud"))
+
+
 def model_input_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival date and model input, how far its values have moved from the loaded ones."""
     return drift_op(_raw(spark, folder), _feed(spark, folder))
