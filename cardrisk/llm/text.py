@@ -87,7 +87,7 @@ def run_hashes(ids: np.ndarray, length: int) -> np.ndarray:
 
 def first_positions(counts: np.ndarray) -> np.ndarray:
     """Where each text's words begin, with the total at the end."""
-    return np.concatenate(([0], np.cumsum(counts)))
+    return np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))
 
 
 def arrow_lists(values: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.Array:

@@ -47,6 +47,13 @@ def test_quality_without_documents(spark):
     assert empty.select(rate_quality(F.col("text"), cascade)).count() == 0
 
 
+def test_quality_where_all_texts_are_too_short(spark):
+    docs = documents(spark, [(1, "two words"), (2, ""), (3, None)]).coalesce(1)
+    cascade = plan_cascade(docs)
+    found = docs.select(rate_quality(F.col("text"), cascade).alias("x")).select("x.n_words", "x.base_failed", "x.kept").collect()
+    assert sorted(map(tuple, found)) == [(0, True, False), (0, True, False), (2, True, False)]
+
+
 @pytest.mark.parametrize(
     ("rule", "text"),
     [
