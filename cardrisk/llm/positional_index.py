@@ -29,6 +29,16 @@ PART_BYTES = 8 << 20
 PROXIMITY_TERMS = 3
 POSTINGS_AT_ONCE = 1 << 19
 
+#: A shard is a row of several megabytes.  By default, Parquet looks at the size of pages and row groups only after 100
+#: rows, and both are held in memory as a whole, so memory would follow the number of shards that a task writes or reads.
+INDEX_OPTIONS = {
+    "parquet.page.row.count.limit": "1",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.block.size": str(16 << 20),
+    "parquet.block.size.row.check.min": "1",
+    "parquet.block.size.row.check.max": "1",
+}
+
 #: Everything but digits, letters and non-ASCII bytes separates words; A-Z become a-z.
 WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
@@ -63,7 +73,7 @@ def build_index(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
         _index_shards,
         f"docs array<{kind}>, n_words array<long>, terms array<long>, n_postings array<int>, positions array<int>",
     )
-    return materialize(shards.withColumn("shard", F.monotonically_increasing_id()), "positional-index")
+    return materialize(shards.withColumn("shard", F.monotonically_increasing_id()), "positional-index", INDEX_OPTIONS)
 
 
 class Phrases(NamedTuple):

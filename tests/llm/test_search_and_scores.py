@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cardrisk.llm.folds import about_each
 from cardrisk.llm.language_id import learn_languages, predict_language
-from cardrisk.llm.positional_index import benchmark_matches
+from cardrisk.llm.positional_index import benchmark_matches, build_index
 from cardrisk.llm.queries import languages, toxicity
 from cardrisk.llm.secret_scan import candidate_spans, common_words, find_secrets
 from cardrisk.llm.toxicity import DENIED, DIRECTED, GRAMMAR, INSULT, NOT, PLAIN, REPORTED, SAID, TARGET, THREAT, THREATENED, learn_toxicity, toxicity_score
@@ -51,6 +52,16 @@ def test_words_that_two_parts_of_the_benchmark_hit_count_once(spark):
         assert {(r.doc_id, r.n_hit, *r["items"]) for r in found} == {(1, 6, "x", "y"), (2, 0)}
 
 
+def test_index_is_stored_in_small_row_groups(spark):
+    """A reader holds a whole row group in memory, however many shards one task has written."""
+    text = F.repeat(F.lit("a b c d e f g h "), 1 << 18)
+    index = build_index(spark.range(8, numPartitions=1).select(F.col("id").alias("doc_id"), text.alias("text")))
+    stored = [pq.ParquetFile(path.removeprefix("file://")).metadata for path in index.inputFiles()]
+    groups = [file.row_group(i) for file in stored for i in range(file.num_row_groups)]
+    assert sum(group.num_rows for group in groups) == 8
+    assert max(group.total_byte_size for group in groups) < 32 << 20
+
+
 def test_benchmark_search_without_documents_or_items(spark):
     no_items, no_docs = spark.createDataFrame([], "item_id long, text string"), spark.createDataFrame([], SCHEMA)
     assert benchmark_matches(no_docs, spark.createDataFrame([(1, "a b")], "item_id long, text string")).count() == 0
