@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from functools import lru_cache
 from itertools import chain
@@ -11,7 +12,17 @@ import numpy as np
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 500_000
-PUNCTUATION = ".,;:!?"
+
+# Letters that stay single characters in every normal form of a text without combining marks.
+LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ſΑ-ΡΣ-ώЀ-џ"
+SPACES = r"\t-\r"
+MARKS = r"!-&(-/:-@\[-`{-~"  # no apostrophe: what it belongs to depends on what follows
+# Runs of letters, of digits, of marks or of spaces; from the first doubtful character on, the rest.
+PARTS = re.compile(
+    rf"(?:[{LETTERS}]++|[0-9]++|[{MARKS}]++(?!')|(?>[{SPACES}]+(?!\S))|[{SPACES}](?=\S))(?![^{LETTERS}0-9{MARKS}{SPACES}'])|.+", re.DOTALL
+)
+WORD = re.compile(f" ?[{LETTERS}]+")
+ALPHABET = "".join(re.findall(f"[{LETTERS}]", "".join(map(chr, range(0x460)))))
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -24,40 +35,77 @@ class WordEncoder(dict):
     """Encodes texts word by word, for tokenizers that never join what stands before a space with what follows.
 
     Maps each word to its place in ``ids``.  A word stands for itself with the
-    space before it; with a space behind it, for the first word of a text.
+    space before it; with a space behind it, for the first word of a text or a
+    later part of a word.  If the tokenizer keeps letters, digits and marks
+    apart, a new word is put together from such parts.
     """
 
     def __init__(self, content: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_str(content)
+        self.model = self.tokenizer.model
         self.spaces_matter = self._encode("a  a") != self._encode("a a")
         self.case_matters = self._encode("A") != self._encode("a")
-        self.added = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.marks = {mark: self._encode(mark) for mark in PUNCTUATION}
-        self._empty()
-
-    def _empty(self) -> None:
+        added = [re.escape(token.content.lower()) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or "(?!)")
+        self.parts_stay_apart = all(end - begin == 1 for _, (begin, end) in self._pieces("a1.b\n.1a"))
+        self.spelling = self._spelling()
+        self.ids, self.begins, self.met_again = array("I"), array("q", [0]), np.empty(0, bool)
+
+    def _forget(self) -> None:
+        """Keep only the words that texts of later slices held again."""
+        kept, lengths = self.met_again, np.diff(np.array(self.begins, np.int64))
+        places = np.where(kept, np.cumsum(kept) - 1, -1).tolist()
+        words = [(word, places[place]) for word, place in self.items() if place >= 0 and places[place] >= 0]
         self.clear()
-        self.ids, self.begins = array("I"), array("q", [0])
+        self.update(words)
+        self.ids = array("I", np.array(self.ids, np.uint32)[np.repeat(kept, lengths)].tobytes())
+        self.begins = array("q", np.concatenate(([0], np.cumsum(lengths[kept]))).tobytes())
+        self.met_again = np.zeros(len(self.begins) - 1, bool)
 
     def _encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _pieces(self, text: str) -> list[tuple[str, tuple[int, int]]]:
+        """What the model is given for ``text``, and where it stood in the normalised text."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return splitter.pre_tokenize_str(text) if splitter else [(text, (0, len(text)))]
+
+    def _spelling(self) -> dict[int, str] | None:
+        """How the model spells letters, and a space before them; None if that is not the same in every word."""
+        spelling = {ord(letter): "".join(piece for piece, _ in self._pieces(letter)) for letter in ALPHABET}
+        spelling[ord(" ")] = self._pieces(" a")[0][0].removesuffix(spelling[ord("a")])
+        same = all([piece for piece, _ in self._pieces(text)] == [text.translate(spelling)] for text in (ALPHABET, " " + ALPHABET))
+        return spelling if same else None
+
+    def _new_ids(self, text: str, special: bool) -> list[int] | array:
+        if special or not self.parts_stay_apart:
+            return self._encode(text)
+        if self.spelling and WORD.fullmatch(text):
+            return [token.id for token in self.model.tokenize(text.translate(self.spelling))]
+        spaced = text[:1] == " "
+        parts = PARTS.findall(text, spaced)
+        if len(parts) < 2:
+            return self._encode(text)
+        found, behind = array("I"), " " if self.spaces_matter else ""
+        for part in (parts[0] if spaced else parts[0] + " ", *(part + behind for part in parts[1:])):
+            place = self[part]
+            found += self.ids[self.begins[place] : self.begins[place + 1]]
+        return found
+
     def __missing__(self, word: str) -> int:
         first = word[-1:] == " "
         if self.spaces_matter and not first and (not word or word[0].isspace()):
             self[word] = -1  # part of a run of spaces, which only the whole text can tell
             return -1
+        lower = word.lower()
+        special = self.added.search(lower) is not None
         # An added token is told by its case even where that of words doesn't matter.
-        if not self.case_matters and word.isascii() and word != (lower := word.lower()) and not any(a in lower for a in self.added):
+        if not self.case_matters and word != lower and word.isascii() and not special:
             place = self[word] = self[lower]
             return place
-        if len(word) > 2 and word[-1] in self.marks and word[-2].lower().isalnum():
-            stem = self[word[:-1]]
-            found = self.ids[self.begins[stem] : self.begins[stem + 1]].tolist() + self.marks[word[-1]]
-        else:
-            found = self._encode(word[:-1] if first else " " + word)
-        self.ids.extend(found)
+        self.ids.extend(self._new_ids(word[:-1] if first else " " + word, special))
         self.begins.append(len(self.ids))
         place = self[word] = len(self.begins) - 2
         return place
@@ -65,13 +113,16 @@ class WordEncoder(dict):
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts one after the other, number of ids of each text)."""
         if len(self) > CACHED_WORDS:
-            self._empty()
+            self._forget()
+        known = len(self.begins) - 1
         words = [text.split(" ") for text in texts]
         for parts in words:
             parts[0] += " "
         places = np.fromiter(map(self.__getitem__, chain.from_iterable(words)), np.int64)
         ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
         begins, ids = np.array(self.begins, np.int64), np.array(self.ids, np.uint32)
+        self.met_again = np.pad(self.met_again, (0, len(begins) - 1 - len(self.met_again)))
+        self.met_again[places[(places >= 0) & (places < known)]] = True
         lengths = np.where(places < 0, 0, begins[places + 1] - begins[places])
         after = np.cumsum(lengths)
         flat = ids[np.repeat(begins[places] - after + lengths, lengths) + np.arange(after[-1] if len(after) else 0)]

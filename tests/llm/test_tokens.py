@@ -35,6 +35,31 @@ def test_word_encoder_equals_the_tokenizer(name):
     assert found == [x.ids for x in plain.encode_batch(texts, add_special_tokens=False)]
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_word_encoder_puts_words_together_from_known_parts(name, monkeypatch):
+    encoder, plain, asked = WordEncoder(tokenizer_json(name)), Tokenizer.from_str(tokenizer_json(name)), []
+    monkeypatch.setattr(encoder, "_encode", lambda text: asked.append(text) or plain.encode(text, add_special_tokens=False).ids)
+    words = ["river", "Été", "мост", "λόγος", "1848"]
+    texts = [f"{a}{mark}{b}. {a}{mark}{b}" for a in words for b in words for mark in ("-", ",\n", "\n\n", "\n\n\n", "/", "...")]
+    flat, _ = encoder.encode(texts)
+    assert flat.tolist() == [i for x in plain.encode_batch(texts, add_special_tokens=False) for i in x.ids]
+    assert len(asked) < 30  # of 300 different words
+
+
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_word_encoder_with_a_small_cache_and_characters_that_combine(name, monkeypatch):
+    monkeypatch.setattr("cardrisk.llm.encoder.CACHED_WORDS", 200)
+    draw, plain, encoder = random.Random(2), Tokenizer.from_str(tokenizer_json(name)), WordEncoder(tokenizer_json(name))
+    # Made up for the test: marks that join the letter or sign before them, contractions, and runs of white space.
+    parts = [" "] * 12 + ["H", "h", "\u0331", "\u0301", "=", "\u0338", "ß", "Ÿ", "ĳ", "ŉ", "ſ", "Й", "и", "\u0306", "Ώ", "ς", "·", "²", "½", "ª", "×"]
+    parts += ["'", "'S", "'ll", "\n", "\n\n", "\r\n", "\t", "\xa0", "\x1f", "\x00", "\x7f", "_", "[", "]", "\\", "^", "`", "~", "the", "of", "٣", "7"]
+    for _ in range(30):
+        texts = ["".join(draw.choices(parts, k=draw.randint(0, 15))) for _ in range(200)]
+        flat, counts = encoder.encode(texts)
+        found = [part.tolist() for part in np.split(flat, np.cumsum(counts)[:-1])]
+        assert found == [x.ids for x in plain.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_token_files_round_trip(spark):
     rows, path, name = made_up_texts(), scratch_dir(spark, "test-tokens"), TOKENIZERS[0]
     write_token_files(documents(spark, rows), path, tokenizer_json(name))
