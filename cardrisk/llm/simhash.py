@@ -30,7 +30,8 @@ from cardrisk.session import materialize
 LEAF_POINTS = 500
 SAMPLED_POINTS, FITTED_LEVELS, NODE_POINTS = 16_384, 9, 16
 COMPARED_ROWS, HELD_LINKS = 64, 1_000_000
-COUNTED_HASHES = 1 << 17
+SLICE_BYTES = 512 << 10  # every byte of text takes dozens while its shingles are hashed
+COUNTED_HASHES = 1 << 13  # NumPy holds 8 bytes for each of their bits
 SEED = 42
 
 
@@ -66,7 +67,7 @@ def fingerprint(shingle: int) -> Callable:
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
-        parts = [_fingerprints(part, shingle) for _, part in text_slices(texts)]
+        parts = [_fingerprints(part, shingle) for _, part in text_slices(texts, SLICE_BYTES)]
         return pa.array(np.concatenate([np.empty(0, np.uint64), *parts]).view(np.int64))
 
     return simhash

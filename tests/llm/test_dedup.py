@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import random
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cardrisk.llm.components import connected_components
 from cardrisk.llm.lattice import minimal_vectors, near_duplicate_vectors, nearest_lattice_points
 from cardrisk.llm.line_dedup import drop_shared_lines
-from cardrisk.llm.simhash import fit_trees, near_duplicate_groups
+from cardrisk.llm.simhash import fingerprint, fit_trees, near_duplicate_groups
 from cardrisk.llm.substring_dedup import drop_repeated_passages
 from tests.llm import brute_force
 from tests.llm.texts import SCHEMA, documents, made_up_texts
@@ -101,3 +105,16 @@ def test_near_duplicate_vectors(spark, cell_rows):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found.collect()} == {
         i: (degree[i], root[i], root[i] == i) for i in root
     }
+
+
+def test_fingerprints_take_little_memory_for_each_byte_of_text(spark):
+    draw = random.Random(6)
+    text = " ".join(draw.choices(["of", "river", "stone", "a", "light", "under"], k=1000))
+    texts = pa.array([text] * 400)
+    tracemalloc.start()
+    try:
+        fingerprint(4).func(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 20 * texts.nbytes
