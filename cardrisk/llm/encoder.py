@@ -22,6 +22,8 @@ PARTS = re.compile(
     rf"(?:[{LETTERS}]++|[0-9]++|[{MARKS}]++(?!')|(?>[{SPACES}]+(?!\S))|[{SPACES}](?=\S))(?![^{LETTERS}0-9{MARKS}{SPACES}'])|.+", re.DOTALL
 )
 WORD = re.compile(f" ?[{LETTERS}]+")
+# Marks between a letter or digit and a space or the text's end.
+CLOSING_MARKS = re.compile(rf"[{MARKS}](?<=[{LETTERS}0-9].)[{MARKS}]*+(?![^{SPACES} ])")
 ALPHABET = "".join(re.findall(f"[{LETTERS}]", "".join(map(chr, range(0x460)))))
 
 
@@ -37,7 +39,8 @@ class WordEncoder(dict):
     Maps each word to its place in ``ids``.  A word stands for itself with the
     space before it; with a space behind it, for the first word of a text or a
     later part of a word.  If the tokenizer keeps letters, digits and marks
-    apart, a new word is put together from such parts.
+    apart, a new word is put together from such parts.  If it ignores spaces too,
+    closing marks are words of their own, and lines end words like spaces.
     """
 
     def __init__(self, content: str) -> None:
@@ -49,7 +52,13 @@ class WordEncoder(dict):
         added = [re.escape(token.content.lower()) for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(added) or "(?!)")
         self.parts_stay_apart = all(end - begin == 1 for _, (begin, end) in self._pieces("a1.b\n.1a"))
+        self.only_parts_count = self.parts_stay_apart and self._encode("a .\na") == self._encode("a.a")
         self.spelling = self._spelling()
+        self.clear()
+
+    def clear(self) -> None:
+        """Forget all words."""
+        super().clear()
         self.ids, self.begins, self.met_again = array("I"), array("q", [0]), np.empty(0, bool)
 
     def _forget(self) -> None:
@@ -57,7 +66,7 @@ class WordEncoder(dict):
         kept, lengths = self.met_again, np.diff(np.array(self.begins, np.int64))
         places = np.where(kept, np.cumsum(kept) - 1, -1).tolist()
         words = [(word, places[place]) for word, place in self.items() if place >= 0 and places[place] >= 0]
-        self.clear()
+        super().clear()
         self.update(words)
         self.ids = array("I", np.array(self.ids, np.uint32)[np.repeat(kept, lengths)].tobytes())
         self.begins = array("q", np.concatenate(([0], np.cumsum(lengths[kept]))).tobytes())
@@ -110,17 +119,22 @@ class WordEncoder(dict):
         place = self[word] = len(self.begins) - 2
         return place
 
+    def _words(self, text: str) -> list[str]:
+        if self.only_parts_count and not self.added.search(text.lower()):
+            text = CLOSING_MARKS.sub(r" \g<0>", text).replace("\n", " ")
+        return text.split(" ")
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts one after the other, number of ids of each text)."""
         if len(self) > CACHED_WORDS:
             self._forget()
         known = len(self.begins) - 1
-        words = [text.split(" ") for text in texts]
+        words = list(map(self._words, texts))
         for parts in words:
             parts[0] += " "
         places = np.fromiter(map(self.__getitem__, chain.from_iterable(words)), np.int64)
         ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
-        begins, ids = np.array(self.begins, np.int64), np.array(self.ids, np.uint32)
+        begins, ids = np.asarray(self.begins), np.asarray(self.ids)
         self.met_again = np.pad(self.met_again, (0, len(begins) - 1 - len(self.met_again)))
         self.met_again[places[(places >= 0) & (places < known)]] = True
         lengths = np.where(places < 0, 0, begins[places + 1] - begins[places])

@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardrisk.llm.encoder import word_encoder
 from cardrisk.llm.text import first_positions
 from cardrisk.llm.token_files import encoded_slices
 from cardrisk.session import materialize
@@ -103,6 +104,7 @@ def _pieces(tokenizer: str, size: int) -> Callable[[Iterator[pa.RecordBatch]], I
                     ],
                     ["doc", "piece", "start", "length", "ids_crc32", "task", "task_rank"],
                 )
+        word_encoder(tokenizer).clear()  # later tasks of other jobs need the worker's memory
 
     return cut
 

@@ -23,6 +23,7 @@ from cardrisk.llm.encoder import word_encoder
 from cardrisk.llm.text import arrow_lists, text_slices
 
 END_ID = 0
+SLICE_BYTES = 512 << 10  # every byte of text takes dozens while it is encoded
 PARQUET_OPTIONS = {
     "parquet.writer.version": "v2",
     "parquet.enable.dictionary#ids.list.element": "false",  # v2 pages then hold deltas
@@ -36,7 +37,7 @@ PARQUET_OPTIONS = {
 def encoded_slices(texts: pa.Array, tokenizer: str, end_id: int = END_ID) -> Iterator[tuple[int, pa.ListArray]]:
     """(index of the first text, lists of ids that each end with ``end_id``) for slices of texts."""
     encoder = word_encoder(tokenizer)
-    for first, part in text_slices(texts):
+    for first, part in text_slices(texts, SLICE_BYTES):
         flat, counts = encoder.encode([text.decode() for text in part])
         yield first, arrow_lists(np.insert(flat, np.cumsum(counts), end_id).astype(np.int32), counts + 1, pa.int32())
 

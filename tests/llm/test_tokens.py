@@ -60,6 +60,17 @@ def test_word_encoder_with_a_small_cache_and_characters_that_combine(name, monke
         assert found == [x.ids for x in plain.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_word_encoder_keeps_closing_marks_apart_where_only_parts_count():
+    encoder, plain = WordEncoder(tokenizer_json(TOKENIZERS[1])), Tokenizer.from_str(tokenizer_json(TOKENIZERS[1]))
+    words, marks = ["river", "stone", "été", "мост", "1848"], [",", ".", "...", "!!", ";\n", ":\n\n", "?)"]
+    texts = [f"the {word}{mark} {word}{mark}" for word in words for mark in marks]
+    for _ in range(2):
+        flat, _ = encoder.encode(texts)
+        assert flat.tolist() == [i for x in plain.encode_batch(texts, add_special_tokens=False) for i in x.ids]
+        assert len(encoder) < 20  # not one for each word with each mark
+        encoder.clear()
+
+
 def test_token_files_round_trip(spark):
     rows, path, name = made_up_texts(), scratch_dir(spark, "test-tokens"), TOKENIZERS[0]
     write_token_files(documents(spark, rows), path, tokenizer_json(name))
