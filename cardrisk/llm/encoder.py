@@ -6,22 +6,24 @@ import os
 import re
 from array import array
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress, count, repeat
 
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 800_000
+NEW = -2
 
 # Letters that stay single characters in every normal form of a text without combining marks.
 LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ſΑ-ΡΣ-ώЀ-џ"
 SPACES = r"\t-\r"
 MARKS = r"!-&(-/:-@\[-`{-~"  # no apostrophe: what it belongs to depends on what follows
-# Runs of letters, of digits, of marks or of spaces; from the first doubtful character on, the rest.
+# Runs of letters, of digits, of marks or of spaces; from the first doubtful character on, the word's rest.
+# The first part of a word has the space before it.
 PARTS = re.compile(
-    rf"(?:[{LETTERS}]++|[0-9]++|[{MARKS}]++(?!')|(?>[{SPACES}]+(?!\S))|[{SPACES}](?=\S))(?![^{LETTERS}0-9{MARKS}{SPACES}'])|.+", re.DOTALL
+    rf" ?(?:(?:[{LETTERS}]++|[0-9]++|[{MARKS}]++(?!')|(?>[{SPACES}]+(?!\S))|[{SPACES}](?=\S))(?![^{LETTERS}0-9{MARKS}{SPACES}' ])|[^ ]+)"
 )
-WORD = re.compile(f" ?[{LETTERS}]+")
+WORD = re.compile(f"[{LETTERS}]+ ?")
 # Marks between a letter or digit and a space or the text's end.
 CLOSING_MARKS = re.compile(rf"[{MARKS}](?<=[{LETTERS}0-9].)[{MARKS}]*+(?![^{SPACES} ])")
 ALPHABET = "".join(re.findall(f"[{LETTERS}]", "".join(map(chr, range(0x460)))))
@@ -88,37 +90,81 @@ class WordEncoder(dict):
         same = all([piece for piece, _ in self._pieces(text)] == [text.translate(spelling)] for text in (ALPHABET, " " + ALPHABET))
         return spelling if same else None
 
-    def _new_ids(self, text: str, special: bool) -> list[int] | array:
-        if special or not self.parts_stay_apart:
-            return self._encode(text)
-        if self.spelling and WORD.fullmatch(text):
-            return [token.id for token in self.model.tokenize(text.translate(self.spelling))]
-        spaced = text[:1] == " "
-        parts = PARTS.findall(text, spaced)
-        if len(parts) < 2:
-            return self._encode(text)
-        found, behind = array("I"), " " if self.spaces_matter else ""
-        for part in (parts[0] if spaced else parts[0] + " ", *(part + behind for part in parts[1:])):
-            place = self[part]
-            found += self.ids[self.begins[place] : self.begins[place + 1]]
-        return found
-
     def __missing__(self, word: str) -> int:
         first = word[-1:] == " "
         if self.spaces_matter and not first and (not word or word[0].isspace()):
             self[word] = -1  # part of a run of spaces, which only the whole text can tell
             return -1
         lower = word.lower()
-        special = self.added.search(lower) is not None
         # An added token is told by its case even where that of words doesn't matter.
-        if not self.case_matters and word != lower and word.isascii() and not special:
+        if not self.case_matters and word != lower and word.isascii() and not self.added.search(lower):
             place = self[word] = self[lower]
             return place
-        self.ids.extend(self._new_ids(word[:-1] if first else " " + word, special))
+        self.ids.extend(self._encode(word[:-1] if first else " " + word))
         self.begins.append(len(self.ids))
         place = self[word] = len(self.begins) - 2
         return place
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words of letters, and put others together from their parts; leave the rest to ``__missing__``."""
+        if not self.parts_stay_apart:
+            return
+        if self.added.search(" ".join(words).lower()):
+            words = [word for word in words if not self.added.search(word.lower())]
+        if not self.case_matters:
+            words = [word for word in words if word == word.lower() or not word.isascii()]
+        others = []
+        if self.spelling:
+            ids, begins, spelling, tokenize = self.ids, self.begins, self.spelling, self.model.tokenize
+            space, is_word = spelling[ord(" ")], WORD.fullmatch
+            for word in words:
+                if is_word(word):
+                    spelled = word[:-1].translate(spelling) if word[-1] == " " else space + word.translate(spelling)
+                    ids.extend([token.id for token in tokenize(spelled)])
+                    self[word] = len(begins) - 1
+                    begins.append(len(ids))
+                else:
+                    others.append(word)
+        else:
+            others = words
+        others = [word for word in others if word.strip(" ") and (word[-1] == " " or not self.spaces_matter or not word[0].isspace())]
+        parts = PARTS.findall(" " + " ".join([word.removesuffix(" ") for word in others])) if others else []
+        if len(parts) > len(others):
+            self._join(others, parts)
+
+    def _join(self, words: list[str], parts: list[str]) -> None:
+        """Put words together from the ids of their parts."""
+        starts = np.flatnonzero([part[0] == " " for part in parts])
+        counts = np.diff(starts, append=len(parts))
+        behind = " " if self.spaces_matter else ""
+        keys = [part[1:] if part[0] == " " else part + behind for part in parts]
+        for start, word in zip(starts.tolist(), words):
+            if word[-1] == " ":
+                keys[start] += " "
+        ids, lengths = self._ids_at(self._places(keys))
+        several = counts > 1  # the others are known by now
+        ends = len(self.ids) + np.cumsum(np.add.reduceat(lengths, starts)[several])
+        self.update(zip(compress(words, several.tolist()), count(len(self.begins) - 1)))
+        self.ids.frombytes(ids[np.repeat(np.repeat(several, counts), lengths)].tobytes())
+        self.begins.frombytes(ends.tobytes())
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        """The place of each word, after those that are new have been encoded."""
+        places = np.fromiter(map(self.get, words, repeat(NEW)), np.int64, len(words))
+        new = np.flatnonzero(places == NEW)
+        if len(new):
+            found = [words[i] for i in new.tolist()]
+            self._learn(list(dict.fromkeys(found)))
+            places[new] = np.fromiter(map(self.__getitem__, found), np.int64, len(found))
+        return places
+
+    def _ids_at(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of the words at ``places`` one after the other, number of ids of each); none for a negative place."""
+        begins, ids = np.asarray(self.begins), np.asarray(self.ids)
+        lengths = np.where(places < 0, 0, begins[places + 1] - begins[places])
+        after = np.cumsum(lengths)
+        return ids[np.repeat(begins[places] - after + lengths, lengths) + np.arange(after[-1] if len(after) else 0)], lengths
+
     def _words(self, text: str) -> list[str]:
         if self.only_parts_count and not self.added.search(text.lower()):
             text = CLOSING_MARKS.sub(r" \g<0>", text).replace("\n", " ")
@@ -132,15 +178,12 @@ class WordEncoder(dict):
         words = list(map(self._words, texts))
         for parts in words:
             parts[0] += " "
-        places = np.fromiter(map(self.__getitem__, chain.from_iterable(words)), np.int64)
+        places = self._places(list(chain.from_iterable(words)))
         ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
-        begins, ids = np.asarray(self.begins), np.asarray(self.ids)
-        self.met_again = np.pad(self.met_again, (0, len(begins) - 1 - len(self.met_again)))
+        self.met_again = np.pad(self.met_again, (0, len(self.begins) - 1 - len(self.met_again)))
         self.met_again[places[(places >= 0) & (places < known)]] = True
-        lengths = np.where(places < 0, 0, begins[places + 1] - begins[places])
-        after = np.cumsum(lengths)
-        flat = ids[np.repeat(begins[places] - after + lengths, lengths) + np.arange(after[-1] if len(after) else 0)]
-        counts = np.diff(after[ends - 1], prepend=0) if len(ends) else np.empty(0, np.int64)
+        flat, lengths = self._ids_at(places)
+        counts = np.diff(np.cumsum(lengths)[ends - 1], prepend=0) if len(ends) else np.empty(0, np.int64)
         whole = np.unique(np.searchsorted(ends, np.flatnonzero(places < 0), "right"))
         if len(whole):
             parts = np.split(flat, np.cumsum(counts)[:-1])

@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 import zlib
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from cardrisk.llm import encoder as encoder_module
 from cardrisk.llm.encoder import WordEncoder, tokenizer_json
 from cardrisk.llm.packing import fullest_combination, pack_documents, packing_plan
 from cardrisk.llm.token_files import ids_crc32, read_token_files, write_token_files
@@ -46,6 +48,18 @@ def test_word_encoder_puts_words_together_from_known_parts(name, monkeypatch):
     assert len(asked) < 30  # of 300 different words
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_word_encoder_takes_new_words_apart_together(name, monkeypatch):
+    calls, pattern = [], encoder_module.PARTS
+    monkeypatch.setattr(encoder_module, "PARTS", SimpleNamespace(findall=lambda *args: calls.append(args) or pattern.findall(*args)))
+    words = ["river", "Été", "мост", "1848", "漢字", "don't"]
+    texts = [f"{a}{mark}{b} {b}{mark}{a}" for a in words for b in words for mark in ("-", ",\n", "/", "...")]
+    flat, _ = WordEncoder(tokenizer_json(name)).encode(texts)
+    plain = Tokenizer.from_str(tokenizer_json(name))
+    assert flat.tolist() == [i for x in plain.encode_batch(texts, add_special_tokens=False) for i in x.ids]
+    assert len(calls) < 30  # not one for each of over 200 words
+
+
 @pytest.mark.parametrize("name", TOKENIZERS)
 def test_word_encoder_with_a_small_cache_and_characters_that_combine(name, monkeypatch):
     monkeypatch.setattr("cardrisk.llm.encoder.CACHED_WORDS", 200)
