@@ -7,6 +7,7 @@ import re
 from array import array
 from functools import lru_cache
 from itertools import chain, compress, count, repeat
+from string import ascii_letters, ascii_lowercase
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -66,10 +67,11 @@ class WordEncoder(dict):
     def _forget(self) -> None:
         """Keep only the words that texts of later slices held again."""
         kept, lengths = self.met_again, np.diff(np.array(self.begins, np.int64))
-        places = np.where(kept, np.cumsum(kept) - 1, -1).tolist()
-        words = [(word, places[place]) for word, place in self.items() if place >= 0 and places[place] >= 0]
+        places = np.fromiter(self.values(), np.int64, len(self))
+        stay = (places >= 0) & kept[places]
+        words = list(compress(self, stay.tolist()))
         super().clear()
-        self.update(words)
+        self.update(zip(words, (np.cumsum(kept) - 1)[places[stay]].tolist()))
         self.ids = array("I", np.array(self.ids, np.uint32)[np.repeat(kept, lengths)].tobytes())
         self.begins = array("q", np.concatenate(([0], np.cumsum(lengths[kept]))).tobytes())
         self.met_again = np.zeros(len(self.begins) - 1, bool)
@@ -112,19 +114,24 @@ class WordEncoder(dict):
         if self.added.search(" ".join(words).lower()):
             words = [word for word in words if not self.added.search(word.lower())]
         if not self.case_matters:
-            words = [word for word in words if word == word.lower() or not word.isascii()]
+            lower = dict.fromkeys(word.lower() if word.isascii() else word for word in words)
+            words = [word for word in lower if word not in self]
         others = []
         if self.spelling:
             ids, begins, spelling, tokenize = self.ids, self.begins, self.spelling, self.model.tokenize
             space, is_word = spelling[ord(" ")], WORD.fullmatch
+            plain = all(spelling[ord(letter)] == letter for letter in (ascii_letters if self.case_matters else ascii_lowercase))
             for word in words:
-                if is_word(word):
+                if plain and word.isascii() and word.isalpha():
+                    spelled = space + word
+                elif is_word(word):
                     spelled = word[:-1].translate(spelling) if word[-1] == " " else space + word.translate(spelling)
-                    ids.extend([token.id for token in tokenize(spelled)])
-                    self[word] = len(begins) - 1
-                    begins.append(len(ids))
                 else:
                     others.append(word)
+                    continue
+                ids.extend([token.id for token in tokenize(spelled)])
+                self[word] = len(begins) - 1
+                begins.append(len(ids))
         else:
             others = words
         others = [word for word in others if word.strip(" ") and (word[-1] == " " or not self.spaces_matter or not word[0].isspace())]
